@@ -1,0 +1,31 @@
+"""Joins against the small lookup tables (maps and catalogue).
+
+A lookup table is broadcast only after its row count has been checked
+against a bound; beyond the bound the join falls back to a shuffle join,
+which adaptive execution may still turn into a broadcast at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_rows(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its size is within the bound."""
+    return F.broadcast(df) if bounded_rows(df, max_rows) else df
+
+
+def collect_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> list:
+    """Rows of a lookup-sized frame, refusing frames beyond the bound."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"lookup table exceeds {max_rows} rows")
+    return rows

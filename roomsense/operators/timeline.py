@@ -17,8 +17,10 @@ numbers:
 
 Plan shape: one partial/final hash aggregation of the raw rows (map-side
 combine, so a hot room is reduced before the shuffle); everything after that
-works on the much smaller cube. The cube's shuffle output is reused by the
-branches below (exchange reuse), so the raw rows are scanned once.
+works on the much smaller cube. The cube feeds several branches (column
+means, series means, grid bounds, the grid join), so it is checkpointed to
+the shared checkpoint folder first: the raw rows are scanned once, and a
+lost executor recomputes from the stored cube, not from the raw scan.
 """
 
 from __future__ import annotations
@@ -96,6 +98,7 @@ def dense_grid(stats: DataFrame, buckets: Buckets) -> DataFrame:
 
 def missing_cells(stats: DataFrame, buckets: Buckets) -> DataFrame:
     """Grid cells with no observed row, and whether their series has any."""
+    stats = materialise(stats.select(*KEYS))
     grid = dense_grid(stats, buckets)
     series = stats.select("measure", "room").distinct().withColumn("series_observed", F.lit(True))
     missing = grid.join(stats.select(*KEYS), KEYS, "left_anti")
@@ -104,9 +107,14 @@ def missing_cells(stats: DataFrame, buckets: Buckets) -> DataFrame:
     )
 
 
+def materialise(stats: DataFrame) -> DataFrame:
+    """The observed cube, written to the checkpoint folder so its branches share one scan."""
+    return stats.checkpoint(eager=True)
+
+
 def fill_gaps(stats: DataFrame, buckets: Buckets, fill: float) -> DataFrame:
     """The dense, fully filled timeline of observed bucket statistics (steps 1-3)."""
-    observed = impute_column_means(stats)
+    observed = impute_column_means(materialise(stats))
     series = series_means(observed)
     grid = dense_grid(observed, buckets)
     obs = observed.select(*KEYS, *[F.col(c).alias(f"_o_{c}") for c in STAT_COLUMNS], F.lit(True).alias("_obs"))

@@ -22,6 +22,7 @@ Only model parameters (a few numbers per measure) reach the driver.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
@@ -62,10 +63,14 @@ class FitSettings:
         return {"regParam": reg, "elasticNetParam": alpha}
 
 
+ROWS_PER_PARTITION = 50_000
+
+
 def _long_training_rows(frame: DataFrame, mean, scale) -> DataFrame:
-    """One row per (frame row, measure): standardised features, label, test flag."""
+    """One row per (frame row, measure): standardised features, label, test flag, row key."""
     z = standardise(F.col("features"), F.lit(mean), F.lit(scale))
     return frame.select(
+        F.xxhash64("dt", "room").alias("row_key"),
         array_to_vector(z).alias("z"),
         F.explode("labels").alias("measure", "label"),
         "is_test",
@@ -82,6 +87,10 @@ def _fit_one(rows: DataFrame, measure: str, classes: list[int], n_train: int, se
     train = rows.where((F.col("measure") == measure) & ~F.col("is_test")).select(
         "z", (position - 1).cast("double").alias("idx")
     )
+    # Each iteration is one pass over the training rows: use as many
+    # partitions as the rows need, not as many as the cluster has.
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    train = train.coalesce(max(1, min(parallelism, math.ceil(n_train / ROWS_PER_PARTITION))))
     lr = LogisticRegression(
         featuresCol="z",
         labelCol="idx",
@@ -128,24 +137,40 @@ def fit_comfort_models(
         mean, scale = [0.0] * len(names), [1.0] * len(names)
     rows = _long_training_rows(frame, mean, scale).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Per measure: its classes, training-row count and a fingerprint of its
+        # training labels. Measures with equal fingerprints have the same
+        # training data (the features are shared), so one fit serves them all.
+        label_key = F.xxhash64(F.col("row_key"), F.col("label"))
         summary = {
-            r["measure"]: (sorted(r["classes"]), r["n"])
+            r["measure"]: (sorted(r["classes"]), r["n"], r["fingerprint"])
             for r in rows.where(~F.col("is_test"))
             .groupBy("measure")
-            .agg(F.collect_set("label").alias("classes"), F.count("*").alias("n"))
+            .agg(
+                F.collect_set("label").alias("classes"),
+                F.count("*").alias("n"),
+                F.sum(label_key.cast("decimal(38,0)")).cast("string").alias("fingerprint"),
+            )
             .collect()
         }
+        shared: dict[tuple, str] = {}
+        for measure in measures:
+            classes, n_train, fingerprint = summary.get(measure, ([], 0, None))
+            shared.setdefault((tuple(classes), n_train, fingerprint), measure)
 
         def task(measure: str) -> dict:
-            classes, n_train = summary.get(measure, ([], 0))
+            classes, n_train, _ = summary.get(measure, ([], 0, None))
             try:
                 fitted = _fit_one(rows, measure, classes, n_train, settings)
             except Exception as exc:  # a failed fit is recorded; the other measures go on
                 fitted = {"error": f"{type(exc).__name__}: {exc}"[:500]}
-            return {"measure": measure, "classes": classes if fitted.get("error") is None else None, **fitted}
+            return {"classes": classes if fitted.get("error") is None else None, **fitted}
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            fitted = list(pool.map(task, list(measures)))
+            by_fit = dict(zip(shared.values(), pool.map(task, list(shared.values()))))
+        fitted = []
+        for measure in measures:
+            classes, n_train, fingerprint = summary.get(measure, ([], 0, None))
+            fitted.append({"measure": measure, **by_fit[shared[(tuple(classes), n_train, fingerprint)]]})
     finally:
         rows.unpersist()
 

@@ -1,65 +1,87 @@
 """Pearson correlation matrices over observations of several variables.
 
 The long input (one row per observation and variable) is pivoted to one row
-per observation, then a single global aggregation computes, for every
-unordered pair of variables, the co-moments over the observations where both
-exist (``regr_sxy``, ``regr_sxx``, ``regr_syy``, ``regr_count``). This is one
-pass with map-side partial aggregation and no pair rows are ever emitted;
-the result is a few numbers per pair, mirrored into a full matrix.
-
-``corr`` itself is not used: with ANSI mode it raises on a constant column,
-and filled timelines make constant columns routine. A constant variable,
-or fewer than two shared observations, gives the sentinel ``-1e-12``.
+per observation. Each observation then contributes the outer product of the
+vector ``r = [present flags, centred values, squared centred values]``
+(missing values count as 0 and are flagged absent), and a single
+aggregation sums those products (``Summarizer.sum``, map-side combined).
+The summed matrix holds, for every pair of variables, the count, sums,
+sums of squares and cross products over the observations where *both*
+exist, so correlations use pairwise-complete observations. No pair rows
+are generated and the expression size does not grow with the number of
+pairs; only the small summed matrix (bounded by the number of variables,
+which comes from the measure map) reaches the driver.
+
+Values are centred on each variable's overall mean first, which keeps the
+sums well conditioned. ``corr`` itself is not used: with ANSI mode it
+raises on a constant column, and filled timelines make constant columns
+routine. A constant variable, or fewer than two shared observations, gives
+the sentinel ``-1e-12``.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNDEFINED = -1e-12
+# A variance below this share of the raw second moment is rounding noise: the variable is constant.
+CONSTANT_TOLERANCE = 1e-12
 
 
-def _safe(name: str) -> str:
-    return "v_" + "".join(ch if ch.isalnum() else "_" for ch in name)
+def _pair_corr(g, i: int, j: int, v: int) -> float:
+    n = g[i][j]
+    if n < 2:
+        return UNDEFINED
+    sx, sy = g[v + i][j], g[i][v + j]
+    sxx, syy = g[2 * v + i][j], g[i][2 * v + j]
+    sxy = g[v + i][v + j]
+    vx, vy = sxx - sx * sx / n, syy - sy * sy / n
+    if vx <= CONSTANT_TOLERANCE * sxx or vy <= CONSTANT_TOLERANCE * syy or vx <= 0 or vy <= 0:
+        return UNDEFINED
+    return (sxy - sx * sy / n) / math.sqrt(vx * vy)
 
 
 def correlation_matrix(wide: DataFrame, variables: Sequence[str]) -> DataFrame:
     """``(var_a, var_b, corr)`` for every ordered pair of variables present in ``wide``.
 
-    ``wide`` has one row per observation and one column per variable
-    (NULL where the observation lacks it). A variable is present when it
-    has at least one non-NULL value.
+    ``wide`` has one row per observation and one column per variable (NULL
+    where the observation lacks it). A variable is present when it has at
+    least one value.
     """
+    spark = wide.sparkSession
     names = list(variables)
-    cols = {v: F.col(f"`{v}`") for v in names}
-    aggs: list[Column] = [F.count(cols[v]).alias(f"n_{_safe(v)}") for v in names]
-    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
-    for k, (a, b) in enumerate(pairs):
-        x, y = cols[a], cols[b]
-        aggs += [
-            F.regr_count(y, x).alias(f"c{k}"),
-            F.regr_sxy(y, x).alias(f"sxy{k}"),
-            F.regr_sxx(y, x).alias(f"sxx{k}"),
-            F.regr_syy(y, x).alias(f"syy{k}"),
-        ]
-    moments = wide.agg(*aggs)
-    entries = []
-    for k, (a, b) in enumerate(pairs):
-        n, sxy, sxx, syy = (F.col(f"{p}{k}") for p in ("c", "sxy", "sxx", "syy"))
-        value = F.when(
-            (n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy)
-        ).otherwise(F.lit(UNDEFINED))
-        present = (F.col(f"n_{_safe(a)}") > 0) & (F.col(f"n_{_safe(b)}") > 0)
-        entries.append(F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), value.alias("corr"), present.alias("ok")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("var_a"), F.lit(a).alias("var_b"), value.alias("corr"), present.alias("ok")))
-    if not entries:
-        return wide.sparkSession.createDataFrame([], "var_a string, var_b string, corr double")
-    out = moments.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    return out.where("ok").drop("ok")
+    v = len(names)
+    cols = wide.select(*[F.col(f"`{name}`").cast("double").alias(f"c{i}") for i, name in enumerate(names)])
+    cols = cols.checkpoint(eager=True)
+    means = cols.agg(*[F.avg(f"c{i}").alias(f"m{i}") for i in range(v)]).first()
+    centre = [means[f"m{i}"] if means[f"m{i}"] is not None else 0.0 for i in range(v)]
+    present = [F.when(F.col(f"c{i}").isNull(), F.lit(0.0)).otherwise(F.lit(1.0)) for i in range(v)]
+    centred = [F.coalesce(F.col(f"c{i}") - F.lit(centre[i]), F.lit(0.0)) for i in range(v)]
+    r = F.array(*present, *centred, *[c * c for c in centred])
+    outer = F.flatten(F.transform(r, lambda a: F.transform(r, lambda b: a * b)))
+    summed = cols.select(array_to_vector(outer).alias("g")).agg(Summarizer.sum(F.col("g")).alias("s")).first()
+    schema = "var_a string, var_b string, corr double"
+    if summed is None or summed["s"] is None or v == 0:
+        return spark.createDataFrame([], schema)
+    flat = summed["s"].toArray().tolist()
+    size = 3 * v
+    g = [flat[k * size : (k + 1) * size] for k in range(size)]
+    rows = []
+    for i in range(v):
+        if g[i][i] == 0:
+            continue
+        for j in range(v):
+            if g[j][j] == 0:
+                continue
+            a, b = min(i, j), max(i, j)
+            rows.append((names[i], names[j], float(_pair_corr(g, a, b, v))))
+    return spark.createDataFrame(rows, schema)
 
 
 def pivot_variables(

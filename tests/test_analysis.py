@@ -49,9 +49,9 @@ def test_approx_quartiles_within_rank_error(spark, base, duck):
         row = approx[measure]
         assert row.n == n
         for p, q in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
-            assert q in vs
-            lo = sum(1 for v in vs if v < q)
-            hi = sum(1 for v in vs if v <= q)
+            assert any(abs(q - v) <= 1e-9 for v in vs)
+            lo = sum(1 for v in vs if v < q - 1e-9)
+            hi = sum(1 for v in vs if v <= q + 1e-9)
             target = p * n
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
 

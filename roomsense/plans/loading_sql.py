@@ -30,10 +30,10 @@ READING_DUMP_IMPORT_SQL = f"""
 
 VOTE_CSV_EXPORT_SQL = SURVEYS_FLATTEN_SQL
 
-_ELEM = r"""(?:'[^']*'|"[^"]*"|None)"""
+_ELEM = r"""(?:'[^']*'|"[^"]*")"""
 _ITEMS = rf"""(?:{_ELEM}(?:\s*,\s*{_ELEM})*\s*,?)?"""
 _LIST = rf"""\s*(?:\[\s*{_ITEMS}\s*\]|\(\s*{_ITEMS}\s*\))\s*"""
-_TOKEN = r"""'[^']*'|"[^"]*"|None"""
+_TOKEN = "'[^']*'|\"[^\"]*\""
 
 
 def _cell(c: str) -> str:
@@ -50,7 +50,7 @@ DECODED_EXPORT_SQL = f"""
         TRY_CAST({_cell("score")} AS INTEGER) AS score,
         CASE WHEN nullif(reasonsList, '') IS NOT NULL THEN list_transform(
             regexp_extract_all(reasonsList, $${_TOKEN}$$),
-            lambda t: CASE WHEN t = 'None' THEN NULL ELSE t[2:-2] END) END AS reasonsList,
+            lambda t: t[2:-2]) END AS reasonsList,
         TRY_CAST({_cell("timestamp")} AS DOUBLE) AS timestamp, {_cell("measure")} AS measure
     FROM vote_export
     WHERE reasonsList IS NULL OR reasonsList = '' OR regexp_full_match(reasonsList, $${_LIST}$$)"""

@@ -17,10 +17,18 @@ from pyspark.sql import types as T
 from roomsense.functions.values import time_from_text
 from roomsense.schemas import VOTE_EXPORT, VOTE_EXPORT_COLUMNS
 
-_ELEM = r"""(?:'[^']*'|"[^"]*"|None)"""
-_ITEMS = rf"""(?:{_ELEM}(?:\s*,\s*{_ELEM})*\s*,?)?"""
-LIST_LITERAL = rf"""^\s*(?:\[\s*{_ITEMS}\s*\]|\(\s*{_ITEMS}\s*\))\s*$"""
-_TOKEN = r"""'[^']*'|"[^"]*"|None"""
+# A single- or double-quoted string without escapes.
+_QUOTED = "'[^']*'|\"[^\"]*\""
+
+
+def list_pattern(allow_none: bool = False) -> str:
+    """A full-match pattern of a list or tuple literal of quoted strings (``None`` items optional)."""
+    elem = f"(?:{_QUOTED}|None)" if allow_none else f"(?:{_QUOTED})"
+    items = rf"(?:{elem}(?:\s*,\s*{elem})*\s*,?)?"
+    return rf"^\s*(?:\[\s*{items}\s*\]|\(\s*{items}\s*\))\s*$"
+
+
+LIST_LITERAL = list_pattern()
 
 EXPORT_COLUMNS = VOTE_EXPORT_COLUMNS + ["survey_id"]
 CSV_OPTIONS = {
@@ -44,20 +52,25 @@ def encode_list(values: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]"))
 
 
-def decode_list(text: Column) -> Column:
-    """The strings of a well-formed list literal; NULL for an empty cell or malformed text."""
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+def decode_list(text: Column, allow_none: bool = False) -> Column:
+    """The strings of a well-formed list literal; NULL for an empty cell or malformed text.
+
+    ``allow_none`` also accepts ``None`` items (NULL elements), which
+    ``write_votes_csv`` writes for NULL reasons.
+    """
+    token = f"{_QUOTED}|None" if allow_none else _QUOTED
+    tokens = F.regexp_extract_all(text, F.lit(token), 0)
     values = F.transform(
         tokens,
         lambda t: F.when(t == "None", F.lit(None).cast("string")).otherwise(t.substr(F.lit(2), F.length(t) - 2)),
     )
-    return F.when(text.rlike(LIST_LITERAL), values)
+    return F.when(text.rlike(list_pattern(allow_none)), values)
 
 
-def list_problem(text: Column) -> Column:
+def list_problem(text: Column, allow_none: bool = False) -> Column:
     """Why a ``reasonsList`` cell is malformed, or NULL when it is fine (empty cells are fine)."""
     return F.when(text.isNull() | (text == ""), F.lit(None)).when(
-        ~text.rlike(LIST_LITERAL), F.lit("reasonsList is not a list of quoted strings")
+        ~text.rlike(list_pattern(allow_none)), F.lit("reasonsList is not a list of quoted strings")
     )
 
 
@@ -85,10 +98,10 @@ def read_votes_csv(spark: SparkSession, path: str) -> DataFrame:
     # Reading with a control character as the null marker keeps the two
     # apart: the parser reports an unquoted empty cell as that marker.
     raw = spark.read.options(**CSV_OPTIONS).option("nullValue", "\u0001").schema(schema).csv(path)
-    return typed_votes(raw, empty_is_null=False)
+    return typed_votes(raw, empty_is_null=False, allow_none=True)
 
 
-def typed_votes(raw: DataFrame, empty_is_null: bool = True) -> DataFrame:
+def typed_votes(raw: DataFrame, empty_is_null: bool = True, allow_none: bool = False) -> DataFrame:
     """Text export columns as typed flat-vote columns (see ``FLAT_VOTES``), plus ``problem``.
 
     ``date`` drops any zone offset, ``reasonsList`` is decoded as a list
@@ -115,10 +128,10 @@ def typed_votes(raw: DataFrame, empty_is_null: bool = True) -> DataFrame:
         cell("reasonsString").alias("reasonsString"),
         cell("category").alias("category"),
         cell("score").try_cast("int").alias("score"),
-        decode_list(cell("reasonsList")).alias("reasonsList"),
+        decode_list(cell("reasonsList"), allow_none).alias("reasonsList"),
         cell("timestamp").try_cast("double").alias("timestamp"),
         cell("measure").alias("measure"),
-        list_problem(F.col("reasonsList")).alias("problem"),
+        list_problem(F.col("reasonsList"), allow_none).alias("problem"),
     )
 
 

@@ -21,11 +21,13 @@ from roomsense.operators.filters import (
     drop_error_entries,
     filter_category,
     filter_date_range,
+    filter_has_sensor,
     filter_measures,
     filter_rooms,
 )
 from roomsense.operators.flatten import flatten_votes, sensor_entries
-from roomsense.operators.tagging import tag_sensor_measures, tag_vote_measures
+from roomsense.operators.lookup import collect_small
+from roomsense.operators.tagging import sensor_pairs, tag_sensor_measures, tag_vote_measures
 from roomsense.operators.timeline import bucket_stats, fill_gaps, merge_timelines
 
 ENVIRONMENT_CATEGORY = "Entorno"
@@ -56,6 +58,9 @@ class TimelineQuery:
 def tagged_sensor_values(readings: DataFrame, sensor_map: DataFrame, q: TimelineQuery) -> DataFrame:
     """Sensor entries of the query's days and rooms, one row per measure fed."""
     scoped = filter_rooms(filter_date_range(readings, "time", q.ini, q.end), q.rooms, col="class")
+    if q.measures:
+        sensors = [r["sensor"] for r in collect_small(sensor_pairs(sensor_map, q.measures))]
+        scoped = filter_has_sensor(scoped, sensors or ["\u0000"])
     entries = drop_error_entries(sensor_entries(drop_empty_payloads(scoped)))
     return filter_measures(tag_sensor_measures(entries, sensor_map, q.measures), q.measures)
 

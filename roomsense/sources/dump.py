@@ -23,9 +23,19 @@ READING_COLUMNS = READINGS.fieldNames()
 STORE_SCHEMA = T.StructType(READINGS.fields + [T.StructField("day", T.DateType())])
 
 
-def read_dump(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """A reading dump with its all-text schema (Parquet, or JSON Lines with ``fmt='json'``)."""
-    return spark.read.schema(READING_DUMP).format(fmt).load(path)
+def read_dump(spark: SparkSession, path: str, fmt: str = "parquet", json_array: bool = False) -> DataFrame:
+    """A reading dump with its all-text schema.
+
+    ``fmt`` is ``parquet`` or ``json``. JSON dumps are JSON Lines (split
+    across tasks) unless ``json_array`` is set: a file holding one JSON
+    array is parsed whole by one task, so large dumps should be JSON Lines.
+    In JSON, ``time`` and ``data`` may be objects (``{"$date": ...}``, the
+    sensor map); they are kept as their JSON text and parsed like text.
+    """
+    reader = spark.read.schema(READING_DUMP).format(fmt)
+    if fmt == "json":
+        reader = reader.option("multiLine", "true" if json_array else "false")
+    return reader.load(path)
 
 
 def parse_dump(dump: DataFrame) -> DataFrame:

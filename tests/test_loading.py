@@ -68,3 +68,27 @@ def test_refresh_rewrites_only_today(spark):
     assert second == [today]
     ids = sorted(r.id for r in refresh.read_refreshed(spark, store, FLAT_READINGS).collect())
     assert ids == ["a", "b", "c"]
+
+
+def test_json_dumps_read_like_parquet(spark, base):
+    from roomsense.sources import dump
+
+    parquet = dump.read_dump(spark, f"{base}/reading_dump.parquet")
+    root = new_work_dir(spark, "dump_json")
+    parquet.write.json(f"{root}/lines")
+    lines = dump.read_dump(spark, f"{root}/lines", fmt="json")
+    assert sorted(map(tuple, lines.collect()), key=str) == sorted(map(tuple, parquet.collect()), key=str)
+    # One JSON array holding a few documents, written here for the test.
+    import json
+    import os
+    import tempfile
+
+    docs = [{"_id": "a1", "time": {"$date": "2025-10-02T09:15:04Z"}, "class": "1202", "hub": "00F0", "node": "1",
+             "id": None, "data": {"co2": 412.5, "error": "E03"}}]
+    folder = tempfile.mkdtemp(prefix="dump-array-")
+    with open(os.path.join(folder, "dump.json"), "w") as fh:
+        json.dump(docs, fh)
+    parsed = dump.parse_dump(dump.read_dump(spark, folder, fmt="json", json_array=True)).collect()
+    assert parsed[0].time == dt.datetime(2025, 10, 2, 9, 15, 4)
+    assert parsed[0].data == {"co2": "412.5", "error": "E03"}
+    assert parsed[0]["class"] == "1202"

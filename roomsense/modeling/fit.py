@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from roomsense.modeling.frame import feature_moments
 from roomsense.modeling.scoring import predict_class, standardise
 from roomsense.schemas import MODEL_TABLE
+from roomsense.session import checkpoint_root
 
 EMPTY = "all: empty dataset"
 ONE_CLASS = "one class"
@@ -130,6 +131,7 @@ def fit_comfort_models(
     """
     spark = frame.sparkSession
     names = list(feature_names) if feature_names is not None else list(measures)
+    checkpoint_root(spark)
     frame = frame.checkpoint(eager=True)
     moments = feature_moments(frame, len(names)).first()
     mean, scale = list(moments["mean"] or []), list(moments["scale"] or [])

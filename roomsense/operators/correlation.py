@@ -29,6 +29,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomsense.session import checkpoint_root
+
 UNDEFINED = -1e-12
 # A variance below this share of the raw second moment is rounding noise: the variable is constant.
 CONSTANT_TOLERANCE = 1e-12
@@ -58,6 +60,7 @@ def correlation_matrix(wide: DataFrame, variables: Sequence[str]) -> DataFrame:
     names = list(variables)
     v = len(names)
     cols = wide.select(*[F.col(f"`{name}`").cast("double").alias(f"c{i}") for i, name in enumerate(names)])
+    checkpoint_root(spark)
     cols = cols.checkpoint(eager=True)
     means = cols.agg(*[F.avg(f"c{i}").alias(f"m{i}") for i in range(v)]).first()
     centre = [means[f"m{i}"] if means[f"m{i}"] is not None else 0.0 for i in range(v)]

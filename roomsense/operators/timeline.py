@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from roomsense.functions.buckets import Buckets
 from roomsense.schemas import STAT_COLUMNS
+from roomsense.session import checkpoint_root
 
 KEYS = ["dt", "measure", "room"]
 SENSOR_ABSENT = -1e-12
@@ -109,6 +110,7 @@ def missing_cells(stats: DataFrame, buckets: Buckets) -> DataFrame:
 
 def materialise(stats: DataFrame) -> DataFrame:
     """The observed cube, written to the checkpoint folder so its branches share one scan."""
+    checkpoint_root(stats.sparkSession)
     return stats.checkpoint(eager=True)
 
 

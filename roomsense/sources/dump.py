@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from roomsense.functions.values import time_from_text
 from roomsense.schemas import READING_DUMP, READINGS
+from roomsense.session import checkpoint_root
 
 READING_COLUMNS = READINGS.fieldNames()
 STORE_SCHEMA = T.StructType(READINGS.fields + [T.StructField("day", T.DateType())])
@@ -92,6 +93,7 @@ def import_dump(spark: SparkSession, dump: DataFrame, store: str, quarantine: st
     the same rows and the dump is parsed once.
     """
     existing = read_store(spark, store).select("_id")
+    checkpoint_root(spark)
     candidates = new_documents(parse_dump(dump), existing).checkpoint(eager=True)
     write_store(candidates.where(~F.col("conflict")).drop("conflict"), store, mode="append")
     bad = candidates.where(F.col("conflict")).withColumn("reason", F.lit("conflicting rows for a new _id"))

@@ -92,9 +92,26 @@ def flat_votes_to_table(stream: DataFrame, table: str, checkpoint: str) -> Strea
     )
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_batch(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Write one micro-batch to its own folder; a batch already committed is not written again.
+
+    A replayed batch carries the same rows, so a committed folder is kept; an
+    attempt that failed before committing is replaced.
+    """
+    folder = f"{table}/batch_id={batch_id}"
+    if not _committed(batch.sparkSession, folder):
+        batch.write.mode("overwrite").parquet(folder)
+
+
 def _batch_writer(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        write_batch(batch, table, batch_id)
 
     return write
 
@@ -193,7 +210,7 @@ def session_pairs_changes(readings: DataFrame, surveys: DataFrame, table: str, c
             F.min(v).alias("low"),
             F.max(v).alias("high"),
         )
-        partial.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        write_batch(partial, table, batch_id)
 
     return (
         entries.writeStream.outputMode("append")

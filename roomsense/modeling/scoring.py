@@ -9,7 +9,7 @@ code and needs no model object on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -52,3 +52,27 @@ def predict_class(
     multi = F.element_at(classes, F.array_position(m, F.array_max(m)).cast("int"))
     binary = F.when(m[0] > 0, classes[1]).otherwise(classes[0])
     return F.when(F.size(classes) == 2, binary).otherwise(multi).cast("int")
+
+
+def coefficient_rows(models: DataFrame) -> DataFrame:
+    """Every stored weight as ``(measure, class, term, weight)``; terms are the features, then ``intercept``.
+
+    A binary model stores one row of coefficients, for its second class; its
+    first class gets a row of zeros. Models with an error give no rows.
+    """
+    usable = models.where(F.col("error").isNull())
+    terms = F.concat(F.col("features"), F.array(F.lit("intercept")))
+    per_class = usable.select(
+        "measure", terms.alias("terms"), "coef", "intercept", F.posexplode("classes").alias("ci", "class")
+    )
+    binary = F.size(F.col("coef")) == 1
+    fitted_row = F.when(binary, 0).otherwise(F.col("ci"))
+    weights = F.concat(F.col("coef")[fitted_row], F.array(F.col("intercept")[fitted_row]))
+    zeros = F.transform(F.col("terms"), lambda _: F.lit(0.0))
+    weights = F.when(binary & (F.col("ci") == 0), zeros).otherwise(weights)
+    rows = per_class.select(
+        "measure",
+        F.col("class").cast("int").alias("class"),
+        F.explode(F.arrays_zip("terms", weights.alias("w"))).alias("e"),
+    )
+    return rows.select("measure", "class", F.col("e.terms").alias("term"), F.col("e.w").alias("weight"))

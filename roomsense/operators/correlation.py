@@ -62,16 +62,16 @@ def correlation_matrix(wide: DataFrame, variables: Sequence[str]) -> DataFrame:
     cols = wide.select(*[F.col(f"`{name}`").cast("double").alias(f"c{i}") for i, name in enumerate(names)])
     checkpoint_root(spark)
     cols = cols.checkpoint(eager=True)
-    means = cols.agg(*[F.avg(f"c{i}").alias(f"m{i}") for i in range(v)]).first()
+    schema = "var_a string, var_b string, corr double"
+    means = cols.agg(F.count("*").alias("n"), *[F.avg(f"c{i}").alias(f"m{i}") for i in range(v)]).first()
+    if v == 0 or means["n"] == 0:
+        return spark.createDataFrame([], schema)
     centre = [means[f"m{i}"] if means[f"m{i}"] is not None else 0.0 for i in range(v)]
     present = [F.when(F.col(f"c{i}").isNull(), F.lit(0.0)).otherwise(F.lit(1.0)) for i in range(v)]
     centred = [F.coalesce(F.col(f"c{i}") - F.lit(centre[i]), F.lit(0.0)) for i in range(v)]
     r = F.array(*present, *centred, *[c * c for c in centred])
     outer = F.flatten(F.transform(r, lambda a: F.transform(r, lambda b: a * b)))
     summed = cols.select(array_to_vector(outer).alias("g")).agg(Summarizer.sum(F.col("g")).alias("s")).first()
-    schema = "var_a string, var_b string, corr double"
-    if summed is None or summed["s"] is None or v == 0:
-        return spark.createDataFrame([], schema)
     flat = summed["s"].toArray().tolist()
     size = 3 * v
     g = [flat[k * size : (k + 1) * size] for k in range(size)]

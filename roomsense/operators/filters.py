@@ -40,23 +40,32 @@ def filter_date_range(df: DataFrame, col: str, ini, end) -> DataFrame:
     return df.where((c >= ntz(lo)) & (c < ntz(hi)))
 
 
+def _instant(value) -> Column:
+    """A wall-clock literal from text, a datetime, or epoch seconds (read as UTC)."""
+    if isinstance(value, (int, float)):
+        micros = int(round(value * 1_000_000))
+        return F.timestamp_add("MICROSECOND", F.lit(micros), ntz("1970-01-01 00:00:00"))
+    return ntz(str(value))
+
+
 def filter_time_span(
     df: DataFrame,
     col: str,
-    start: str,
-    end: str | None = None,
+    start,
+    end=None,
     days: float | None = None,
     closed: str = "both",
 ) -> DataFrame:
     """Rows whose ``col`` lies between two instants.
 
-    The end is either given or ``start`` plus ``days`` days. ``closed`` is
-    ``both`` (start <= t <= end), ``left`` (start <= t < end) or ``right``
-    (start < t <= end). NULL times never match.
+    Bounds are text, datetimes or epoch seconds. The end is either given or
+    ``start`` plus ``days`` days. ``closed`` is ``both`` (start <= t <= end),
+    ``left`` (start <= t < end) or ``right`` (start < t <= end). NULL times
+    never match.
     """
-    lo = ntz(start)
+    lo = _instant(start)
     if end is not None:
-        hi = ntz(end)
+        hi = _instant(end)
     elif days is not None:
         hi = F.timestamp_add("MICROSECOND", F.lit(int(round(days * 86_400_000_000))), lo)
     else:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roomsense.modeling.fit import FitSettings, evaluate_models, fit_comfort_models, scored_rows
 from roomsense.modeling.frame import feature_scaling as scaling_rows
 from roomsense.modeling.frame import training_frame
-from roomsense.modeling.scoring import predict_class
+from roomsense.modeling.scoring import coefficient_rows, predict_class
 from roomsense.operators.overview import measure_names
 from roomsense.operators.reshape import pivot_across_rooms
 from roomsense.plans.timeline_jobs import daily_comfort_timeline
@@ -129,17 +129,4 @@ def predicted_vs_voted(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def model_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every stored weight: one row per measure, class and term (features, then intercept)."""
-    models = trained_models(spark, base_dir).where(F.col("error").isNull())
-    terms = F.concat(F.col("features"), F.array(F.lit("intercept")))
-    per_class = models.select(
-        "measure", terms.alias("terms"), "coef", "intercept", F.posexplode("classes").alias("ci", "class")
-    )
-    binary = F.size(F.col("coef")) == 1
-    fitted_row = F.when(binary, 0).otherwise(F.col("ci"))
-    weights = F.concat(F.col("coef")[fitted_row], F.array(F.col("intercept")[fitted_row]))
-    zeros = F.transform(F.col("terms"), lambda _: F.lit(0.0))
-    weights = F.when(binary & (F.col("ci") == 0), zeros).otherwise(weights)
-    rows = per_class.select(
-        "measure", F.col("class").cast("int").alias("class"), F.explode(F.arrays_zip("terms", weights.alias("w"))).alias("e")
-    )
-    return rows.select("measure", "class", F.col("e.terms").alias("term"), F.col("e.w").alias("weight"))
+    return coefficient_rows(trained_models(spark, base_dir))

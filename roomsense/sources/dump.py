@@ -99,3 +99,10 @@ def import_dump(spark: SparkSession, dump: DataFrame, store: str, quarantine: st
     bad = candidates.where(F.col("conflict")).withColumn("reason", F.lit("conflicting rows for a new _id"))
     bad.drop("conflict").write.mode("append").parquet(quarantine)
     return {"store": store, "quarantine": quarantine}
+
+
+def import_json_dump(
+    spark: SparkSession, src: str, store: str, quarantine: str, json_array: bool = False
+) -> dict:
+    """Bulk-load a JSON dump (JSON Lines, or JSON arrays with ``json_array``) into ``store``."""
+    return import_dump(spark, read_dump(spark, src, fmt="json", json_array=json_array), store, quarantine)

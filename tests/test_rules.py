@@ -163,3 +163,21 @@ def test_non_contiguous_classes_predict_only_those(spark):
     model = fit_comfort_models(frame, ["m"], feature_names=["x", "c"]).first()
     assert model.classes == [2, 4]
     assert len(model.coef) == 1 and model.accuracy > 0.9
+
+
+def test_time_span_bounds(spark):
+    from roomsense.operators.filters import filter_time_span
+
+    df = spark.createDataFrame(
+        [(D(2025, 10, 6, 8),), (D(2025, 10, 13, 8),), (D(2025, 10, 13, 8, 0, 1),), (None,)], "time timestamp_ntz"
+    )
+    assert filter_time_span(df, "time", "2025-10-06 08:00:00", days=7).count() == 2
+    assert filter_time_span(df, "time", "2025-10-06 08:00:00", days=7, closed="left").count() == 1
+    assert filter_time_span(df, "time", "2025-10-06 08:00:00", days=7, closed="right").count() == 1
+    start = (D(2025, 10, 6, 8) - D(1970, 1, 1)).total_seconds()
+    assert filter_time_span(df, "time", start, start + 7 * 86400).count() == 2
+
+
+def test_empty_correlation_input_gives_no_rows(spark):
+    wide = spark.createDataFrame([], "a double, b double")
+    assert correlation_matrix(wide, ["a", "b"]).count() == 0

@@ -11,14 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomsense.functions.buckets import parse_freq
-from roomsense.functions.values import ntz
 from roomsense.operators.filters import drop_error_entries
 from roomsense.operators.flatten import sensor_entries
 from roomsense.operators.tagging import tag_sensor_measures
-from roomsense.operators.timeline import bucket_stats, fill_gaps, missing_cells
+from roomsense.operators.timeline import bucket_stats, missing_cells
 from roomsense.plans.timelines import (
-    SENSOR_FILL,
-    VOTE_FILL,
     TimelineQuery,
     comfort_timeline,
     feedback_timeline,
@@ -121,10 +118,3 @@ def monthly_comfort_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     """The comfort timeline in monthly buckets labelled by each month's last day."""
     return _comfort(spark, base_dir, period_query("1M"))
 
-
-__all__ = [
-    "SENSOR_FILL",
-    "VOTE_FILL",
-    "ntz",
-    "fill_gaps",
-]

@@ -46,11 +46,21 @@ def reading_dump_import(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def vote_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every vote written to one CSV file with a header, then read back and decoded."""
+    """Every vote written to one CSV file with a header, read back, and checked against the votes.
+
+    The file's rows must equal the flattened votes exactly (as multisets);
+    any row lost or changed by the round trip fails the job.
+    """
     t = Tables(spark, base_dir)
     path = new_work_dir(spark, "vote_export")
-    vote_csv.write_votes_csv(flatten_votes(t.surveys), path, single_file=True)
-    return vote_csv.read_votes_csv(spark, path).select(*FLAT_VOTE_COLUMNS)
+    flat = flatten_votes(t.surveys).select(*FLAT_VOTE_COLUMNS)
+    vote_csv.write_votes_csv(flat, path, single_file=True)
+    back = vote_csv.read_votes_csv(spark, path).select(*FLAT_VOTE_COLUMNS)
+    lost = flat.exceptAll(back).limit(1).count()
+    added = back.exceptAll(flat).limit(1).count()
+    if lost or added:
+        raise RuntimeError(f"vote export at {path} does not read back as the flattened votes")
+    return back
 
 
 def decoded_vote_export(spark: SparkSession, base_dir: str) -> DataFrame:

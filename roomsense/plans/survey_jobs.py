@@ -99,7 +99,8 @@ def readings_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     flat = flatten.flatten_readings(t.readings)
     path = new_work_dir(spark, "readings_flatten")
-    flat.withColumn("day", F.to_date("time")).write.partitionBy("day").parquet(path)
+    rows = flat.withColumn("day", F.to_date("time")).sortWithinPartitions("day", "room", "time")
+    rows.write.partitionBy("day").parquet(path)
     schema = T.StructType(FLAT_READINGS.fields + [T.StructField("day", T.DateType())])
     return spark.read.schema(schema).parquet(path).drop("day")
 

@@ -14,13 +14,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a job relies on: adaptive execution (runtime broadcast choice,
-# partition coalescing and skew-join splitting) and UTC as the session zone
-# for the few places where a wall-clock time meets a zoned one.
+# partition coalescing and skew-join splitting), UTC as the session zone for
+# the few places where a wall-clock time meets a zoned one, and removal of
+# the checkpoint files a run wrote once they are no longer referenced.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

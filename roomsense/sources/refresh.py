@@ -63,8 +63,10 @@ def refresh_days(
     t = F.col(time_col)
     scoped = source.where((t >= ntz(lo)) & (t < ntz(hi)) & F.to_date(t).isin(todo))
     rows = flatten(scoped).withColumn("day", F.to_date(F.col(time_col)))
+    order = ["day", "room", time_col] if "room" in rows.columns else ["day", time_col]
     (
-        rows.write.mode("overwrite")
+        rows.sortWithinPartitions(*order)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(f"{store}/data")

@@ -87,18 +87,21 @@ def histogram(values: DataFrame, width: float = 0.5, group: str = "measure", val
     """Counts per group and bin of ``width``, with totals per group, per bin and overall.
 
     ``level`` is ``cell``, ``measure`` (bin NULL), ``bin`` (group NULL) or
-    ``all``; one cube aggregation computes all four.
+    ``all``. The first three come from one grouping-sets aggregation; the
+    overall total is a global aggregate, so it exists (as 0) even when
+    there are no values.
     """
     binned = values.where(F.col(value).isNotNull()).withColumn(
-        "bin", F.floor(F.col(value) / F.lit(width)) * F.lit(width)
+        "bin", (F.floor(F.col(value) / F.lit(width)) * F.lit(width)).cast("double")
     )
-    cube = binned.cube(group, "bin").agg(F.count("*").alias("n"), F.grouping_id().alias("_g"))
-    level = (
-        F.when(F.col("_g") == 0, "cell")
-        .when(F.col("_g") == 1, group)
-        .when(F.col("_g") == 2, "bin")
-        .otherwise("all")
-    )
-    return cube.select(
-        level.alias("level"), F.col(group), F.col("bin").cast("double").alias("bin"), F.col("n")
+    g, b = F.col(group), F.col("bin")
+    sets = binned.groupingSets([[g, b], [g], [b]], g, b).agg(F.count("*").alias("n"), F.grouping_id().alias("_g"))
+    level = F.when(F.col("_g") == 0, "cell").when(F.col("_g") == 1, group).otherwise("bin")
+    grouped = sets.select(level.alias("level"), F.col(group), F.col("bin"), F.col("n"))
+    total = binned.agg(F.count("*").alias("n")).select(
+        F.lit("all").alias("level"),
+        F.lit(None).cast("string").alias(group),
+        F.lit(None).cast("double").alias("bin"),
+        F.col("n"),
     )
+    return grouped.unionByName(total)

@@ -118,3 +118,8 @@ def monthly_comfort_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     """The comfort timeline in monthly buckets labelled by each month's last day."""
     return _comfort(spark, base_dir, period_query("1M"))
 
+
+
+def quarterly_comfort_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The comfort timeline in calendar quarters labelled by each quarter's last day."""
+    return _comfort(spark, base_dir, period_query("1Q"))

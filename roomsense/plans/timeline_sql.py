@@ -27,6 +27,11 @@ BUCKETS = {
         "SELECT CAST(last_day(m) AS TIMESTAMP) AS dt FROM (SELECT unnest(generate_series("
         "date_trunc('month', lo), date_trunc('month', hi), INTERVAL 1 MONTH)) AS m FROM bounds)",
     ),
+    "1Q": (
+        "CAST(last_day(date_trunc('quarter', t) + INTERVAL 2 MONTH) AS TIMESTAMP)",
+        "SELECT CAST(last_day(q + INTERVAL 2 MONTH) AS TIMESTAMP) AS dt FROM (SELECT unnest(generate_series("
+        "date_trunc('quarter', lo), date_trunc('quarter', hi), INTERVAL 3 MONTH)) AS q FROM bounds)",
+    ),
 }
 
 
@@ -139,6 +144,9 @@ HOURLY_COMFORT_TIMELINE_SQL = merged_timeline_sql(
 MONTHLY_COMFORT_TIMELINE_SQL = merged_timeline_sql(
     MONTHLY_SENSOR_TIMELINE_SQL, filled_timeline_sql(vote_values_sql(), "1M", 3.0)
 )
+QUARTERLY_COMFORT_TIMELINE_SQL = merged_timeline_sql(
+    filled_timeline_sql(sensor_values_sql(), "1Q", 0.0), filled_timeline_sql(vote_values_sql(), "1Q", 3.0)
+)
 FIVE_HOUR_COMFORT_TIMELINE_SQL = merged_timeline_sql(
     filled_timeline_sql(sensor_values_sql(), "5H", 0.0), filled_timeline_sql(vote_values_sql(), "5H", 3.0)
 )

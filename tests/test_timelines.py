@@ -15,6 +15,7 @@ CASES = [
     (tj.daily_comfort_timeline, ts.DAILY_COMFORT_TIMELINE_SQL),
     (tj.hourly_comfort_timeline, ts.HOURLY_COMFORT_TIMELINE_SQL),
     (tj.monthly_comfort_timeline, ts.MONTHLY_COMFORT_TIMELINE_SQL),
+    (tj.quarterly_comfort_timeline, ts.QUARTERLY_COMFORT_TIMELINE_SQL),
     (tj.five_hour_comfort_timeline, ts.FIVE_HOUR_COMFORT_TIMELINE_SQL),
     (tj.filtered_comfort_timeline, ts.FILTERED_COMFORT_TIMELINE_SQL),
     (tj.hourly_sensor_bucket_stats, ts.HOURLY_SENSOR_BUCKET_STATS_SQL),

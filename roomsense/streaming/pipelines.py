@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 from pyspark.sql.streaming import StreamingQuery
 
 from roomsense.functions.buckets import parse_freq
@@ -201,16 +202,7 @@ def session_pairs_changes(readings: DataFrame, surveys: DataFrame, table: str, c
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        v = F.col("value")
-        partial = batch.groupBy("survey_id", "sensor_type").agg(
-            F.count("*").alias("rows"),
-            F.count(v).alias("n"),
-            F.sum(v).alias("total"),
-            F.sum(v * v).alias("squares"),
-            F.min(v).alias("low"),
-            F.max(v).alias("high"),
-        )
-        write_batch(partial, table, batch_id)
+        write_batch(session_partials(batch), table, batch_id)
 
     return (
         entries.writeStream.outputMode("append")
@@ -221,29 +213,50 @@ def session_pairs_changes(readings: DataFrame, surveys: DataFrame, table: str, c
     )
 
 
+def session_partials(entries: DataFrame) -> DataFrame:
+    """Per ``(survey_id, sensor_type)`` of one batch: rows, count, mean and M2 of values, min, max."""
+    v = F.col("value")
+    return entries.groupBy("survey_id", "sensor_type").agg(
+        F.count("*").alias("rows"),
+        F.count(v).alias("n"),
+        F.avg(v).alias("mean"),
+        (F.var_pop(v) * F.count(v)).alias("m2"),
+        F.min(v).alias("low"),
+        F.max(v).alias("high"),
+    )
+
+
 def combined_session_stats(spark: SparkSession, table: str) -> DataFrame:
-    """Merge the per-batch partial statistics into ``r_count, r_avg, r_min, r_max, r_std``."""
+    """Merge the per-batch partial statistics into ``r_count, r_avg, r_min, r_max, r_std``.
+
+    Each batch stores its count, mean and sum of squared deviations (M2) per
+    group; partials are combined with the pairwise update
+    ``M2 = sum(M2_i) + sum(n_i * (mean_i - mean)^2)``, which avoids the
+    cancellation of ``sum(v^2) - n * mean^2`` for large values. The grand
+    mean is a window over the group, so the merge shuffles the partials once.
+    """
     schema = (
-        "survey_id string, sensor_type string, rows long, n long, total double, squares double, "
+        "survey_id string, sensor_type string, rows long, n long, mean double, m2 double, "
         "low double, high double, batch_id long"
     )
+    keys = ["survey_id", "sensor_type"]
+    group = Window.partitionBy(*keys)
     parts = spark.read.schema(schema).parquet(table)
-    merged = parts.groupBy("survey_id", "sensor_type").agg(
+    grand = F.try_divide(F.sum(F.col("n") * F.col("mean")).over(group), F.sum("n").over(group))
+    spread = F.col("m2") + F.col("n") * F.pow(F.col("mean") - F.col("grand"), 2)
+    merged = parts.withColumn("grand", grand).groupBy(*keys).agg(
         F.sum("rows").alias("r_count"),
         F.sum("n").alias("n"),
-        F.sum("total").alias("total"),
-        F.sum("squares").alias("squares"),
+        F.first("grand", ignorenulls=True).alias("r_avg"),
+        F.sum(spread).alias("m2"),
         F.min("low").alias("r_min"),
         F.max("high").alias("r_max"),
     )
-    mean = F.col("total") / F.col("n")
-    m2 = F.greatest(F.col("squares") - F.col("n") * mean * mean, F.lit(0.0))
     return merged.select(
-        "survey_id",
-        "sensor_type",
+        *keys,
         "r_count",
-        F.when(F.col("n") > 0, mean).alias("r_avg"),
+        F.when(F.col("n") > 0, F.col("r_avg")).alias("r_avg"),
         "r_min",
         "r_max",
-        F.when(F.col("n") > 1, F.sqrt(m2 / (F.col("n") - 1))).alias("r_std"),
+        F.when(F.col("n") > 1, F.sqrt(F.col("m2") / (F.col("n") - 1))).alias("r_std"),
     )

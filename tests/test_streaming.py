@@ -77,3 +77,27 @@ def test_session_stats_across_batches(spark, base, split_sources):
     got = p.combined_session_stats(spark, f"{root}/parts")
     want = survey_jobs.session_sensor_stats(spark, base).toPandas()
     assert_same_rows(got, want)
+
+
+def test_partial_stats_merge_keeps_precision_for_large_values(spark):
+    """Batches of values near 1e9 with a spread of a few units: the merged std matches numpy."""
+    import numpy as np
+
+    root = new_work_dir(spark, "stream_partials")
+    batches = [[1e9 + 1.0, 1e9 + 2.0, 1e9 + 4.0], [1e9 + 3.0], [], [1e9 + 7.5, 1e9 - 0.5]]
+    for batch_id, values in enumerate(batches):
+        rows = [("s1", "co2", v) for v in values] + [("s1", "error", None)]
+        batch = spark.createDataFrame(rows, "survey_id string, sensor_type string, value double")
+        p.write_batch(p.session_partials(batch), f"{root}/parts", batch_id)
+    got = {r["sensor_type"]: r for r in p.combined_session_stats(spark, f"{root}/parts").collect()}
+    values = np.array([v for b in batches for v in b])
+    co2 = got["co2"]
+    assert co2["r_count"] == len(values)
+    assert co2["r_avg"] == pytest.approx(values.mean(), rel=1e-15)
+    # Means near 1e9 are stored to about 1e-7 absolute, which bounds the std's
+    # precision; a sum-of-squares merge would lose every digit here.
+    assert co2["r_std"] == pytest.approx(values.std(ddof=1), rel=1e-7)
+    assert (co2["r_min"], co2["r_max"]) == (values.min(), values.max())
+    error = got["error"]
+    assert error["r_count"] == len(batches)
+    assert error["r_avg"] is None and error["r_std"] is None and error["r_min"] is None

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from roomsense.functions.values import time_from_text
 from roomsense.schemas import READING_DUMP, READINGS
@@ -80,14 +81,16 @@ def new_documents(parsed: DataFrame, existing_ids: DataFrame) -> DataFrame:
     Exact repeats collapse to one row; an ``_id`` whose rows differ is
     flagged ``conflict`` (each of its distinct rows is kept for quarantine).
     """
-    fresh = parsed.join(existing_ids.select("_id").distinct(), "_id", "left_anti")
     # Maps cannot be compared or grouped on directly; their sorted entries can.
-    keyed = fresh.withColumn("_entries", F.array_sort(F.map_entries("data")))
+    # Exact repeats collapse first, inside each task before the shuffle, so
+    # many copies of one document never reach a single task.
+    keyed = parsed.withColumn("_entries", F.array_sort(F.map_entries("data")))
     distinct = keyed.dropDuplicates([c for c in keyed.columns if c != "data"])
-    per_id = distinct.groupBy("_id").agg(F.count("*").alias("_versions"))
-    return distinct.join(per_id, "_id").select(
-        *READING_COLUMNS, (F.col("_versions") > 1).alias("conflict")
-    )
+    fresh = distinct.join(existing_ids.select("_id").distinct(), "_id", "left_anti")
+    # The anti-join leaves rows clustered by _id, so counting an id's
+    # versions over a window adds no shuffle.
+    versions = F.count("*").over(Window.partitionBy("_id"))
+    return fresh.select(*READING_COLUMNS, (versions > 1).alias("conflict"))
 
 
 def import_dump(spark: SparkSession, dump: DataFrame, store: str, quarantine: str) -> dict:

@@ -92,3 +92,32 @@ def test_json_dumps_read_like_parquet(spark, base):
     assert parsed[0].time == dt.datetime(2025, 10, 2, 9, 15, 4)
     assert parsed[0].data == {"co2": "412.5", "error": "E03"}
     assert parsed[0]["class"] == "1202"
+
+
+def test_new_documents_collapse_repeats_and_flag_conflicts(spark):
+    from roomsense.sources import dump
+
+    t = "2025-10-02 09:00:00"
+    rows = [
+        # stored already: never a candidate
+        ("a1", t, "R1", "h", "n", None, {"co2": "400"}),
+        # three exact copies (map entries in another order) collapse to one
+        ("b1", t, "R1", "h", "n", None, {"co2": "410", "noise": "30"}),
+        ("b1", t, "R1", "h", "n", None, {"noise": "30", "co2": "410"}),
+        ("b1", t, "R1", "h", "n", None, {"co2": "410", "noise": "30"}),
+        # two versions of one new id: both kept and flagged
+        ("c1", t, "R2", "h", "n", None, {"co2": "420"}),
+        ("c1", t, "R2", "h", "n", None, {"co2": "999"}),
+        # an empty payload and a missing one are different versions
+        ("d1", t, "R3", "h", "n", None, {}),
+        ("d1", t, "R3", "h", "n", None, None),
+    ]
+    parsed = spark.createDataFrame(rows, READINGS.simpleString().replace("timestamp_ntz", "string")).withColumn(
+        "time", F.col("time").cast("timestamp_ntz")
+    )
+    existing = spark.createDataFrame([("a1",)], "_id string")
+    got = dump.new_documents(parsed, existing).groupBy("_id").agg(
+        F.count("*").alias("n"), F.bool_and("conflict").alias("all_conflict"), F.bool_or("conflict").alias("any")
+    )
+    result = {r["_id"]: (r["n"], r["all_conflict"], r["any"]) for r in got.collect()}
+    assert result == {"b1": (1, False, False), "c1": (2, True, True), "d1": (2, True, True)}

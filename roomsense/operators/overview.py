@@ -31,10 +31,23 @@ def date_range(readings: DataFrame, surveys: DataFrame) -> DataFrame:
 
 
 def overview(readings: DataFrame, surveys: DataFrame, sensor_map: DataFrame, reason_map: DataFrame) -> DataFrame:
-    """One row: number of rooms, number of measures, and the date range."""
-    rooms = list_rooms(readings, surveys).agg(F.count("*").alias("n_rooms"))
+    """One row: number of rooms, number of measures, and the date range.
+
+    Each source is scanned once: its rows are reduced to the earliest and
+    latest time per room (map-side, so only one row per room and task is
+    shuffled), and one global aggregation counts the named rooms and takes
+    the overall range, which includes the times of blank rooms.
+    """
+    times = readings.select(F.col("class").alias("room"), F.col("time").alias("t")).unionByName(
+        surveys.select("room", F.col("date").alias("t"))
+    )
+    per_room = times.groupBy("room").agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
+    named = F.col("room").isNotNull() & (F.trim(F.col("room")) != "")
+    summary = per_room.agg(
+        F.count_if(named).alias("n_rooms"), F.min("lo").alias("min_date"), F.max("hi").alias("max_date")
+    )
     measures = list_measures(sensor_map, reason_map).agg(F.count("*").alias("n_measures"))
-    return rooms.crossJoin(measures).crossJoin(date_range(readings, surveys))
+    return summary.crossJoin(measures).select("n_rooms", "n_measures", "min_date", "max_date")
 
 
 def distinct_values(df: DataFrame, field: str, count_name: str = "n") -> DataFrame:

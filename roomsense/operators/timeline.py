@@ -81,8 +81,11 @@ def dense_grid(stats: DataFrame, buckets: Buckets) -> DataFrame:
     """Every bucket from the first to the last observed × observed measures × observed rooms.
 
     The bucket range and the measure set (bounded by the measure map) form
-    one row that is attached to each distinct room; the grid is then
-    generated per room, so it is spread over the rooms' partitions.
+    one row that is attached to each distinct room, giving one row per
+    series. The series table is small but its grid (series × buckets) can
+    be very large, so the series are spread over the shuffle partitions
+    before their buckets are generated; an explicit partition count keeps
+    adaptive execution from packing the small table into one task.
     """
     bounds = stats.agg(
         F.min("dt").alias("_first"),
@@ -90,11 +93,20 @@ def dense_grid(stats: DataFrame, buckets: Buckets) -> DataFrame:
         F.sort_array(F.collect_set("measure")).alias("_measures"),
     )
     rooms = stats.select("room").distinct()
-    per_room = rooms.crossJoin(F.broadcast(bounds))
-    grid = per_room.select(
-        "room", F.explode("_measures").alias("measure"), buckets.grid(F.col("_first"), F.col("_last")).alias("_dts")
+    series = rooms.crossJoin(F.broadcast(bounds)).select(
+        "room", F.explode("_measures").alias("measure"), "_first", "_last"
     )
-    return grid.select(F.explode("_dts").alias("dt"), "measure", "room")
+    spread = series.repartition(_grid_partitions(stats.sparkSession), "room", "measure")
+    grid = spread.select("room", "measure", F.explode(buckets.grid(F.col("_first"), F.col("_last"))).alias("dt"))
+    return grid.select("dt", "measure", "room")
+
+
+def _grid_partitions(spark) -> int:
+    """The session's shuffle partition count, or its default parallelism when that is not a number."""
+    try:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    except (TypeError, ValueError):
+        return max(1, spark.sparkContext.defaultParallelism)
 
 
 def missing_cells(stats: DataFrame, buckets: Buckets) -> DataFrame:

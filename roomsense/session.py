@@ -15,14 +15,19 @@ from pyspark.sql import SparkSession
 
 # Settings a job relies on: adaptive execution (runtime broadcast choice,
 # partition coalescing and skew-join splitting), UTC as the session zone for
-# the few places where a wall-clock time meets a zoned one, and removal of
-# the checkpoint files a run wrote once they are no longer referenced.
+# the few places where a wall-clock time meets a zoned one, removal of the
+# checkpoint files a run wrote once they are no longer referenced, and the
+# RocksDB state store, which keeps streaming state (one row per hourly cell
+# for the hourly statistics stream) on local disk instead of the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

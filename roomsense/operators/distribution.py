@@ -9,33 +9,95 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from roomsense.operators.lookup import small_side
+from roomsense.session import checkpoint_root, shuffle_partitions
 
 QUARTILES = [0.25, 0.5, 0.75]
 
 
 def summary(values: DataFrame, group: str = "measure", value: str = "v") -> DataFrame:
     """Per group: n, min, quartiles (linear interpolation at p·(n−1)), max and mean."""
-    q = F.percentile(F.col(value), QUARTILES)
-    return (
-        values.groupBy(group)
-        .agg(
-            F.count(value).alias("n"),
-            F.min(value).alias("v_min"),
-            q.alias("_q"),
-            F.max(value).alias("v_max"),
-            F.avg(value).alias("mean"),
-        )
-        .select(
-            group,
-            "n",
-            "v_min",
-            F.col("_q")[0].alias("q1"),
-            F.col("_q")[1].alias("median"),
-            F.col("_q")[2].alias("q3"),
-            "v_max",
-            "mean",
-        )
+    moments = values.groupBy(group).agg(
+        F.count(value).alias("n"),
+        F.min(value).alias("v_min"),
+        F.max(value).alias("v_max"),
+        F.avg(value).alias("mean"),
+    )
+    q = exact_quantiles(values, QUARTILES, group, value)
+    return moments.join(q, group, "left").select(
+        group,
+        "n",
+        "v_min",
+        F.col("q0").alias("q1"),
+        F.col("q1").alias("median"),
+        F.col("q2").alias("q3"),
+        "v_max",
+        "mean",
+    )
+
+
+def exact_quantiles(values: DataFrame, probs: list[float], group: str = "measure", value: str = "v") -> DataFrame:
+    """Per group with values: columns ``q0, q1, …``, the exact quantiles at ``probs``.
+
+    The quantile at ``p`` interpolates linearly between the values of
+    0-based ranks ``floor(p·(n−1))`` and ``ceil(p·(n−1))`` in sorted order.
+    No group is gathered into one task: equal values are counted first;
+    the counted values are range-partitioned on ``(group, value)``, so a
+    large group spans several partitions; each value's global rank is its
+    running count inside its partition plus the counts of the earlier
+    partitions of its group, taken from a small table with one row per
+    partition and group; only the values at the wanted ranks are kept.
+    """
+    spark = values.sparkSession
+    counted = (
+        values.where(F.col(value).isNotNull())
+        .groupBy(group, value)
+        .agg(F.count("*").alias("_c"))
+        .repartitionByRange(shuffle_partitions(spark), group, value)
+        .withColumn("_pid", F.spark_partition_id())
+    )
+    # The range bounds come from a sample; storing the result once fixes
+    # every value's partition for the two uses below.
+    checkpoint_root(spark)
+    counted = counted.checkpoint(eager=True)
+    per_part = counted.groupBy(group, "_pid").agg(F.sum("_c").alias("_pc"))
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        group,
+        "_pid",
+        F.coalesce(F.sum("_pc").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_pc").over(Window.partitionBy(group)).alias("_n"),
+    )
+    in_part = Window.partitionBy("_pid", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.withColumn("_upto", F.sum("_c").over(in_part)).join(
+        small_side(offsets), [group, "_pid"]
+    )
+    # 0-based ranks held by a value: [first, last].
+    last = F.col("_offset") + F.col("_upto") - 1
+    first = last - F.col("_c") + 1
+    targets = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        for end, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            targets.append(
+                F.struct(F.lit(i).alias("i"), F.lit(end).alias("end"), rank.alias("rank"), (pos - F.floor(pos)).alias("frac"))
+            )
+    hits = ranked.select(group, value, first.alias("_first"), last.alias("_last"), F.explode(F.array(*targets)).alias("t"))
+    hits = hits.where((F.col("t.rank") >= F.col("_first")) & (F.col("t.rank") <= F.col("_last")))
+    picked = hits.groupBy(group, F.col("t.i").alias("i")).agg(
+        F.first("t.frac").alias("frac"),
+        F.max(F.when(F.col("t.end") == "lo", F.col(value))).alias("lo"),
+        F.max(F.when(F.col("t.end") == "hi", F.col(value))).alias("hi"),
+    )
+    interpolated = F.when(F.col("frac") == 0, F.col("lo")).otherwise(
+        F.col("lo") + F.col("frac") * (F.col("hi") - F.col("lo"))
+    )
+    wide = picked.groupBy(group).agg(
+        *[F.max(F.when(F.col("i") == i, interpolated)).alias(f"q{i}") for i in range(len(probs))]
     )
+    return wide
 
 
 def approx_quartiles(values: DataFrame, group: str = "measure", value: str = "v", accuracy: int = 1000) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from roomsense.functions.buckets import Buckets
 from roomsense.schemas import STAT_COLUMNS
-from roomsense.session import checkpoint_root
+from roomsense.session import checkpoint_root, shuffle_partitions
 
 KEYS = ["dt", "measure", "room"]
 SENSOR_ABSENT = -1e-12
@@ -96,19 +96,11 @@ def dense_grid(stats: DataFrame, buckets: Buckets) -> DataFrame:
     series = rooms.crossJoin(F.broadcast(bounds)).select(
         "room", F.explode("_measures").alias("measure"), "_first", "_last"
     )
-    spread = series.repartition(_grid_partitions(stats.sparkSession), "room", "measure")
+    spread = series.repartition(shuffle_partitions(stats.sparkSession), "room", "measure")
     grid = spread.select("room", "measure", F.explode(buckets.grid(F.col("_first"), F.col("_last"))).alias("dt"))
     return grid.select("dt", "measure", "room")
 
 
-def _grid_partitions(spark) -> int:
-    """The session's shuffle partition count, or its default parallelism when that is not a number."""
-    try:
-        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    except (TypeError, ValueError):
-        return max(1, spark.sparkContext.defaultParallelism)
-
-
 def missing_cells(stats: DataFrame, buckets: Buckets) -> DataFrame:
     """Grid cells with no observed row, and whether their series has any."""
     stats = materialise(stats.select(*KEYS))

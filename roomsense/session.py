@@ -59,6 +59,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, or its default parallelism when that is not a number."""
+    try:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    except (TypeError, ValueError):
+        return max(1, spark.sparkContext.defaultParallelism)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/roomsense/{name}-{uuid.uuid4().hex}"

@@ -126,3 +126,34 @@ def test_results_do_not_depend_on_partitioning(spark, base):
         assert_same_rows(many, one, tol=1e-9)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("seed", [3, 11])
+def test_exact_quartiles_match_brute_force(spark, seed):
+    """Quartiles per group against numpy's linear interpolation, on generated values.
+
+    One group holds most values (with many repeats), one has a single value,
+    one only NULLs; the values spread over many range partitions.
+    """
+    import numpy as np
+
+    from roomsense.operators.distribution import summary
+
+    rng = random.Random(seed)
+    rows = [("hot", float(rng.choice([1, 2, 2.5, 3, 3, 3, 4, 5]))) for _ in range(3000)]
+    rows += [("hot", round(rng.uniform(0, 6), 3)) for _ in range(2000)]
+    rows += [("wide", rng.gauss(1e6, 5.0)) for _ in range(501)]
+    rows += [("one", 4.25), ("nulls", None), ("nulls", None)]
+    rng.shuffle(rows)
+    values = spark.createDataFrame(rows, "measure string, v double").repartition(7)
+    got = {r["measure"]: r for r in summary(values).collect()}
+    for name in ("hot", "wide", "one"):
+        xs = np.array([v for m, v in rows if m == name and v is not None])
+        r = got[name]
+        assert r["n"] == len(xs)
+        assert (r["v_min"], r["v_max"]) == (xs.min(), xs.max())
+        assert r["mean"] == pytest.approx(xs.mean(), rel=1e-12)
+        for col, p in (("q1", 25), ("median", 50), ("q3", 75)):
+            assert r[col] == pytest.approx(np.percentile(xs, p), rel=1e-12), (name, col)
+    nulls = got["nulls"]
+    assert nulls["n"] == 0 and nulls["q1"] is None and nulls["median"] is None and nulls["v_min"] is None

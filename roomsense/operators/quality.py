@@ -44,13 +44,19 @@ def device_health(readings: DataFrame) -> DataFrame:
     ``error`` whose text is not a plain decimal number. ``n_clock_reset``
     counts times before 2000.
     """
+    # Payload equality is all that matters here, so reports are compared on
+    # two independently seeded 64-bit hashes of their sorted entries plus a
+    # flag for a NULL payload (which hashes like an empty one): the shuffle
+    # then carries a few fixed-width columns per report instead of its payload.
     entries = F.array_sort(F.map_entries("data"))
     per_report = readings.select(
         "class",
         "hub",
         "node",
         "time",
-        entries.alias("entries"),
+        F.xxhash64(F.lit(0), entries).alias("payload_a"),
+        F.xxhash64(F.lit(1), entries).alias("payload_b"),
+        F.col("data").isNull().alias("no_payload"),
         (F.col("data").isNull() | (F.size("data") == 0)).alias("empty"),
         F.coalesce(F.map_contains_key("data", "error"), F.lit(False)).alias("has_error"),
         F.coalesce(
@@ -64,7 +70,7 @@ def device_health(readings: DataFrame) -> DataFrame:
         ).alias("unparsed"),
     )
     # Equal reports of one device collapse first; each copy beyond the first is a resend.
-    copies = per_report.groupBy("class", "hub", "node", "time", "entries").agg(
+    copies = per_report.groupBy("class", "hub", "node", "time", "payload_a", "payload_b", "no_payload").agg(
         F.count("*").alias("copies"),
         F.first("empty").alias("empty"),
         F.first("has_error").alias("has_error"),

@@ -55,10 +55,17 @@ def session_entries(sessions: DataFrame, readings: DataFrame) -> DataFrame:
     """One row per (distinct session, payload entry of a reading taken in it).
 
     ``error`` entries are kept; ``value`` is the parsed number or NULL.
+    Payload texts are parsed before the join, so a shuffle join moves a map
+    of numbers rather than the report's texts (some are long dumps).
     """
     spans = session_hours(sessions)
     timed = readings.where(F.col("time").isNotNull() & F.col("data").isNotNull()).select(
-        F.col("class").alias("room"), "hub", "node", "time", "data", HOUR.label(F.col("time")).alias("hour")
+        F.col("class").alias("room"),
+        "hub",
+        "node",
+        "time",
+        F.transform_values("data", lambda _, text: sensor_value(text)).alias("data"),
+        HOUR.label(F.col("time")).alias("hour"),
     )
     cond = (
         (timed["room"] == spans["s_room"])
@@ -67,9 +74,7 @@ def session_entries(sessions: DataFrame, readings: DataFrame) -> DataFrame:
         & (timed["time"] <= spans["s_end"])
     )
     matched = timed.join(spans, cond, "inner").select(*SESSION_KEY, "room", "hub", "node", "data")
-    return matched.select(
-        *SESSION_KEY, "room", "hub", "node", F.explode("data").alias("sensor", "text")
-    ).withColumn("value", sensor_value(F.col("text")))
+    return matched.select(*SESSION_KEY, "room", "hub", "node", F.explode("data").alias("sensor", "value"))
 
 
 def _stats(grouped, value: str = "value"):

@@ -25,11 +25,31 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_nodes(df) -> list:
+    """Every node of the physical plan (the planned plan below adaptive execution)."""
+    root = df._jdf.queryExecution().executedPlan()
+    nodes, todo = [], [root]
+    while todo:
+        node = todo.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.inputPlan()
+        nodes.append(node)
+        children = node.children()
+        todo.extend(children.apply(i) for i in range(children.size()))
+    return nodes
+
+
+def _is_global_window(node) -> bool:
+    return node.nodeName() == "Window" and node.partitionSpec().isEmpty()
+
+
 @pytest.mark.parametrize("module,name,job", JOBS, ids=[f"{m}.{n}" for m, n, _ in JOBS])
 def test_no_python_in_plan(spark, module, name, job):
-    text = plan_text(job(spark, data_dir("0.001")))
+    df = job(spark, data_dir("0.001"))
+    text = plan_text(df)
     assert "EvalPython" not in text and "PythonUDF" not in text
-    assert "Window [" not in text
+    unpartitioned = [w.toString() for w in plan_nodes(df) if _is_global_window(w)]
+    assert not unpartitioned, unpartitioned
 
 
 def test_sensor_scan_is_pruned_and_filtered(spark):

@@ -176,7 +176,8 @@ def session_pairs_changes(readings: DataFrame, surveys: DataFrame, table: str, c
         .select(
             F.col("class").alias("r_room"),
             "time",
-            "data",
+            # Parsed numbers, not texts, are kept in the join state.
+            F.transform_values("data", lambda _, text: sensor_value(text)).alias("data"),
             HOUR.label(F.col("time")).alias("r_hour"),
             event_time(F.col("time")).alias("r_event"),
         )
@@ -197,9 +198,7 @@ def session_pairs_changes(readings: DataFrame, surveys: DataFrame, table: str, c
         "AND r_event >= s_event AND r_event <= s_event + INTERVAL 1 HOUR"
     )
     matched = r.join(s, cond, "inner")
-    entries = matched.select("survey_id", F.explode("data").alias("sensor_type", "text")).withColumn(
-        "value", sensor_value(F.col("text"))
-    )
+    entries = matched.select("survey_id", F.explode("data").alias("sensor_type", "value"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(session_partials(batch), table, batch_id)

@@ -81,10 +81,16 @@ def exact_quantiles(values: DataFrame, probs: list[float], group: str = "measure
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("_n") - 1)
         for end, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            targets.append(
-                F.struct(F.lit(i).alias("i"), F.lit(end).alias("end"), rank.alias("rank"), (pos - F.floor(pos)).alias("frac"))
+            target = F.struct(
+                F.lit(i).alias("i"),
+                F.lit(end).alias("end"),
+                rank.alias("rank"),
+                (pos - F.floor(pos)).alias("frac"),
             )
-    hits = ranked.select(group, value, first.alias("_first"), last.alias("_last"), F.explode(F.array(*targets)).alias("t"))
+            targets.append(target)
+    hits = ranked.select(
+        group, value, first.alias("_first"), last.alias("_last"), F.explode(F.array(*targets)).alias("t")
+    )
     hits = hits.where((F.col("t.rank") >= F.col("_first")) & (F.col("t.rank") <= F.col("_last")))
     picked = hits.groupBy(group, F.col("t.i").alias("i")).agg(
         F.first("t.frac").alias("frac"),
@@ -94,10 +100,9 @@ def exact_quantiles(values: DataFrame, probs: list[float], group: str = "measure
     interpolated = F.when(F.col("frac") == 0, F.col("lo")).otherwise(
         F.col("lo") + F.col("frac") * (F.col("hi") - F.col("lo"))
     )
-    wide = picked.groupBy(group).agg(
+    return picked.groupBy(group).agg(
         *[F.max(F.when(F.col("i") == i, interpolated)).alias(f"q{i}") for i in range(len(probs))]
     )
-    return wide
 
 
 def approx_quartiles(values: DataFrame, group: str = "measure", value: str = "v", accuracy: int = 1000) -> DataFrame:

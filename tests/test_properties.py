@@ -157,3 +157,26 @@ def test_exact_quartiles_match_brute_force(spark, seed):
             assert r[col] == pytest.approx(np.percentile(xs, p), rel=1e-12), (name, col)
     nulls = got["nulls"]
     assert nulls["n"] == 0 and nulls["q1"] is None and nulls["median"] is None and nulls["v_min"] is None
+
+
+def test_dense_grid_is_the_full_product_spread_over_partitions(spark):
+    from roomsense.functions.buckets import parse_freq
+    from roomsense.operators.timeline import dense_grid
+
+    observed = [
+        (dt.datetime(2025, 9, 30), "co2", "A"),
+        (dt.datetime(2025, 12, 31), "co2", "B"),
+        (dt.datetime(2025, 10, 31), "noise", "C"),
+    ]
+    stats = spark.createDataFrame(observed, "dt timestamp_ntz, measure string, room string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "5")
+        grid = dense_grid(stats, parse_freq("1M"))
+        assert grid.rdd.getNumPartitions() == 5
+        got = sorted(tuple(r) for r in grid.collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    months = [dt.datetime(2025, 9, 30), dt.datetime(2025, 10, 31), dt.datetime(2025, 11, 30), dt.datetime(2025, 12, 31)]
+    want = sorted((d, m, r) for d in months for m in ("co2", "noise") for r in ("A", "B", "C"))
+    assert got == want

@@ -128,8 +128,8 @@ def test_results_do_not_depend_on_partitioning(spark, base):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-@pytest.mark.parametrize("seed", [3, 11])
-def test_exact_quartiles_match_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,partitions", [(3, 8), (11, 1), (5, 37)])
+def test_exact_quartiles_match_brute_force(spark, seed, partitions):
     """Quartiles per group against numpy's linear interpolation, on generated values.
 
     One group holds most values (with many repeats), one has a single value,
@@ -146,7 +146,12 @@ def test_exact_quartiles_match_brute_force(spark, seed):
     rows += [("one", 4.25), ("nulls", None), ("nulls", None)]
     rng.shuffle(rows)
     values = spark.createDataFrame(rows, "measure string, v double").repartition(7)
-    got = {r["measure"]: r for r in summary(values).collect()}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        got = {r["measure"]: r for r in summary(values).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
     for name in ("hot", "wide", "one"):
         xs = np.array([v for m, v in rows if m == name and v is not None])
         r = got[name]

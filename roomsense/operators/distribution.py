@@ -25,8 +25,9 @@ def summary(values: DataFrame, group: str = "measure", value: str = "v") -> Data
         F.max(value).alias("v_max"),
         F.avg(value).alias("mean"),
     )
-    q = exact_quantiles(values, QUARTILES, group, value)
-    return moments.join(q, group, "left").select(
+    q = exact_quantiles(values, QUARTILES, group, value).withColumnRenamed(group, "_qg")
+    # Null-safe, so a NULL group keeps its quartiles.
+    return moments.join(q, F.col(group).eqNullSafe(F.col("_qg")), "left").select(
         group,
         "n",
         "v_min",
@@ -65,15 +66,14 @@ def exact_quantiles(values: DataFrame, probs: list[float], group: str = "measure
     per_part = counted.groupBy(group, "_pid").agg(F.sum("_c").alias("_pc"))
     earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(
-        group,
-        "_pid",
+        F.col(group).alias("_og"),
+        F.col("_pid").alias("_opid"),
         F.coalesce(F.sum("_pc").over(earlier), F.lit(0)).alias("_offset"),
         F.sum("_pc").over(Window.partitionBy(group)).alias("_n"),
     )
     in_part = Window.partitionBy("_pid", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counted.withColumn("_upto", F.sum("_c").over(in_part)).join(
-        small_side(offsets), [group, "_pid"]
-    )
+    same_part = F.col(group).eqNullSafe(F.col("_og")) & (F.col("_pid") == F.col("_opid"))
+    ranked = counted.withColumn("_upto", F.sum("_c").over(in_part)).join(small_side(offsets), same_part)
     # 0-based ranks held by a value: [first, last].
     last = F.col("_offset") + F.col("_upto") - 1
     first = last - F.col("_c") + 1

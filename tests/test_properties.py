@@ -133,7 +133,8 @@ def test_exact_quartiles_match_brute_force(spark, seed, partitions):
     """Quartiles per group against numpy's linear interpolation, on generated values.
 
     One group holds most values (with many repeats), one has a single value,
-    one only NULLs; the values spread over many range partitions.
+    one only NULL values, and one is the NULL group; with several shuffle
+    partitions the large group spans many range partitions.
     """
     import numpy as np
 
@@ -144,6 +145,7 @@ def test_exact_quartiles_match_brute_force(spark, seed, partitions):
     rows += [("hot", round(rng.uniform(0, 6), 3)) for _ in range(2000)]
     rows += [("wide", rng.gauss(1e6, 5.0)) for _ in range(501)]
     rows += [("one", 4.25), ("nulls", None), ("nulls", None)]
+    rows += [(None, float(v)) for v in (2, 1, 4, 4, 3)]
     rng.shuffle(rows)
     values = spark.createDataFrame(rows, "measure string, v double").repartition(7)
     before = spark.conf.get("spark.sql.shuffle.partitions")
@@ -152,7 +154,7 @@ def test_exact_quartiles_match_brute_force(spark, seed, partitions):
         got = {r["measure"]: r for r in summary(values).collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    for name in ("hot", "wide", "one"):
+    for name in ("hot", "wide", "one", None):
         xs = np.array([v for m, v in rows if m == name and v is not None])
         r = got[name]
         assert r["n"] == len(xs)

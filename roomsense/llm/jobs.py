@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomsense.llm.exact_dedup import exact_duplicates
+from roomsense.llm.jaccard_join import near_duplicate_groups
+from roomsense.llm.secret_scan import scan_secrets, secret_report
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -15,3 +17,13 @@ def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the id of the identical document that stays."""
     marked = exact_duplicates(documents(spark, base_dir))
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its group of near-identical documents (four-word shingles, similarity 0.85)."""
+    return near_duplicate_groups(documents(spark, base_dir), size=4, percent=85)
+
+
+def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and positions of likely secrets in every document."""
+    return secret_report(scan_secrets(documents(spark, base_dir)))

@@ -52,7 +52,9 @@ def _shingle_sets(batch: pa.RecordBatch, text: str, size: int) -> Iterator[np.nd
 def block_keys(found: np.ndarray, percent: int) -> np.ndarray:
     """Keys of the parity-sketch blocks of a shingle set, for its size band and, near the edge, the one below.
 
-    Two sets with a similarity of ``percent`` or more have a key in common.
+    Two sets with a similarity of ``percent`` or more have a key in common. A block has 2**64 bits,
+    so only the XOR of the bits' numbers is kept. Blocks with few shingles are shared by chance:
+    with ``2 * spare`` more blocks than needed, each set may leave out its ``spare`` emptiest ones.
     """
     own = int(np.searchsorted(_BANDS, len(found), side="right")) - 1
     keys = []
@@ -60,11 +62,16 @@ def block_keys(found: np.ndarray, percent: int) -> np.ndarray:
         largest = int(_BANDS[band + 1]) - 1
         if band < own and len(found) * percent > 100 * largest:
             break
-        blocks = (100 - percent) * (largest + largest * 100 // percent) // (100 + percent) + 1
-        block = (found >> np.uint64(32)) % np.uint64(blocks)
-        bits = (block * np.uint64(64) + (found & np.uint64(63))).astype(np.int64)
-        values = _parity(bits, 64 * blocks).view(np.uint64)
-        keys.append(mix(values + mix(np.arange(blocks, dtype=np.uint64) + np.uint64(band << 40))))
+        needed = (100 - percent) * (largest + largest * 100 // percent) // (100 + percent) + 1
+        spare = needed // 10
+        block = ((found >> np.uint64(32)) % np.uint64(needed + 2 * spare)).astype(np.int64)
+        order = np.argsort(block, kind="stable")
+        count = np.bincount(block, minlength=needed + 2 * spare)
+        values = np.zeros(len(count), dtype=np.uint64)
+        filled = np.flatnonzero(count)
+        values[filled] = np.bitwise_xor.reduceat(mix(found[order]), (np.cumsum(count) - count)[filled])
+        chosen = np.argsort(-count, kind="stable")[: needed + spare]
+        keys.append(mix(values[chosen] + mix(chosen.astype(np.uint64) + np.uint64(band << 40))))
     return np.concatenate(keys)
 
 

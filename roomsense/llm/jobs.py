@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomsense.llm.exact_dedup import exact_duplicates
 from roomsense.llm.jaccard_join import near_duplicate_groups
+from roomsense.llm.quality import score_quality
 from roomsense.llm.secret_scan import scan_secrets, secret_report
 
 
@@ -13,6 +15,16 @@ def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/documents.parquet")
 
 
+def labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{base_dir}/labels.parquet")
+
+
+def quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document and whether it is good enough to keep."""
+    scored = score_quality(documents(spark, base_dir), labels(spark, base_dir))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the id of the identical document that stays."""
     marked = exact_duplicates(documents(spark, base_dir))

@@ -131,5 +131,6 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     at = np.arange(bounds[-1]) + np.repeat(first[:-1] - bounds[:-1], n)
     out = runs[at]
     for i in np.flatnonzero((counts > 0) & (counts < size)):
-        out[bounds[i]] = (found.of(i) * _PLACES[: counts[i]]).sum(dtype=np.uint64) + _PLACES[-1 - counts[i]]
+        parts = np.append(found.of(i) * _PLACES[: counts[i]], _PLACES[-1 - counts[i]])
+        out[bounds[i]] = parts.sum(dtype=np.uint64)
     return mix(out), bounds

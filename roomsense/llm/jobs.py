@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomsense.llm.decontamination import find_benchmark_passages
 from roomsense.llm.exact_dedup import exact_duplicates
 from roomsense.llm.jaccard_join import near_duplicate_groups
+from roomsense.llm.language_id import fit_languages, identify_languages
+from roomsense.llm.line_dedup import drop_boilerplate_lines
+from roomsense.llm.piece_lattice import Pieces, decode_pieces, encode_pieces
 from roomsense.llm.quality import score_quality
 from roomsense.llm.secret_scan import scan_secrets, secret_report
+from roomsense.llm.token_store import read_token_store, tokenizer_json, write_token_store
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,3 +44,34 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and positions of likely secrets in every document."""
     return secret_report(scan_secrets(documents(spark, base_dir)))
+
+
+def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Piece numbers of every document, and whether they decode to its text."""
+    pieces = Pieces.load()
+    decoded = decode_pieces(F.col("ids"), pieces) == F.coalesce("text", F.lit(""))
+    encoded = encode_pieces(documents(spark, base_dir).select("doc_id", "text"), pieces)
+    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", decoded.alias("round_trip"))
+
+
+def token_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the token ids of every document to shard files and report what the files hold."""
+    return read_token_store(*write_token_store(documents(spark, base_dir), tokenizer_json(), end_id=2))
+
+
+def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and where it begins."""
+    return find_benchmark_passages(documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+
+
+def languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the documents."""
+    docs = documents(spark, base_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def site_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that are common on its source's pages."""
+    return drop_boilerplate_lines(documents(spark, base_dir))

@@ -126,7 +126,7 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     if not bounds[-1]:
         return np.zeros(0, dtype=np.uint64), bounds
     runs = np.zeros(len(w), dtype=np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(w))):
         runs[: len(w) - k] += w[k:] * _PLACES[k]
     at = np.arange(bounds[-1]) + np.repeat(first[:-1] - bounds[:-1], n)
     out = runs[at]

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomsense.llm.words import shingles, slices, words
+from roomsense.llm.words import Words, shingles, slices, words
 
 SHINGLE = 5
 RADIUS = 3
@@ -116,7 +116,8 @@ class ItemIndex:
             for t, i, s in places.T.tolist():
                 n, begin = int(self.sizes[i]), s - int(found.first[t])
                 if n < SHINGLE:
-                    passage = shingles(type(found)(found.hashes[s : s + n], np.array([0, n])), SHINGLE)[0]
+                    own = found.hashes[s : min(s + n, int(found.first[t + 1]))]
+                    passage = shingles(Words(own, np.array([0, len(own)])), SHINGLE)[0]
                 else:
                     passage = runs[first[t] + begin : min(first[t] + begin + n - SHINGLE + 1, first[t + 1])]
                 there = Counter(passage.tolist())

@@ -10,6 +10,7 @@ from roomsense.llm.exact_dedup import exact_duplicates
 from roomsense.llm.jaccard_join import near_duplicate_groups
 from roomsense.llm.language_id import fit_languages, identify_languages
 from roomsense.llm.line_dedup import drop_boilerplate_lines
+from roomsense.llm.page_text import extract_pages
 from roomsense.llm.piece_lattice import Pieces, decode_pieces, encode_pieces
 from roomsense.llm.quality import score_quality
 from roomsense.llm.secret_scan import scan_secrets, secret_report
@@ -75,3 +76,8 @@ def languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def site_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the lines that are common on its source's pages."""
     return drop_boilerplate_lines(documents(spark, base_dir))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_pages(spark.read.parquet(f"{base_dir}/pages.parquet"))

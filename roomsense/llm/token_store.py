@@ -14,8 +14,10 @@ import json
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ from roomsense.llm.words import mix, slices
 from roomsense.session import new_work_dir, shuffle_partitions
 
 SHARD_IDS = 1 << 24
+BATCH_BYTES = 1 << 23
+REMEMBERED = 1_000_000
 MANIFEST = "partition int, number int, file string, documents long, ids long"
 
 
@@ -38,35 +42,40 @@ def tokenizer_json(folder: str | None = None, name: str = "word_bpe_49k.json") -
         return file.read()
 
 
+@lru_cache(maxsize=1)
 def batch_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """Encode texts with a tokenizer that never joins text across white space.
 
-    Each distinct word is encoded once. Returns all ids and the number of ids of each text.
+    Each distinct word is encoded once and remembered, also for later tasks of the same process.
+    Returns all ids and the number of ids of each text.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    known: dict[str, np.ndarray] = {}
+    numbers: dict[str, int] = {}
+    starts, table = array("q", [0]), array("I")
 
     def encode(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        nonlocal starts, table
         split = pc.ascii_split_whitespace(column.fill_null(""))
         parts = split.flatten().dictionary_encode()
         distinct = parts.dictionary.to_pylist()
-        if len(known) > 1_000_000:
-            known.clear()
-        fresh = [w for w in distinct if w not in known]
+        if len(numbers) > REMEMBERED:
+            numbers.clear()
+            starts, table = array("q", [0]), array("I")
+        fresh = [w for w in distinct if w not in numbers]
         for word, found in zip(fresh, tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-            known[word] = np.array(found.ids, dtype=np.uint32)
-        pieces = [known[w] for w in distinct]
-        sizes = np.array([len(p) for p in pieces], dtype=np.int64)
-        table, starts = np.concatenate([np.zeros(0, np.uint32), *pieces]), np.cumsum(sizes) - sizes
-        word = parts.indices.to_numpy()
-        count = sizes[word]
+            numbers[word] = len(numbers)
+            table.extend(found.ids)
+            starts.append(len(table))
+        bounds = np.array(starts)
+        word = np.fromiter(map(numbers.__getitem__, distinct), np.int64, len(distinct))[parts.indices.to_numpy()]
+        count = np.diff(bounds)[word]
         ends = np.cumsum(count)
-        ids = table[np.arange(count.sum()) + np.repeat(starts[word] - (ends - count), count)]
-        bounds = np.concatenate([[0], ends])[split.offsets.to_numpy() - split.offsets[0].as_py()]
-        return ids, np.diff(bounds)
+        ids = np.array(table, dtype=np.uint32)[np.arange(count.sum()) + np.repeat(bounds[word] - (ends - count), count)]
+        texts = np.concatenate([[0], ends])[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return ids, np.diff(texts)
 
     return encode
 
@@ -210,7 +219,7 @@ def write_token_store(docs: DataFrame, definition: str, end_id: int, folder: str
                 pa.schema([("partition", pa.int32()), ("number", pa.int32()), ("file", pa.string()), ("documents", pa.int64()), ("ids", pa.int64())]),
             )
 
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, BATCH_BYTES):
             found, counts = encode(batch.column(text))
             ends = np.cumsum(counts)
             keys.append(batch.column(key).cast(pa.int64()))

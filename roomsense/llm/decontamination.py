@@ -28,7 +28,7 @@ from roomsense.llm.words import Words, shingles, slices, words
 SHINGLE = 5
 RADIUS = 3
 ITEMS_PER_BLOCK = 10_000
-WINDOWS = (1, 2, 3, 4, 6, 8, 12, 16, 24)
+WINDOWS = (1, 2, 4, 8, 16)
 
 
 def _window(n: int) -> int:
@@ -37,20 +37,30 @@ def _window(n: int) -> int:
     A passage with a shingle similarity of 0.8 has at most one changed word in 45 away from its
     ends, so some run of unchanged words always holds a whole window at every half window's step.
     """
-    most = n / 2 if n < 49 else 18
-    return max(w for w in WINDOWS if w <= max(most, 1))
+    return max(w for w in WINDOWS if w <= max(n / 2, 1))
 
 
-def simhashes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of every run of ``size`` words, as four 16-bit blocks each.
+def simhashes(hashes: np.ndarray) -> dict[int, np.ndarray]:
+    """SimHash of every run of 1, 2, 4, ... words, as four 16-bit blocks each.
 
-    Counts are kept modulo 256, which is enough for differences over at most 24 words.
+    How many of a run's words have each of the 64 bits is counted for all bits at once: the first
+    array of ``counts`` holds the lowest binary digits of the counts, and so on. Two neighbouring
+    runs add up to one of twice the size. A bit is set if more than half of the words have it.
     """
-    if len(hashes) < size:
-        return np.zeros((0, 4), dtype=np.uint16)
-    ones = np.zeros((len(hashes) + 1, 64), dtype=np.uint8)
-    np.cumsum(np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1), axis=0, dtype=np.uint8, out=ones[1:])
-    return np.packbits((ones[size:] - ones[:-size]) > size // 2, axis=1).view(np.uint16)
+    counts, out = [hashes], {1: hashes}
+    for size in WINDOWS[:-1]:
+        if len(counts[0]) <= size:
+            break
+        carry, digits = np.uint64(0), []
+        for digit in counts:
+            one, two = digit[:-size], digit[size:]
+            differ = one ^ two
+            digits.append(differ ^ carry)
+            carry = (one & two) | (differ & carry)
+        counts = [*digits, carry]
+        out[2 * size] = counts[-1] | (counts[-2] & reduce(np.bitwise_or, counts[:-2], np.uint64(0)))
+    none = np.zeros(0, dtype=np.uint64)
+    return {size: np.ascontiguousarray(out.get(size, none)).view(np.uint16).reshape(-1, 4) for size in WINDOWS}
 
 
 @dataclass
@@ -95,7 +105,7 @@ class ItemIndex:
         by_size: dict[int, list[tuple[np.ndarray, int, int]]] = {}
         for i in np.flatnonzero(self.sizes):
             size = _window(int(self.sizes[i]))
-            prints = simhashes(found.of(i), size)
+            prints = simhashes(found.of(i))[size]
             offsets = sorted({*range(0, len(prints), max(1, size // 2)), len(prints) - 1})
             by_size.setdefault(size, []).extend((prints[o], int(i), o) for o in offsets)
         self.windows = {s: _Index(np.stack([p for p, _, _ in w]), np.array([i for _, i, _ in w]), np.array([o for _, _, o in w])) for s, w in by_size.items()}
@@ -103,10 +113,10 @@ class ItemIndex:
     def search(self, column: pa.Array, least: float) -> Iterator[dict[int, tuple[float, int]]]:
         """For every text, its items with their best similarity and the number of the first word there."""
         found = words(column)
-        runs, first = shingles(found, SHINGLE)
+        prints = simhashes(found.hashes)
         out: list[dict[int, tuple[float, int]]] = [{} for _ in column]
         for size, index in self.windows.items():
-            at, own = index.near(simhashes(found.hashes, size))
+            at, own = index.near(prints[size])
             text = np.searchsorted(found.first, at, side="right") - 1
             item = index.item[own]
             last = found.first[text + 1]
@@ -115,12 +125,8 @@ class ItemIndex:
             places = np.unique(np.stack([text, item, start])[:, inside], axis=1)
             for t, i, s in places.T.tolist():
                 n, begin = int(self.sizes[i]), s - int(found.first[t])
-                if n < SHINGLE:
-                    own = found.hashes[s : min(s + n, int(found.first[t + 1]))]
-                    passage = shingles(Words(own, np.array([0, len(own)])), SHINGLE)[0]
-                else:
-                    passage = runs[first[t] + begin : min(first[t] + begin + n - SHINGLE + 1, first[t + 1])]
-                there = Counter(passage.tolist())
+                passage = found.hashes[s : min(s + n, int(found.first[t + 1]))]
+                there = Counter(shingles(Words(passage, np.array([0, len(passage)])), SHINGLE)[0].tolist())
                 alike = (there & self.shingles[i]).total() / (there | self.shingles[i]).total()
                 if alike >= least and alike > out[t].get(i, (0.0, 0))[0]:
                     out[t][i] = (alike, begin)

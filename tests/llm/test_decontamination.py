@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
-from roomsense.llm.decontamination import drop_contaminated, find_benchmark_passages
+from roomsense.llm.decontamination import drop_contaminated, find_benchmark_passages, simhashes
 
 rng = random.Random(4)
 WORDS = [f"w{i}" for i in range(3_000)]
@@ -64,3 +65,12 @@ def test_short_items_and_empty_tables(spark):
     assert find_benchmark_passages(df.limit(0), benchmark).collect() == []
     assert find_benchmark_passages(df, benchmark.limit(0)).collect() == []
     assert drop_contaminated(df, benchmark.limit(0)).count() == 3
+
+
+def test_simhash_is_the_majority_of_the_words_bits():
+    hashes = np.random.default_rng(8).integers(0, 1 << 63, 40, dtype=np.uint64)
+    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
+    for size, prints in simhashes(hashes).items():
+        expected = [np.packbits(2 * bits[i : i + size].sum(axis=0) > size).view(np.uint16) for i in range(len(hashes) - size + 1)]
+        assert np.array_equal(prints, expected)
+    assert [len(p) for p in simhashes(hashes[:3]).values()] == [3, 2, 0, 0, 0]

@@ -50,8 +50,8 @@ def streaming_room_hour_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream_hour_stats")
     for _ in range(RESTARTS):
         stream = p.read_stream(spark, _path(base_dir, "readings"), READINGS)
-        p.run_until_caught_up(p.hour_stats_changes(stream, t.sensor_measures, f"{root}/changes", f"{root}/checkpoint"))
-    return p.latest_cells(spark, f"{root}/changes")
+        p.run_until_caught_up(p.hour_stats_partials(stream, t.sensor_measures, f"{root}/partials", f"{root}/checkpoint"))
+    return p.combined_hour_stats(spark, f"{root}/partials")
 
 
 def streaming_session_sensor_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,6 +61,6 @@ def streaming_session_sensor_stats(spark: SparkSession, base_dir: str) -> DataFr
         readings = p.read_stream(spark, _path(base_dir, "readings"), READINGS)
         surveys = p.read_stream(spark, _path(base_dir, "surveys"), SURVEYS)
         p.run_until_caught_up(
-            p.session_pairs_changes(readings, surveys, f"{root}/partials", f"{root}/checkpoint")
+            p.session_partials_stream(readings, surveys, root, f"{root}/checkpoint")
         )
     return p.combined_session_stats(spark, f"{root}/partials")

@@ -15,24 +15,21 @@ from pyspark.sql.window import Window
 from pyspark.sql.streaming import StreamingQuery
 
 from roomsense.functions.buckets import parse_freq
-from roomsense.functions.values import sensor_value
 from roomsense.operators.filters import drop_error_entries
 from roomsense.operators.flatten import flatten_readings, flatten_votes, sensor_entries
-from roomsense.operators.lookup import small_side
+from roomsense.operators.sessions import SESSION_KEY, session_entries, survey_sessions
+from roomsense.schemas import READINGS
 
 HOUR = parse_freq("1H")
-LATE_TOLERANCE = "3 days"
+HOUR_KEYS = ["dt", "measure", "room"]
+# Tasks that may write files of one day in one micro-batch.
+DAY_WRITERS = 4
 
 
-def event_time(ts):
-    """A wall-clock time as the instant of that clock reading in UTC (a zoned timestamp).
-
-    Watermarks need zoned timestamps; this conversion does not depend on the
-    session time zone, so intervals between event times equal those between
-    the wall-clock times.
-    """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ts))
+def _by_day(rows: DataFrame, time_col: str) -> DataFrame:
+    """Add ``day`` and bring a batch's rows of a day to a few tasks, so that each day gets few files."""
+    days = rows.withColumn("day", F.to_date(time_col))
+    return days.repartition("day", F.pmod(F.xxhash64("room", time_col), F.lit(DAY_WRITERS)))
 
 
 def _is_single_file(spark: SparkSession, path: str) -> bool:
@@ -69,7 +66,7 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 def flat_readings_to_table(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Append flattened readings to a Parquet table partitioned by the day of ``time``."""
-    flat = flatten_readings(stream).withColumn("day", F.to_date("time"))
+    flat = _by_day(flatten_readings(stream), "time")
     return (
         flat.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -82,7 +79,7 @@ def flat_readings_to_table(stream: DataFrame, table: str, checkpoint: str) -> St
 
 def flat_votes_to_table(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Append one row per vote to a Parquet table partitioned by the day of ``date``."""
-    flat = flatten_votes(stream).withColumn("day", F.to_date("date"))
+    flat = _by_day(flatten_votes(stream), "date")
     return (
         flat.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -99,7 +96,7 @@ def _committed(spark: SparkSession, folder: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
-def write_batch(batch: DataFrame, table: str, batch_id: int) -> None:
+def write_batch(batch: DataFrame, table: str, batch_id: int, *partition_by: str) -> None:
     """Write one micro-batch to its own folder; a batch already committed is not written again.
 
     A replayed batch carries the same rows, so a committed folder is kept; an
@@ -107,115 +104,102 @@ def write_batch(batch: DataFrame, table: str, batch_id: int) -> None:
     """
     folder = f"{table}/batch_id={batch_id}"
     if not _committed(batch.sparkSession, folder):
-        batch.write.mode("overwrite").parquet(folder)
-
-
-def _batch_writer(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
+        batch.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
 
-    return write
 
+def hour_stats_partials(stream: DataFrame, sensor_map: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Write each batch's partial statistics per hour, measure and room under the batch id.
 
-def hour_stats_changes(stream: DataFrame, sensor_map: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Maintain hourly statistics per measure and room; write each batch's changed cells.
-
-    The aggregation runs in update mode: a late reading updates its own
-    hour's cell, and the new values of every changed cell are written under
-    the batch id. No watermark is used, so readings of any lateness count
-    (stamps from a reset clock or far in the future must not advance event
-    time and drop the rest); the state holds one small row per cell.
+    The stream keeps no state: a late reading adds to its own hour whenever it arrives, and a wrong
+    clock affects nothing but its own row. ``combined_hour_stats`` merges the partials.
     """
     timed = stream.where(F.col("time").isNotNull())
     entries = drop_error_entries(sensor_entries(timed))
-    tagged = entries.join(small_side(sensor_map.select("sensor", "measure").distinct()), "sensor")
-    v = F.col("value")
-    stats = tagged.groupBy(HOUR.label(F.col("time")).alias("dt"), "measure", "room").agg(
-        F.min(v).alias("value_min"),
-        F.avg(v).alias("value_mean"),
-        F.max(v).alias("value_max"),
-        F.stddev_samp(v).alias("value_std"),
-        F.count(v).alias("value_count"),
-    )
-    return (
-        stats.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(table))
-        .trigger(availableNow=True)
-        .start()
-    )
+    tagged = entries.join(sensor_map.select("sensor", "measure").distinct(), "sensor")
+    cells = tagged.select(HOUR.label(F.col("time")).alias("dt"), "measure", "room", "value")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(partial_stats(batch, HOUR_KEYS), table, batch_id)
 
-def latest_cells(spark: SparkSession, table: str) -> DataFrame:
-    """The newest value of every cell in a change table written by ``hour_stats_changes``."""
-    schema = (
-        "dt timestamp_ntz, measure string, room string, value_min double, value_mean double, "
-        "value_max double, value_std double, value_count bigint, batch_id long"
-    )
-    changes = spark.read.schema(schema).parquet(table)
-    stats = ["value_min", "value_mean", "value_max", "value_std", "value_count"]
-    latest = changes.groupBy("dt", "measure", "room").agg(
-        F.max_by(F.struct(*stats), F.col("batch_id")).alias("s")
+    return _each_batch(cells, checkpoint, write)
+
+
+def _each_batch(stream: DataFrame, checkpoint: str, write) -> StreamingQuery:
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return writer.trigger(availableNow=True).start()
+
+
+def combined_hour_stats(spark: SparkSession, table: str) -> DataFrame:
+    """The statistics of every hour, measure and room over all batches written so far."""
+    merged = merged_stats(spark, table, "dt timestamp_ntz, measure string, room string", HOUR_KEYS)
+    return merged.select(
+        *HOUR_KEYS,
+        F.col("low").alias("value_min"),
+        F.col("avg").alias("value_mean"),
+        F.col("high").alias("value_max"),
+        F.col("std").alias("value_std"),
+        F.col("n").alias("value_count"),
     )
-    return latest.select("dt", "measure", "room", *[F.col(f"s.{c}").alias(c) for c in stats])
 
 
-def session_pairs_changes(readings: DataFrame, surveys: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Join reading and survey streams on (room, hour) within each session; write partial stats.
+def session_partials_stream(readings: DataFrame, surveys: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Keep session statistics current from two streams, whichever side arrives first and however late.
 
-    Sessions are expanded into the hours they touch; readings carry their
-    hour. Both sides are watermarked three days behind their newest event
-    time, and the join keeps a reading against a session hour only while
-    ``hour <= time <= hour + 1 hour``, so Spark can drop state older than
-    the tolerance while readings up to three days late still match. Each
-    batch's matches are reduced to partial statistics per
-    ``(survey_id, sensor_type)`` and written under the batch id.
+    Both streams feed one query. Each batch stores its rows below ``root``, then matches its new
+    readings with all surveys and its new surveys with the readings stored before; every pair of a
+    session and a reading meets in exactly one batch. The matches' partial statistics go to
+    ``root/partials``. Nothing is kept in memory between batches, and no row's time stamp affects
+    another row. Matching reads only the stored days that the new rows touch.
     """
-    r = (
-        readings.where(F.col("time").isNotNull() & F.col("data").isNotNull())
-        .select(
-            F.col("class").alias("r_room"),
-            "time",
-            # Parsed numbers, not texts, are kept in the join state.
-            F.transform_values("data", lambda _, text: sensor_value(text)).alias("data"),
-            HOUR.label(F.col("time")).alias("r_hour"),
-            event_time(F.col("time")).alias("r_event"),
-        )
-        .withWatermark("r_event", LATE_TOLERANCE)
+    spark = readings.sparkSession
+    reading = F.struct(*[F.col(f.name) for f in READINGS.fields])
+    survey = F.struct("survey_id", "room", "date", "duration")
+    kinds = (reading.alias("reading"), survey.alias("survey"))
+    reading_type, survey_type = (df.select(k).schema[0].dataType for df, k in zip((readings, surveys), kinds))
+    rows = readings.select(kinds[0], F.lit(None).cast(survey_type).alias("survey")).unionAll(
+        surveys.select(F.lit(None).cast(reading_type).alias("reading"), kinds[1])
     )
-    end = F.timestamp_add("HOUR", F.col("duration"), F.col("date"))
-    s = (
-        surveys.where(F.col("duration").isNotNull() & (F.col("duration") >= 0))
-        .select("survey_id", F.col("room").alias("s_room"), F.col("date").alias("s_start"), end.alias("s_end"))
-        .withColumn(
-            "hour", F.explode(F.sequence(HOUR.label(F.col("s_start")), HOUR.label(F.col("s_end")), F.expr("INTERVAL 1 HOUR")))
-        )
-        .withColumn("s_event", event_time(F.col("hour")))
-        .withWatermark("s_event", LATE_TOLERANCE)
-    )
-    cond = F.expr(
-        "r_room = s_room AND r_hour = hour AND time >= s_start AND time <= s_end "
-        "AND r_event >= s_event AND r_event <= s_event + INTERVAL 1 HOUR"
-    )
-    matched = r.join(s, cond, "inner")
-    entries = matched.select("survey_id", F.explode("data").alias("sensor_type", "value"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(session_partials(batch), table, batch_id)
+        new_readings = batch.where("reading.time is not null").select("reading.*").withColumn("day", F.to_date("time"))
+        new_surveys = batch.where("survey is not null").select("survey.*").withColumn("day", F.to_date("date"))
+        write_batch(new_readings, f"{root}/readings", batch_id, "day")
+        write_batch(new_surveys, f"{root}/surveys", batch_id, "day")
+        stored = {}
+        for name, schema in (("readings", new_readings.schema), ("surveys", new_surveys.schema)):
+            table = spark.read.schema(schema.add("batch_id", "long")).parquet(f"{root}/{name}")
+            stored[name] = table.where(F.col("batch_id") <= batch_id)
+        is_new = F.col("batch_id") == batch_id
+        pairs = (
+            (stored["surveys"], stored["readings"].where(is_new)),
+            (stored["surveys"].where(is_new), stored["readings"].where(~is_new)),
+        )
+        parts = [session_partials(*_near_days(s, r)) for s, r in pairs]
+        write_batch(parts[0].unionAll(parts[1]), f"{root}/partials", batch_id)
 
-    return (
-        entries.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _each_batch(rows, checkpoint, write)
+
+
+def _near_days(surveys: DataFrame, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides without the stored days that cannot match the other side."""
+    last = F.to_date(F.timestamp_add("HOUR", F.coalesce("duration", F.lit(0)), F.col("date")))
+    spans = surveys.select(F.explode(F.sequence("day", F.greatest("day", last))).alias("day"))
+    days = [r["day"] for r in spans.distinct().join(readings.select("day").distinct(), "day").collect()]
+    return surveys, readings.where(F.col("day").isin(days))
 
 
-def session_partials(entries: DataFrame) -> DataFrame:
-    """Per ``(survey_id, sensor_type)`` of one batch: rows, count, mean and M2 of values, min, max."""
+def session_partials(surveys: DataFrame, readings: DataFrame) -> DataFrame:
+    """Partial statistics per ``(survey_id, sensor_type)`` of the readings taken in each session."""
+    sessions = survey_sessions(surveys)
+    entries = session_entries(sessions, readings).withColumnRenamed("sensor", "sensor_type")
+    per_session = partial_stats(entries, [*SESSION_KEY, "sensor_type"])
+    return sessions.join(per_session, SESSION_KEY).drop(*SESSION_KEY)
+
+
+def partial_stats(entries: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group of one batch: rows, and count, mean, M2, min and max of ``value``."""
     v = F.col("value")
-    return entries.groupBy("survey_id", "sensor_type").agg(
+    return entries.groupBy(*keys).agg(
         F.count("*").alias("rows"),
         F.count(v).alias("n"),
         F.avg(v).alias("mean"),
@@ -225,8 +209,8 @@ def session_partials(entries: DataFrame) -> DataFrame:
     )
 
 
-def combined_session_stats(spark: SparkSession, table: str) -> DataFrame:
-    """Merge the per-batch partial statistics into ``r_count, r_avg, r_min, r_max, r_std``.
+def merged_stats(spark: SparkSession, table: str, key_schema: str, keys: list[str]) -> DataFrame:
+    """Merge the partial statistics of all batches into ``rows, n, avg, low, high, std`` per group.
 
     Each batch stores its count, mean and sum of squared deviations (M2) per
     group; partials are combined with the pairwise update
@@ -234,28 +218,33 @@ def combined_session_stats(spark: SparkSession, table: str) -> DataFrame:
     cancellation of ``sum(v^2) - n * mean^2`` for large values. The grand
     mean is a window over the group, so the merge shuffles the partials once.
     """
-    schema = (
-        "survey_id string, sensor_type string, rows long, n long, mean double, m2 double, "
-        "low double, high double, batch_id long"
-    )
-    keys = ["survey_id", "sensor_type"]
+    schema = f"{key_schema}, rows long, n long, mean double, m2 double, low double, high double, batch_id long"
     group = Window.partitionBy(*keys)
     parts = spark.read.schema(schema).parquet(table)
     grand = F.try_divide(F.sum(F.col("n") * F.col("mean")).over(group), F.sum("n").over(group))
     spread = F.col("m2") + F.col("n") * F.pow(F.col("mean") - F.col("grand"), 2)
     merged = parts.withColumn("grand", grand).groupBy(*keys).agg(
-        F.sum("rows").alias("r_count"),
+        F.sum("rows").alias("rows"),
         F.sum("n").alias("n"),
-        F.first("grand", ignorenulls=True).alias("r_avg"),
+        F.first("grand", ignorenulls=True).alias("grand"),
         F.sum(spread).alias("m2"),
-        F.min("low").alias("r_min"),
-        F.max("high").alias("r_max"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
     )
+    average = F.when(F.col("n") > 0, F.col("grand")).alias("avg")
+    deviation = F.when(F.col("n") > 1, F.sqrt(F.col("m2") / (F.col("n") - 1))).alias("std")
+    return merged.select(*keys, "rows", "n", average, "low", "high", deviation)
+
+
+def combined_session_stats(spark: SparkSession, table: str) -> DataFrame:
+    """Statistics per session and sensor type over all batches written so far."""
+    keys = ["survey_id", "sensor_type"]
+    merged = merged_stats(spark, table, "survey_id string, sensor_type string", keys)
     return merged.select(
         *keys,
-        "r_count",
-        F.when(F.col("n") > 0, F.col("r_avg")).alias("r_avg"),
-        "r_min",
-        "r_max",
-        F.when(F.col("n") > 1, F.sqrt(F.col("m2") / (F.col("n") - 1))).alias("r_std"),
+        F.col("rows").alias("r_count"),
+        F.col("avg").alias("r_avg"),
+        F.col("low").alias("r_min"),
+        F.col("high").alias("r_max"),
+        F.col("std").alias("r_std"),
     )

@@ -61,10 +61,10 @@ def test_hour_stats_across_batches(spark, base, split_sources):
     root = new_work_dir(spark, "stream_split_hours")
     t = Tables(spark, base)
     stream = p.read_stream(spark, f"{split_sources}/readings/*", READINGS, max_files=1)
-    p.run_until_caught_up(p.hour_stats_changes(stream, t.sensor_measures, f"{root}/changes", f"{root}/ckpt"))
+    p.run_until_caught_up(p.hour_stats_partials(stream, t.sensor_measures, f"{root}/changes", f"{root}/ckpt"))
     batches = spark.read.parquet(f"{root}/changes").select("batch_id").distinct().count()
     assert batches >= 2
-    got = p.latest_cells(spark, f"{root}/changes")
+    got = p.combined_hour_stats(spark, f"{root}/changes")
     want = tj.hourly_sensor_bucket_stats(spark, base).toPandas()
     assert_same_rows(got, want)
 
@@ -73,8 +73,8 @@ def test_session_stats_across_batches(spark, base, split_sources):
     root = new_work_dir(spark, "stream_split_sessions")
     readings = p.read_stream(spark, f"{split_sources}/readings/*", READINGS, max_files=1)
     surveys = p.read_stream(spark, f"{split_sources}/surveys/*", SURVEYS, max_files=1)
-    p.run_until_caught_up(p.session_pairs_changes(readings, surveys, f"{root}/parts", f"{root}/ckpt"))
-    got = p.combined_session_stats(spark, f"{root}/parts")
+    p.run_until_caught_up(p.session_partials_stream(readings, surveys, root, f"{root}/ckpt"))
+    got = p.combined_session_stats(spark, f"{root}/partials")
     want = survey_jobs.session_sensor_stats(spark, base).toPandas()
     assert_same_rows(got, want)
 
@@ -88,7 +88,7 @@ def test_partial_stats_merge_keeps_precision_for_large_values(spark):
     for batch_id, values in enumerate(batches):
         rows = [("s1", "co2", v) for v in values] + [("s1", "error", None)]
         batch = spark.createDataFrame(rows, "survey_id string, sensor_type string, value double")
-        p.write_batch(p.session_partials(batch), f"{root}/parts", batch_id)
+        p.write_batch(p.partial_stats(batch, ["survey_id", "sensor_type"]), f"{root}/parts", batch_id)
     got = {r["sensor_type"]: r for r in p.combined_session_stats(spark, f"{root}/parts").collect()}
     values = np.array([v for b in batches for v in b])
     co2 = got["co2"]
@@ -101,3 +101,32 @@ def test_partial_stats_merge_keeps_precision_for_large_values(spark):
     error = got["error"]
     assert error["r_count"] == len(batches)
     assert error["r_avg"] is None and error["r_std"] is None and error["r_min"] is None
+
+
+def test_a_wrong_clock_makes_no_other_reading_late(spark):
+    """A stamp from 2031 in the first file, surveys known ahead, and a restart between the files."""
+    root = new_work_dir(spark, "stream_wrong_clock")
+    surveys = [("s1", "2025-10-06 09:00:00", 1, "R"), ("s2", "2031-01-01 09:00:00", 2, "R"), ("s3", "2025-10-06 09:00:00", 1, "R")]
+    files = [
+        [("a", "2031-01-01 10:00:00", "5"), ("b", "2025-10-06 09:10:00", "1")],
+        [("c", "2025-10-06 09:20:00", "2"), ("d", "2025-10-06 10:00:00", "6"), ("e", "1970-01-01 00:00:00", "9")],
+    ]
+
+    def survey_file(rows, name):
+        df = spark.createDataFrame(rows, "survey_id string, date string, duration int, room string")
+        df = df.withColumn("date", F.col("date").cast("timestamp_ntz")).withColumns({c: F.lit(None).cast("string") for c in ("subjectId", "projectId")})
+        votes = F.lit(None).cast(SURVEYS["votingTuple"].dataType).alias("votingTuple")
+        df.select(*[votes if c == "votingTuple" else c for c in SURVEYS.fieldNames()]).write.parquet(f"{root}/in/surveys/{name}")
+
+    survey_file(surveys[:2], "f0")
+    for i, rows in enumerate(files):
+        df = spark.createDataFrame(rows, "_id string, time string, v string").select(
+            "_id", F.col("time").cast("timestamp_ntz").alias("time"), F.lit("R").alias("class"), F.lit("h").alias("hub"), F.lit("n").alias("node"), F.lit("").alias("id"), F.create_map(F.lit("co2"), "v").alias("data")
+        )
+        df.write.parquet(f"{root}/in/readings/f{i}")
+        if i:
+            survey_file(surveys[2:], "f1")
+        sources = [p.read_stream(spark, f"{root}/in/{n}/*", s) for n, s in (("readings", READINGS), ("surveys", SURVEYS))]
+        p.run_until_caught_up(p.session_partials_stream(*sources, f"{root}/out", f"{root}/ckpt"))
+    got = {r.survey_id: (r.r_count, r.r_avg, r.r_min, r.r_max) for r in p.combined_session_stats(spark, f"{root}/out/partials").collect()}
+    assert got == {"s1": (3, 3.0, 1.0, 6.0), "s2": (1, 5.0, 5.0, 5.0), "s3": (3, 3.0, 1.0, 6.0)}

@@ -16,7 +16,6 @@ import os
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 LEXICON_WORDS = 150_000
 LEXICON_LENGTH = 40
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 # A line break stands alone; any other word is its characters and the spaces before them.
 WORD = r"\n| *[^ \n]+| +"
@@ -67,15 +66,15 @@ class Pieces:
             raise ValueError("the piece table has no byte pieces, so some texts could not be decoded")
         return cls(numbers, scores, texts, byte_zero)
 
-    def cut(self, word: str, starts: Iterable[int]) -> tuple[int, ...]:
-        """Piece numbers of a word, given where the best piece that ends at each position starts."""
+    def cut(self, word: str, starts: Iterable[int]) -> bytes:
+        """Piece numbers of a word, packed as 32-bit integers, given where the best piece that ends at each position starts."""
         starts, end, out = list(starts), len(word), []
         while end:
             start = starts[end - 1]
             number = self.numbers.get(word[start:end])
             out += [number] if number is not None else [self.byte_zero + b for b in reversed(word[start:end].encode())]
             end = start
-        return tuple(reversed(out))
+        return np.array(out[::-1], dtype=np.int32).tobytes()
 
     def best_starts(self, word: str) -> list[int]:
         """The fold of ``lattice`` for one word."""
@@ -126,13 +125,13 @@ def frequent_words(docs: DataFrame, text: str = "text", size: int = LEXICON_WORD
 
 
 class Lexicon(dict):
-    """Piece numbers by word; a word met for the first time is split and remembered."""
+    """Packed piece numbers by word; a word met for the first time is split and remembered."""
 
-    def __init__(self, known: dict[str, tuple[int, ...]], pieces: Pieces) -> None:
+    def __init__(self, known: dict[str, bytes], pieces: Pieces) -> None:
         super().__init__(known)
         self.known, self.pieces = known, pieces
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         if len(self) > len(self.known) + REMEMBERED:
             self.clear()
             self.update(self.known)
@@ -156,7 +155,7 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, text: str = "text", lexicon_w
         ids, ends = [np.zeros(0, np.int32)], [0]
         for value in column:
             words = split.findall(" " + value.as_py()) if value.is_valid and len(value.as_buffer()) else []
-            ids.append(np.fromiter(chain.from_iterable(map(lexicons[0].__getitem__, words)), np.int32))
+            ids.append(np.frombuffer(b"".join(map(lexicons[0].__getitem__, words)), np.int32))
             ends.append(ends[-1] + len(ids[-1]))
         return pa.ListArray.from_arrays(np.array(ends, np.int32), np.concatenate(ids))
 
@@ -168,8 +167,8 @@ def decode_pieces(ids: Column, pieces: Pieces) -> Column:
     texts = pieces.texts
 
     def run(column: pa.Array) -> pa.Array:
-        values, offsets = column.values.to_pylist(), column.offsets.to_pylist()
-        joined = (b"".join([texts[i] for i in values[a:b]]) for a, b in zip(offsets, offsets[1:]))
+        values, offsets = column.values.to_numpy(), column.offsets.to_numpy()
+        joined = (b"".join(map(texts.__getitem__, values[a:b].tolist())) for a, b in zip(offsets, offsets[1:]))
         found = [(t[1:] if t[:1] == b" " else t).decode("utf-8", "replace") for t in joined]
         return pa.array(found, pa.string(), mask=np.asarray(column.is_null()))
 

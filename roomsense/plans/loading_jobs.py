@@ -54,7 +54,7 @@ def vote_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     path = new_work_dir(spark, "vote_export")
     flat = flatten_votes(t.surveys).select(*FLAT_VOTE_COLUMNS)
-    vote_csv.write_votes_csv(flat, path, single_file=True)
+    vote_csv.write_votes_csv(flat, path)
     back = vote_csv.read_votes_csv(spark, path).select(*FLAT_VOTE_COLUMNS)
     lost = flat.exceptAll(back).limit(1).count()
     added = back.exceptAll(flat).limit(1).count()

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from roomsense.functions.values import TIME_TEXT
+from roomsense.functions.values import TIME_FORM
 from roomsense.plans.survey_sql import READINGS_FLATTEN_SQL, SURVEYS_FLATTEN_SQL
 from roomsense.plans.timeline_sql import filled_timeline_sql
 
-_TIME = f"""CASE WHEN regexp_full_match(inner_time, '{TIME_TEXT[1:-1]}')
-    THEN TRY_CAST(regexp_extract(inner_time, '{TIME_TEXT[1:-1]}', 1) || ' ' ||
-                  regexp_extract(inner_time, '{TIME_TEXT[1:-1]}', 2) AS TIMESTAMP) END"""
+_TIME = f"""CASE WHEN regexp_full_match(inner_time, '{TIME_FORM}')
+    THEN TRY_CAST(regexp_extract(inner_time, '{TIME_FORM}', 1) || ' ' ||
+                  regexp_extract(inner_time, '{TIME_FORM}', 2) AS TIMESTAMP) END"""
 
 _INNER = """CASE WHEN starts_with(time, '{') THEN json_extract_string(time, '$."$date"') ELSE time END"""
 
@@ -43,7 +43,7 @@ def _cell(c: str) -> str:
 DECODED_EXPORT_SQL = f"""
     SELECT {_cell("type")} AS type, TRY_CAST({_cell("id")} AS INTEGER) AS id, CAST(NULL AS VARCHAR) AS survey_id,
         {_cell("subjectId")} AS subjectId,
-        TRY_CAST(regexp_extract(date, '{TIME_TEXT[1:-1]}', 1) || ' ' || regexp_extract(date, '{TIME_TEXT[1:-1]}', 2)
+        TRY_CAST(regexp_extract(date, '{TIME_FORM}', 1) || ' ' || regexp_extract(date, '{TIME_FORM}', 2)
                  AS TIMESTAMP) AS date,
         TRY_CAST({_cell("duration")} AS INTEGER) AS duration, {_cell("room")} AS room,
         {_cell("reasonsString")} AS reasonsString, {_cell("category")} AS category,

@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 from roomsense.functions.values import time_from_text
 from roomsense.schemas import READING_DUMP, READINGS
 from roomsense.session import checkpoint_root
+from roomsense.sources.refresh import write_by_day
 
 READING_COLUMNS = READINGS.fieldNames()
 STORE_SCHEMA = T.StructType(READINGS.fields + [T.StructField("day", T.DateType())])
@@ -61,13 +62,9 @@ def parse_dump(dump: DataFrame) -> DataFrame:
 
 def write_store(readings: DataFrame, store: str, mode: str = "append") -> None:
     """Write readings into the store, partitioned by the day of ``time``.
-
-    Rows are sorted by room and time inside each task (no shuffle), so each
-    file's row groups cover narrow room and time ranges and later filters
-    on them skip most of the data.
-    """
+"""
     rows = readings.select(*READING_COLUMNS).withColumn("day", F.to_date("time"))
-    rows.sortWithinPartitions("day", "class", "time").write.mode(mode).partitionBy("day").parquet(store)
+    write_by_day(rows, store, mode)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:

@@ -4,7 +4,7 @@ The store holds flat readings partitioned by ``day`` (the day of ``time``),
 plus a small manifest of the days it has completed. A refresh for a list of
 days computes each requested day missing from the manifest and always
 recomputes ``today`` (still receiving data); completed closed days are left
-untouched. Day partitions are replaced with dynamic partition overwrite, so
+untouched unless the caller asks to redo them. Day partitions are replaced with dynamic partition overwrite, so
 rerunning a day never duplicates rows, and the manifest is only updated
 after the data write: a run stopped half way is simply run again.
 """
@@ -12,7 +12,7 @@ after the data write: a run stopped half way is simply run again.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,40 +47,64 @@ def refresh_days(
     days: list[dt.date],
     today: dt.date,
     time_col: str = "time",
+    redo: Collection[dt.date] = (),
 ) -> list[dt.date]:
-    """Compute the missing days and ``today`` into ``store``; returns the days written.
+    """Compute the missing days, ``today`` and the days to ``redo`` into ``store``; returns the days written.
 
     ``flatten`` turns source rows into the stored rows, which must carry
     ``time_col``. Source rows are selected by a pushed-down time range and
-    an exact day test.
+    an exact day test. Only days before ``today`` count as completed: today
+    and later days still receive data and are computed again by every run. A
+    recomputed day without rows is emptied.
     """
     done = completed_days(spark, store)
-    todo = sorted({d for d in days if d not in done} | {today})
-    if not todo:
-        return []
+    todo = sorted({d for d in days if d not in done or d in set(redo)} | {today} | set(redo))
     lo = f"{todo[0]} 00:00:00"
     hi = f"{todo[-1] + dt.timedelta(days=1)} 00:00:00"
     t = F.col(time_col)
     scoped = source.where((t >= ntz(lo)) & (t < ntz(hi)) & F.to_date(t).isin(todo))
     rows = flatten(scoped).withColumn("day", F.to_date(F.col(time_col)))
-    order = ["day", "room", time_col] if "room" in rows.columns else ["day", time_col]
-    (
-        rows.sortWithinPartitions(*order)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(f"{store}/data")
-    )
+    write_by_day(rows, f"{store}/data", "overwrite", time_col)
+    filled = {r["day"] for r in rows.select("day").distinct().collect()}
+    empty = [d for d in todo if d not in filled]
+    for day in _stored_days(spark, f"{store}/data", empty):
+        rows.drop("day").limit(0).write.mode("overwrite").parquet(f"{store}/data/day={day}")
     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    manifest = spark.createDataFrame(
-        [(d, stamp) for d in sorted(done | set(todo))], "day date, refreshed_at timestamp_ntz"
-    )
+    closed = sorted(d for d in done | set(todo) if d < today)
+    manifest = spark.createDataFrame([(d, stamp) for d in closed], "day date, refreshed_at timestamp_ntz")
     # The manifest was read into memory above, so overwriting it reads nothing it writes.
     # A run stopped before this point leaves the old manifest: its days are redone.
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{store}/{MANIFEST}")
     return todo
 
 
+def _stored_days(spark: SparkSession, data: str, days: list[dt.date]) -> list[dt.date]:
+    """Which of ``days`` have stored rows."""
+    try:
+        stored = spark.read.schema("day date").parquet(data)
+        return [r["day"] for r in stored.where(F.col("day").isin(days)).distinct().collect()] if days else []
+    except AnalysisException:
+        return []
+
+
+def write_by_day(rows: DataFrame, path: str, mode: str = "append", time_col: str = "time") -> None:
+    """Write rows partitioned by their ``day``, in a few files per day.
+
+    Rows of a day are brought together first (a very large day is split again), else every task
+    would write a file for every day it holds. They are sorted by room and time, so later filters
+    skip most of a file.
+    """
+    order = [c for c in ("day", "room", "class", time_col) if c in rows.columns]
+    (
+        rows.hint("rebalance", "day")
+        .sortWithinPartitions(*order)
+        .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(path)
+    )
+
+
 def read_refreshed(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
     """The stored rows (without the partition column)."""
     full = T.StructType(schema.fields + [T.StructField("day", T.DateType())])

@@ -17,15 +17,15 @@ from pyspark.sql import types as T
 from roomsense.functions.values import time_from_text
 from roomsense.schemas import VOTE_EXPORT, VOTE_EXPORT_COLUMNS
 
-# A single- or double-quoted string without escapes.
-_QUOTED = "'[^']*'|\"[^\"]*\""
+# A single- or double-quoted string; a backslash takes the next character as it is.
+_QUOTED = r"""'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+\""""
 
 
 def list_pattern(allow_none: bool = False) -> str:
     """A full-match pattern of a list or tuple literal of quoted strings (``None`` items optional)."""
     elem = f"(?:{_QUOTED}|None)" if allow_none else f"(?:{_QUOTED})"
     items = rf"(?:{elem}(?:\s*,\s*{elem})*\s*,?)?"
-    return rf"^\s*(?:\[\s*{items}\s*\]|\(\s*{items}\s*\))\s*$"
+    return rf"(?s)^\s*(?:\[\s*{items}\s*\]|\(\s*{items}\s*\))\s*\z"
 
 
 LIST_LITERAL = list_pattern()
@@ -38,17 +38,14 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "multiLine": "true",
 }
 
 
 def encode_list(values: Column) -> Column:
-    """A list literal of the strings; an element holding ``'`` is double-quoted; NULL stays NULL."""
-    quoted = F.transform(
-        values,
-        lambda x: F.when(x.isNull(), F.lit("None"))
-        .when(F.instr(x, "'") > 0, F.concat(F.lit('"'), x, F.lit('"')))
-        .otherwise(F.concat(F.lit("'"), x, F.lit("'"))),
-    )
+    """A list literal of the strings, with backslashes and quotes escaped; NULL stays NULL."""
+    escaped = lambda x: F.regexp_replace(x, r"([\\'])", r"\\$1")
+    quoted = F.transform(values, lambda x: F.coalesce(F.concat(F.lit("'"), escaped(x), F.lit("'")), F.lit("None")))
     return F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]"))
 
 
@@ -59,11 +56,9 @@ def decode_list(text: Column, allow_none: bool = False) -> Column:
     ``write_votes_csv`` writes for NULL reasons.
     """
     token = f"{_QUOTED}|None" if allow_none else _QUOTED
-    tokens = F.regexp_extract_all(text, F.lit(token), 0)
-    values = F.transform(
-        tokens,
-        lambda t: F.when(t == "None", F.lit(None).cast("string")).otherwise(t.substr(F.lit(2), F.length(t) - 2)),
-    )
+    tokens = F.regexp_extract_all(text, F.lit(f"(?s){token}"), F.lit(0))
+    plain = lambda t: F.regexp_replace(t.substr(F.lit(2), F.length(t) - 2), r"(?s)\\(.)", "$1")
+    values = F.transform(tokens, lambda t: F.when(t == "None", F.lit(None).cast("string")).otherwise(plain(t)))
     return F.when(text.rlike(list_pattern(allow_none)), values)
 
 
@@ -74,27 +69,33 @@ def list_problem(text: Column, allow_none: bool = False) -> Column:
     )
 
 
-def write_votes_csv(flat_votes: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write flat votes as CSV with a header, in export column order plus ``survey_id``.
+def write_votes_csv(flat_votes: DataFrame, path: str) -> None:
+    """Write flat votes as one CSV file with a header, in export column order plus ``survey_id``.
 
-    ``single_file`` gathers the rows into one file (one writer task after a
-    distributed flatten); otherwise each partition writes its own part file.
+    Text is quoted, so a missing value (an empty cell) and an empty text differ; times carry six
+    fractional digits. Cells are put together where the votes are flattened; a single task then
+    writes the lines.
     """
-    out = flat_votes.select(
-        *[
-            encode_list(F.col("reasonsList")).alias("reasonsList") if c == "reasonsList" else F.col(c)
-            for c in EXPORT_COLUMNS
-        ]
-    )
-    if single_file:
-        out = out.repartition(1)
-    out.write.options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+
+    def cell(name: str) -> Column:
+        value, kind = F.col(name), flat_votes.schema[name].dataType
+        if name == "reasonsList":
+            value, kind = encode_list(value), T.StringType()
+        elif name == "date":
+            value, kind = F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSS"), T.StringType()
+        if isinstance(kind, T.StringType):
+            value = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(value.cast("string"), F.lit(""))
+
+    lines = flat_votes.select(F.concat_ws(",", *map(cell, EXPORT_COLUMNS)).alias("line")).repartition(1)
+    header = flat_votes.sparkSession.createDataFrame([(",".join(EXPORT_COLUMNS),)], "line string").coalesce(1)
+    header.unionAll(lines).coalesce(1).write.text(path)
 
 
 def read_votes_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an export written by ``write_votes_csv`` back into typed flat votes."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
-    # The writer leaves a NULL as an empty cell and writes empty text as "".
+    # A NULL is an empty cell and an empty text is "".
     # Reading with a control character as the null marker keeps the two
     # apart: the parser reports an unquoted empty cell as that marker.
     raw = spark.read.options(**CSV_OPTIONS).option("nullValue", "\u0001").schema(schema).csv(path)

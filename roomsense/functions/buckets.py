@@ -16,12 +16,15 @@ All arithmetic is on timestamp_ntz and does not depend on the session zone.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roomsense.functions.values import epoch_micros
+
 _FIXED_UNITS_US = {
     "S": 1_000_000,
     "T": 60_000_000,
@@ -31,6 +34,8 @@ _FIXED_UNITS_US = {
 }
 _CALENDAR = {"W": "week", "M": "month", "Q": "quarter", "A": "year", "Y": "year"}
 _EPOCH = "1970-01-01 00:00:00"
+# Buckets generated at a time, so that no row holds a long series' whole list.
+_CHUNK = 10_000
 
 
 @dataclass(frozen=True)
@@ -45,9 +50,9 @@ class Buckets:
         """The bucket label (timestamp_ntz) of each time."""
         if self.kind == "fixed":
             origin = F.lit(self.origin).cast("timestamp_ntz")
-            elapsed = F.timestamp_diff("MICROSECOND", origin, ts)
-            start = F.floor(elapsed / F.lit(self.width_us)) * F.lit(self.width_us)
-            return F.timestamp_add("MICROSECOND", start, origin)
+            since = dt.datetime.fromisoformat(self.origin) - dt.datetime.fromisoformat(_EPOCH)
+            elapsed = epoch_micros(ts) - F.lit(since // dt.timedelta(microseconds=1))
+            return F.timestamp_add("MICROSECOND", elapsed - F.pmod(elapsed, F.lit(self.width_us)), origin)
         day = F.to_date(ts)
         if self.kind == "week":
             end = F.next_day(F.date_sub(day, 1), "Sun")
@@ -59,11 +64,23 @@ class Buckets:
             end = F.make_date(F.year(day), F.lit(12), F.lit(31))
         return end.cast("timestamp_ntz")
 
+    def _steps(self, first: Column, last: Column) -> Column:
+        return F.floor((epoch_micros(last) - epoch_micros(first)) / F.lit(self.width_us)).cast("long")
+
+    def spans(self, first: Column, last: Column) -> Column:
+        """Consecutive parts ``(first, last)`` of the range of labels, each short enough for ``grid``."""
+        if self.kind != "fixed":
+            return F.array(F.struct(first.alias("first"), last.alias("last")))
+        shift = lambda steps: F.timestamp_add("MICROSECOND", steps * F.lit(self.width_us), first)
+        starts = F.sequence(F.lit(0).cast("long"), self._steps(first, last), F.lit(_CHUNK).cast("long"))
+        return F.transform(
+            starts, lambda i: F.struct(shift(i).alias("first"), F.least(shift(i + (_CHUNK - 1)), last).alias("last"))
+        )
+
     def grid(self, first: Column, last: Column) -> Column:
         """Every bucket label from ``first`` to ``last`` (both labels), as an array."""
         if self.kind == "fixed":
-            steps = F.timestamp_diff("MICROSECOND", first, last) / F.lit(self.width_us)
-            idx = F.sequence(F.lit(0).cast("long"), steps.cast("long"))
+            idx = F.sequence(F.lit(0).cast("long"), self._steps(first, last))
             return F.transform(
                 idx, lambda i: F.timestamp_add("MICROSECOND", i * F.lit(self.width_us), first)
             )

@@ -13,16 +13,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits, optional fraction (also "1." and ".5").
-PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 # 'YYYY-MM-DD', then a space or 'T', then 'HH:MM:SS' with an optional
 # fraction, then an optional 'Z' or +HH:MM / -HH:MM offset.
-TIME_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)(Z|[+-][0-9]{2}:[0-9]{2})?$"
+TIME_FORM = r"([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)(Z|[+-][0-9]{2}:[0-9]{2})?"
+TIME_TEXT = rf"^{TIME_FORM}\z"
 
 
 def sensor_value(text: Column) -> Column:
     """The text as a double when it is a finite plain decimal, else NULL."""
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
+    value = F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def time_from_text(text: Column) -> Column:
@@ -41,10 +43,20 @@ def time_from_text(text: Column) -> Column:
     )
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock time read as UTC.
+
+    Taken from the date and clock parts: Spark's own time difference goes
+    through the session zone and is off where that zone changes its clocks.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = days * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
 def epoch_seconds(ts: Column) -> Column:
     """Seconds since 1970-01-01 00:00 of a wall-clock time read as UTC."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
-    return micros.cast("double") / F.lit(1_000_000.0)
+    return epoch_micros(ts).cast("double") / F.lit(1_000_000.0)
 
 
 def ntz(text: str) -> Column:

@@ -22,7 +22,6 @@ Only model parameters (a few numbers per measure) reach the driver.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
@@ -64,9 +63,6 @@ class FitSettings:
         return {"regParam": reg, "elasticNetParam": alpha}
 
 
-ROWS_PER_PARTITION = 50_000
-
-
 def _long_training_rows(frame: DataFrame, mean, scale) -> DataFrame:
     """One row per (frame row, measure): standardised features, label, test flag, row key."""
     z = standardise(F.col("features"), F.lit(mean), F.lit(scale))
@@ -88,10 +84,6 @@ def _fit_one(rows: DataFrame, measure: str, classes: list[int], n_train: int, se
     train = rows.where((F.col("measure") == measure) & ~F.col("is_test")).select(
         "z", (position - 1).cast("double").alias("idx")
     )
-    # Each iteration is one pass over the training rows: use as many
-    # partitions as the rows need, not as many as the cluster has.
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    train = train.coalesce(max(1, min(parallelism, math.ceil(n_train / ROWS_PER_PARTITION))))
     lr = LogisticRegression(
         featuresCol="z",
         labelCol="idx",
@@ -164,7 +156,7 @@ def fit_comfort_models(
             try:
                 fitted = _fit_one(rows, measure, classes, n_train, settings)
             except Exception as exc:  # a failed fit is recorded; the other measures go on
-                fitted = {"error": f"{type(exc).__name__}: {exc}"[:500]}
+                fitted = {"error": f"{type(exc).__name__}: {exc}"}
             return {"classes": classes if fitted.get("error") is None else None, **fitted}
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

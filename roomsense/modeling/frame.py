@@ -54,15 +54,15 @@ def training_frame(
 
 
 def feature_moments(frame: DataFrame, n_features: int) -> DataFrame:
-    """One row: ``mean`` and ``scale`` arrays over training rows (population std, 1 if 0)."""
+    """One row: ``mean`` and ``scale`` arrays over training rows (population std, 1 for a constant)."""
     train = frame.where(~F.col("is_test"))
     aggs = []
     for i in range(n_features):
         x = F.col("features")[i]
-        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
+        aggs += [F.avg(x).alias(f"m{i}"), F.when(F.min(x) < F.max(x), F.stddev_pop(x)).alias(f"s{i}")]
     moments = train.agg(*aggs)
     scale = [
-        F.when(F.col(f"s{i}").isNull() | (F.col(f"s{i}") == 0), F.lit(1.0)).otherwise(F.col(f"s{i}"))
+        F.coalesce(F.col(f"s{i}"), F.lit(1.0))
         for i in range(n_features)
     ]
     return moments.select(

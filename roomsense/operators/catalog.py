@@ -1,8 +1,7 @@
 """Survey catalogue lookups: category resolution, reason polarity, vote validation.
 
 The catalogue (``vote_categories``) has one row per (category, reason) with the
-category's statement and the reason's polarity. It is lookup-sized and is
-reduced to small per-category tables before being broadcast.
+category's statement and the reason's polarity.
 """
 
 from __future__ import annotations
@@ -10,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomsense.operators.lookup import small_side
 
 
 def category_aliases(catalogue: DataFrame) -> DataFrame:
@@ -25,7 +23,7 @@ def category_aliases(catalogue: DataFrame) -> DataFrame:
 
 def resolve_category(votes: DataFrame, catalogue: DataFrame, col: str = "category") -> DataFrame:
     """Add ``resolved``: the category whose name equals ``col`` exactly, else whose statement does."""
-    aliases = small_side(category_aliases(catalogue))
+    aliases = category_aliases(catalogue)
     joined = votes.join(aliases, votes[col] == aliases["text"], "left")
     return joined.drop("text")
 
@@ -44,7 +42,7 @@ def reason_polarity(votes: DataFrame, catalogue: DataFrame) -> DataFrame:
         "resolved",
         F.posexplode("reasonsList").alias("reason_pos", "reason"),
     )
-    polarity = small_side(
+    polarity = (
         catalogue.select(F.col("category").alias("_cat"), F.col("reason").alias("_reason"), "polarity").distinct()
     )
     cond = (reasons["resolved"] == polarity["_cat"]) & (reasons["reason"] == polarity["_reason"])
@@ -77,7 +75,7 @@ def validate_votes(votes: DataFrame, catalogue: DataFrame) -> DataFrame:
     category). An empty reason list passes. Comparison is exact.
     """
     resolved = resolve_category(votes, catalogue)
-    sets = small_side(category_reason_sets(catalogue))
+    sets = category_reason_sets(catalogue)
     joined = resolved.join(sets, resolved["resolved"] == sets["_cat"], "left")
     reasons = F.col("reasonsList")
     score = F.col("score")

@@ -7,25 +7,29 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roomsense.operators.lookup import small_side
 from roomsense.session import checkpoint_root, shuffle_partitions
 
 QUARTILES = [0.25, 0.5, 0.75]
 
 
 def summary(values: DataFrame, group: str = "measure", value: str = "v") -> DataFrame:
-    """Per group: n, min, quartiles (linear interpolation at p·(n−1)), max and mean."""
-    moments = values.groupBy(group).agg(
-        F.count(value).alias("n"),
+    """Per group: n, min, quartiles (linear interpolation at p·(n−1)), max and mean.
+
+    ``values`` is evaluated once: everything comes from its stored value counts.
+    """
+    counted = value_counts(values, group, value)
+    n = F.sum(F.when(F.col(value).isNotNull(), F.col("_c")).otherwise(0))
+    moments = counted.groupBy(group).agg(
+        n.alias("n"),
         F.min(value).alias("v_min"),
         F.max(value).alias("v_max"),
-        F.avg(value).alias("mean"),
+        F.try_divide(F.sum(F.col(value) * F.col("_c")), n).alias("mean"),
     )
-    q = exact_quantiles(values, QUARTILES, group, value).withColumnRenamed(group, "_qg")
+    q = counted_quantiles(counted, QUARTILES, group, value).withColumnRenamed(group, "_qg")
     # Null-safe, so a NULL group keeps its quartiles.
     return moments.join(q, F.col(group).eqNullSafe(F.col("_qg")), "left").select(
         group,
@@ -39,30 +43,38 @@ def summary(values: DataFrame, group: str = "measure", value: str = "v") -> Data
     )
 
 
-def exact_quantiles(values: DataFrame, probs: list[float], group: str = "measure", value: str = "v") -> DataFrame:
-    """Per group with values: columns ``q0, q1, …``, the exact quantiles at ``probs``.
+def value_counts(values: DataFrame, group: str, value: str, *more: Column) -> DataFrame:
+    """How often each group has each value (``_c``), in order over the partitions ``_pid``.
 
-    The quantile at ``p`` interpolates linearly between the values of
-    0-based ranks ``floor(p·(n−1))`` and ``ceil(p·(n−1))`` in sorted order.
-    No group is gathered into one task: equal values are counted first;
-    the counted values are range-partitioned on ``(group, value)``, so a
-    large group spans several partitions; each value's global rank is its
-    running count inside its partition plus the counts of the earlier
-    partitions of its group, taken from a small table with one row per
-    partition and group; only the values at the wanted ranks are kept.
+    ``more`` are further aggregates over the rows of a value.
+
+    The range bounds come from a sample; storing the result once fixes every value's partition.
     """
     spark = values.sparkSession
     counted = (
-        values.where(F.col(value).isNotNull())
-        .groupBy(group, value)
-        .agg(F.count("*").alias("_c"))
+        values.groupBy(group, value)
+        .agg(F.count("*").alias("_c"), *more)
         .repartitionByRange(shuffle_partitions(spark), group, value)
         .withColumn("_pid", F.spark_partition_id())
     )
-    # The range bounds come from a sample; storing the result once fixes
-    # every value's partition for the two uses below.
     checkpoint_root(spark)
-    counted = counted.checkpoint(eager=True)
+    return counted.checkpoint(eager=True)
+
+
+def exact_quantiles(values: DataFrame, probs: list[float], group: str = "measure", value: str = "v") -> DataFrame:
+    """Per group with values: columns ``q0, q1, …``, the exact quantiles at ``probs``."""
+    return counted_quantiles(value_counts(values, group, value), probs, group, value)
+
+
+def value_ranks(counted: DataFrame, group: str, value: str) -> DataFrame:
+    """The rows of ``value_counts`` with a value, and the 0-based ranks each holds in its group.
+
+    Adds ``_first`` and ``_last`` (so ``_first`` rows are smaller) and ``_n``, the group's size. No
+    group is gathered into one task: a value's rank is its running count inside its partition plus
+    the counts of the earlier partitions of its group, taken from a small table with one row per
+    partition and group.
+    """
+    counted = counted.where(F.col(value).isNotNull())
     per_part = counted.groupBy(group, "_pid").agg(F.sum("_c").alias("_pc"))
     earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(
@@ -73,10 +85,18 @@ def exact_quantiles(values: DataFrame, probs: list[float], group: str = "measure
     )
     in_part = Window.partitionBy("_pid", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     same_part = F.col(group).eqNullSafe(F.col("_og")) & (F.col("_pid") == F.col("_opid"))
-    ranked = counted.withColumn("_upto", F.sum("_c").over(in_part)).join(small_side(offsets), same_part)
-    # 0-based ranks held by a value: [first, last].
+    ranked = counted.withColumn("_upto", F.sum("_c").over(in_part)).join(offsets, same_part)
     last = F.col("_offset") + F.col("_upto") - 1
-    first = last - F.col("_c") + 1
+    return ranked.withColumns({"_last": last, "_first": last - F.col("_c") + 1})
+
+
+def counted_quantiles(counted: DataFrame, probs: list[float], group: str, value: str) -> DataFrame:
+    """Exact quantiles from the result of ``value_counts``.
+
+    The quantile at ``p`` interpolates linearly between the values of
+    0-based ranks ``floor(p·(n−1))`` and ``ceil(p·(n−1))`` in sorted order.
+    """
+    ranked = value_ranks(counted, group, value)
     targets = []
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("_n") - 1)
@@ -89,7 +109,7 @@ def exact_quantiles(values: DataFrame, probs: list[float], group: str = "measure
             )
             targets.append(target)
     hits = ranked.select(
-        group, value, first.alias("_first"), last.alias("_last"), F.explode(F.array(*targets)).alias("t")
+        group, value, "_first", "_last", F.explode(F.array(*targets)).alias("t")
     )
     hits = hits.where((F.col("t.rank") >= F.col("_first")) & (F.col("t.rank") <= F.col("_last")))
     picked = hits.groupBy(group, F.col("t.i").alias("i")).agg(
@@ -172,3 +192,22 @@ def histogram(values: DataFrame, width: float = 0.5, group: str = "measure", val
         F.col("n"),
     )
     return grouped.unionByName(total)
+
+
+def response_bands(pairs: DataFrame, bands: int = 10) -> DataFrame:
+    """Per measure, how the score changes over equally filled bands of the sensed value.
+
+    ``pairs`` has ``measure, x, score``. A value's band follows from the share of its measure's rows
+    with a smaller one, so equal values share a band and a band can stay empty.
+    """
+    sums = (F.sum("score").alias("total"), F.count_if(F.col("score") < 3).alias("low"))
+    ranked = value_ranks(value_counts(pairs, "measure", "x", *sums), "measure", "x")
+    band = (F.floor(F.col("_first") * bands / F.col("_n")) + 1).cast("int")
+    n = F.sum("_c")
+    return ranked.groupBy("measure", band.alias("band")).agg(
+        F.min("x").alias("x_min"),
+        F.max("x").alias("x_max"),
+        n.alias("n_votes"),
+        (F.sum("total") / n).alias("mean_score"),
+        (F.sum("low") / n).alias("low_share"),
+    )

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomsense.operators.lookup import collect_small
-
 
 def list_rooms(readings: DataFrame, surveys: DataFrame) -> DataFrame:
     """Distinct room texts of readings and surveys; blank or all-space rooms dropped."""
@@ -20,8 +18,8 @@ def list_measures(sensor_map: DataFrame, reason_map: DataFrame) -> DataFrame:
 
 
 def measure_names(sensor_map: DataFrame, reason_map: DataFrame) -> list[str]:
-    """The measures of both maps in alphabetical order (the maps are lookup-sized)."""
-    return sorted(r["measure"] for r in collect_small(list_measures(sensor_map, reason_map)) if r["measure"] is not None)
+    """The measures of both maps in alphabetical order, which become columns or vector positions."""
+    return sorted(r["measure"] for r in list_measures(sensor_map, reason_map).collect() if r["measure"] is not None)
 
 
 def date_range(readings: DataFrame, surveys: DataFrame) -> DataFrame:

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from roomsense.functions.buckets import parse_freq
 from roomsense.functions.values import sensor_value
 from roomsense.operators.flatten import device_id
-from roomsense.operators.lookup import small_side
 
 HOUR = parse_freq("1H")
 SESSION_KEY = ["s_room", "s_start", "s_duration"]
@@ -55,11 +54,15 @@ def session_entries(sessions: DataFrame, readings: DataFrame) -> DataFrame:
     """One row per (distinct session, payload entry of a reading taken in it).
 
     ``error`` entries are kept; ``value`` is the parsed number or NULL.
+    Readings before the first session or after the last are not scanned.
     Payload texts are parsed before the join, so a shuffle join moves a map
     of numbers rather than the report's texts (some are long dumps).
     """
     spans = session_hours(sessions)
-    timed = readings.where(F.col("time").isNotNull() & F.col("data").isNotNull()).select(
+    ends = F.timestamp_add("HOUR", F.col("s_duration"), F.col("s_start"))
+    first, last = sessions.agg(F.min("s_start"), F.max(ends)).first()
+    in_reach = F.col("time").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
+    timed = readings.where(in_reach & F.col("data").isNotNull()).select(
         F.col("class").alias("room"),
         "hub",
         "node",
@@ -117,7 +120,7 @@ def session_measure_means(
     pairs = sensor_map.select("sensor", "measure").distinct()
     if measures:
         pairs = pairs.where(F.col("measure").isin(list(measures)))
-    tagged = entries.join(small_side(pairs), "sensor", "inner")
+    tagged = entries.join(pairs, "sensor", "inner")
     per_session = tagged.groupBy(*SESSION_KEY, "measure").agg(
         F.count("value").alias("sensor_count"), F.avg("value").alias("sensor_mean")
     )

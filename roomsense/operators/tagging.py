@@ -3,7 +3,7 @@
 The maps are lookup tables (``sensor_measures``, ``reason_measures``), read as
 data so a deployment can change them without code changes. Both are many to
 many: one value can feed several measures, and one measure pools several
-sensors or reasons. The maps are broadcast after a size check.
+sensors or reasons. Spark broadcasts the maps while they are small.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomsense.operators.filters import filter_measures
-from roomsense.operators.lookup import small_side
 
 
 def sensor_pairs(sensor_map: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
@@ -34,7 +33,7 @@ def tag_sensor_measures(
 
     Keys compare exactly (case-sensitive), so ``CO2`` is not ``co2``.
     """
-    return entries.join(small_side(sensor_pairs(sensor_map, measures)), "sensor", "inner")
+    return entries.join(sensor_pairs(sensor_map, measures), "sensor", "inner")
 
 
 def tag_vote_measures(
@@ -62,7 +61,7 @@ def tag_vote_measures(
     every = sensor_pairs(sensor_map, measures).select("measure").distinct().select(
         F.lit(True).alias("_all"), F.lit(None).cast("string").alias("_reason"), "measure"
     )
-    lookup = small_side(by_reason.unionByName(every))
+    lookup = by_reason.unionByName(every)
     cond = (exploded["_all"] == lookup["_all"]) & exploded["reason"].eqNullSafe(lookup["_reason"])
     tagged = exploded.join(lookup, cond, "inner")
     return tagged.drop(lookup["_all"]).drop("_reason", "_all")

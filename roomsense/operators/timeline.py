@@ -13,7 +13,8 @@ numbers:
    the mean of each statistic over its series' observed cells;
 3. anything still missing, such as a series never observed, takes a constant.
 
-``cell_source`` records which step produced a cell.
+``cell_source`` records which step produced a cell. Rows without a room (or
+measure) form a series of their own.
 
 Plan shape: one partial/final hash aggregation of the raw rows (map-side
 combine, so a hot room is reduced before the shuffle); everything after that
@@ -27,7 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomsense.functions.buckets import Buckets
@@ -62,14 +63,14 @@ def bucket_stats(
 
 
 def impute_column_means(stats: DataFrame) -> DataFrame:
-    """Step 1: a NULL statistic takes its column's mean over all observed cells."""
-    stats = stats.withColumn("value_count", F.col("value_count").cast("double"))
-    means = stats.agg(*[F.avg(c).alias(f"_m_{c}") for c in STAT_COLUMNS])
-    filled = stats.crossJoin(F.broadcast(means))
-    return filled.select(
-        *[c for c in stats.columns if c not in STAT_COLUMNS],
-        *[F.coalesce(F.col(c), F.col(f"_m_{c}")).alias(c) for c in STAT_COLUMNS],
-    )
+    """Step 1: a NULL statistic takes its column's mean over all observed cells.
+
+    The observed cube is stored first; its five column means are plain numbers in what follows.
+    """
+    stats = materialise(stats.withColumn("value_count", F.col("value_count").cast("double")))
+    means = stats.agg(*[F.avg(c).alias(c) for c in STAT_COLUMNS]).first()
+    filled = {c: F.coalesce(F.col(c), F.lit(means[c]).cast("double")) for c in STAT_COLUMNS}
+    return stats.withColumns(filled)
 
 
 def series_means(stats: DataFrame) -> DataFrame:
@@ -77,39 +78,46 @@ def series_means(stats: DataFrame) -> DataFrame:
     return stats.groupBy("measure", "room").agg(*[F.avg(c).alias(c) for c in STAT_COLUMNS])
 
 
-def dense_grid(stats: DataFrame, buckets: Buckets) -> DataFrame:
+def _same_series(prefix: str) -> Column:
+    """Match ``measure`` and ``room`` with their prefixed counterparts; a missing room is a room."""
+    return F.col("measure").eqNullSafe(F.col(f"{prefix}measure")) & F.col("room").eqNullSafe(F.col(f"{prefix}room"))
+
+
+def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
+    return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in df.columns])
+
+
+def dense_grid(stats: DataFrame, buckets: Buckets, per_series: DataFrame | None = None) -> DataFrame:
     """Every bucket from the first to the last observed × observed measures × observed rooms.
 
-    The bucket range and the measure set (bounded by the measure map) form
-    one row that is attached to each distinct room, giving one row per
-    series. The series table is small but its grid (series × buckets) can
-    be very large, so the series are spread over the shuffle partitions
-    before their buckets are generated; an explicit partition count keeps
-    adaptive execution from packing the small table into one task.
+    ``per_series``, if given, has one row per observed ``(measure, room)``; its columns are attached, prefixed
+    with ``_s_``, to the small table of series before their buckets are generated, so the far
+    larger grid is never shuffled for them. The series are spread over the shuffle partitions; an
+    explicit partition count keeps adaptive execution from packing the small table into one task.
     """
     bounds = stats.agg(
         F.min("dt").alias("_first"),
         F.max("dt").alias("_last"),
-        F.sort_array(F.collect_set("measure")).alias("_measures"),
+        F.collect_set(F.struct("measure")).alias("_measures"),
     )
     rooms = stats.select("room").distinct()
-    series = rooms.crossJoin(F.broadcast(bounds)).select(
-        "room", F.explode("_measures").alias("measure"), "_first", "_last"
-    )
+    series = rooms.crossJoin(F.broadcast(bounds)).select("room", F.explode("_measures").alias("m"), "_first", "_last")
+    series = series.select("room", "m.measure", "_first", "_last")
+    if per_series is not None:
+        series = series.join(_prefixed(per_series, "_s_"), _same_series("_s_"), "left")
     spread = series.repartition(shuffle_partitions(stats.sparkSession), "room", "measure")
-    grid = spread.select("room", "measure", F.explode(buckets.grid(F.col("_first"), F.col("_last"))).alias("dt"))
-    return grid.select("dt", "measure", "room")
+    spans = spread.withColumn("_span", F.explode(buckets.spans(F.col("_first"), F.col("_last"))))
+    grid = spans.withColumn("dt", F.explode(buckets.grid(F.col("_span.first"), F.col("_span.last"))))
+    return grid.select(*KEYS, *[c for c in series.columns if c.startswith("_s_")])
 
 
 def missing_cells(stats: DataFrame, buckets: Buckets) -> DataFrame:
     """Grid cells with no observed row, and whether their series has any."""
     stats = materialise(stats.select(*KEYS))
-    grid = dense_grid(stats, buckets)
-    series = stats.select("measure", "room").distinct().withColumn("series_observed", F.lit(True))
-    missing = grid.join(stats.select(*KEYS), KEYS, "left_anti")
-    return missing.join(series, ["measure", "room"], "left").select(
-        *KEYS, F.coalesce(F.col("series_observed"), F.lit(False)).alias("series_observed")
-    )
+    series = stats.select("measure", "room").distinct().withColumn("observed", F.lit(True))
+    grid = dense_grid(stats, buckets, series)
+    missing = grid.join(_prefixed(stats, "_o_"), (F.col("dt") == F.col("_o_dt")) & _same_series("_o_"), "left_anti")
+    return missing.select(*KEYS, F.coalesce(F.col("_s_observed"), F.lit(False)).alias("series_observed"))
 
 
 def materialise(stats: DataFrame) -> DataFrame:
@@ -120,17 +128,13 @@ def materialise(stats: DataFrame) -> DataFrame:
 
 def fill_gaps(stats: DataFrame, buckets: Buckets, fill: float) -> DataFrame:
     """The dense, fully filled timeline of observed bucket statistics (steps 1-3)."""
-    observed = impute_column_means(materialise(stats))
-    series = series_means(observed)
-    grid = dense_grid(observed, buckets)
-    obs = observed.select(*KEYS, *[F.col(c).alias(f"_o_{c}") for c in STAT_COLUMNS], F.lit(True).alias("_obs"))
-    ser = series.select(
-        "measure", "room", *[F.col(c).alias(f"_s_{c}") for c in STAT_COLUMNS], F.lit(True).alias("_ser")
-    )
-    joined = grid.join(obs, KEYS, "left").join(ser, ["measure", "room"], "left")
+    observed = impute_column_means(stats)
+    series = series_means(observed).withColumn("observed", F.lit(True))
+    grid = dense_grid(observed, buckets, series)
+    joined = grid.join(_prefixed(observed, "_o_"), (F.col("dt") == F.col("_o_dt")) & _same_series("_o_"), "left")
     source = (
-        F.when(F.col("_obs").isNotNull(), F.lit("observed"))
-        .when(F.col("_ser").isNotNull(), F.lit("series_mean"))
+        F.when(F.col("_o_dt").isNotNull(), F.lit("observed"))
+        .when(F.col("_s_observed"), F.lit("series_mean"))
         .otherwise(F.lit("constant"))
     )
     return joined.select(
@@ -152,9 +156,9 @@ def merge_timelines(sensor: DataFrame, vote: DataFrame) -> DataFrame:
     """
     cols = STAT_COLUMNS + ["cell_source"]
     s = sensor.select(*KEYS, *[F.col(c).alias(f"{c}_sensor") for c in cols])
-    v = vote.select(*KEYS, *[F.col(c).alias(f"{c}_vote") for c in cols])
-    merged = s.join(v, KEYS, "full")
-    out = [F.col(k) for k in KEYS]
+    v = vote.select(*[F.col(k).alias(f"_v_{k}") for k in KEYS], *[F.col(c).alias(f"{c}_vote") for c in cols])
+    merged = s.join(v, (F.col("dt") == F.col("_v_dt")) & _same_series("_v_"), "full")
+    out = [F.coalesce(k, f"_v_{k}").alias(k) for k in KEYS]
     for side, fill in (("sensor", SENSOR_ABSENT), ("vote", VOTE_ABSENT)):
         out += [F.coalesce(F.col(f"{c}_{side}"), F.lit(fill)).alias(f"{c}_{side}") for c in STAT_COLUMNS]
         out.append(F.coalesce(F.col(f"cell_source_{side}"), F.lit("absent")).alias(f"cell_source_{side}"))

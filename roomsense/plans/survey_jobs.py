@@ -10,6 +10,7 @@ from roomsense.operators import catalog, filters, flatten, sessions, tagging
 from roomsense.plans.timelines import ENVIRONMENT_CATEGORY
 from roomsense.schemas import FLAT_READINGS
 from roomsense.session import new_work_dir
+from roomsense.sources.refresh import write_by_day
 from roomsense.sources.tables import Tables
 
 # Parameters of the lookup jobs.
@@ -99,8 +100,7 @@ def readings_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     flat = flatten.flatten_readings(t.readings)
     path = new_work_dir(spark, "readings_flatten")
-    rows = flat.withColumn("day", F.to_date("time")).sortWithinPartitions("day", "room", "time")
-    rows.write.partitionBy("day").parquet(path)
+    write_by_day(flat.withColumn("day", F.to_date("time")), path)
     schema = T.StructType(FLAT_READINGS.fields + [T.StructField("day", T.DateType())])
     return spark.read.schema(schema).parquet(path).drop("day")
 

@@ -104,11 +104,11 @@ def filled_timeline_sql(values_sql: str, freq: str, fill: float) -> str:
         coalesce(o.value_max, s.value_max, {fill}) AS value_max,
         coalesce(o.value_std, s.value_std, {fill}) AS value_std,
         coalesce(o.value_count, s.value_count, {fill}) AS value_count,
-        CASE WHEN o.dt IS NOT NULL THEN 'observed' WHEN s.measure IS NOT NULL THEN 'series_mean'
+        CASE WHEN o.dt IS NOT NULL THEN 'observed' WHEN s.value_count IS NOT NULL THEN 'series_mean'
              ELSE 'constant' END AS cell_source
     FROM grid g
-    LEFT JOIN obs1 o ON o.dt = g.dt AND o.measure = g.measure AND o.room = g.room
-    LEFT JOIN ser s ON s.measure = g.measure AND s.room = g.room"""
+    LEFT JOIN obs1 o ON o.dt = g.dt AND o.measure IS NOT DISTINCT FROM g.measure AND o.room IS NOT DISTINCT FROM g.room
+    LEFT JOIN ser s ON s.measure IS NOT DISTINCT FROM g.measure AND s.room IS NOT DISTINCT FROM g.room"""
 
 
 def merged_timeline_sql(sensor_sql: str, vote_sql: str) -> str:
@@ -122,7 +122,7 @@ def merged_timeline_sql(sensor_sql: str, vote_sql: str) -> str:
     WITH s AS ({sensor_sql}), v AS ({vote_sql})
     SELECT coalesce(s.dt, v.dt) AS dt, coalesce(s.measure, v.measure) AS measure,
            coalesce(s.room, v.room) AS room, {", ".join(cols)}
-    FROM s FULL OUTER JOIN v ON s.dt = v.dt AND s.measure = v.measure AND s.room = v.room"""
+    FROM s FULL OUTER JOIN v ON s.dt = v.dt AND s.measure IS NOT DISTINCT FROM v.measure AND s.room IS NOT DISTINCT FROM v.room"""
 
 
 def _in_list(values) -> str:
@@ -168,8 +168,8 @@ HOURLY_SENSOR_GAP_REPORT_SQL = f"""
     buckets AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS dt FROM bounds),
     grid AS (SELECT b.dt, m.measure, r.room FROM buckets b,
              (SELECT DISTINCT measure FROM obs) m, (SELECT DISTINCT room FROM obs) r),
-    ser AS (SELECT DISTINCT measure, room FROM obs)
-    SELECT g.dt, g.measure, g.room, (s.measure IS NOT NULL) AS series_observed
+    ser AS (SELECT DISTINCT measure, room, TRUE AS seen FROM obs)
+    SELECT g.dt, g.measure, g.room, coalesce(s.seen, FALSE) AS series_observed
     FROM grid g
-    LEFT JOIN ser s ON s.measure = g.measure AND s.room = g.room
-    WHERE NOT EXISTS (SELECT 1 FROM obs o WHERE o.dt = g.dt AND o.measure = g.measure AND o.room = g.room)"""
+    LEFT JOIN ser s ON s.measure IS NOT DISTINCT FROM g.measure AND s.room IS NOT DISTINCT FROM g.room
+    WHERE NOT EXISTS (SELECT 1 FROM obs o WHERE o.dt = g.dt AND o.measure IS NOT DISTINCT FROM g.measure AND o.room IS NOT DISTINCT FROM g.room)"""

@@ -8,7 +8,6 @@ survives the loss of any one of them. Each run takes a fresh sub-folder.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,16 +43,11 @@ def build_session(master: str | None = None, app: str = "roomsense", **conf: str
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    In local mode (one machine, so every executor sees its disk) an unset
-    folder is replaced by a fresh temporary one; on a cluster it must be set.
+    Where it is unset, a folder in the warehouse takes its place, which all executors share too.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root and sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="roomsense-checkpoints-"))
-        root = sc.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

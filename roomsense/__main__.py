@@ -4,17 +4,36 @@
 
 The job is ``module:function`` below the ``roomsense`` package; the function
 takes ``(spark, base_dir)`` and returns a DataFrame, which is written to the
-output folder.
+output folder. Further arguments of the function are given by name; a list is
+separated by commas:
+
+    python -m roomsense plans.timeline_jobs:comfort_timeline_on_request /data/comfort /out/co2 \\
+        --set first_day=2025-10-01 last_day=2025-10-31 bucket=2H measures=co2,noise rooms=A-001
 """
 
 from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
+from collections.abc import Callable
 
 from roomsense.session import build_session
 
 
+def job_arguments(job: Callable, texts: list[str]) -> dict[str, str | list[str]]:
+    """``NAME=VALUE`` texts as arguments of a job; parameters that hold sequences take comma-separated values."""
+    known = inspect.signature(job).parameters
+    out: dict[str, str | list[str]] = {}
+    for text in texts:
+        name, _, value = text.partition("=")
+        if name not in known:
+            raise SystemExit(f"{job.__name__} has no argument {name!r}")
+        is_list = "Sequence" in str(known[name].annotation)
+        out[name] = [v for v in value.split(",") if v] if is_list else value
+    return out
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="roomsense", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="module:function below the roomsense package")
@@ -22,11 +41,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="folder to write the result to")
     parser.add_argument("--format", default="parquet", help="output format (parquet, json, csv, ...)")
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
+    parser.add_argument("--set", nargs="*", default=[], metavar="NAME=VALUE", help="further arguments of the job")
     args = parser.parse_args(argv)
     module_name, _, function_name = args.job.partition(":")
     job = getattr(importlib.import_module(f"roomsense.{module_name}"), function_name)
+    given = job_arguments(job, args.set)
     spark = build_session(args.master)
-    job(spark, args.base_dir).write.mode("errorifexists").format(args.format).save(args.output)
+    job(spark, args.base_dir, **given).write.mode("errorifexists").format(args.format).save(args.output)
 
 
 if __name__ == "__main__":

@@ -3,8 +3,8 @@
 Training writes the model table (with the scaler and the fit settings) to
 the shared checkpoint folder and reads it back with its explicit schema;
 every consumer scores from that stored table, never from live model
-objects. Within one application, later consumers of the same data folder
-and settings reuse the table stored by the first fit.
+objects. A consumer takes the path of a stored table; without one it uses
+the table fitted on exactly the same training rows, or fits one.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from roomsense.modeling.scoring import coefficient_rows, predict_class
 from roomsense.operators.overview import measure_names
 from roomsense.operators.reshape import pivot_across_rooms
 from roomsense.plans.timeline_jobs import daily_comfort_timeline
+from roomsense.plans.timelines import TimelineQuery, comfort_timeline, sensor_timeline, tagged_vote_scores
 from roomsense.schemas import MODEL_TABLE
-from roomsense.session import new_work_dir
+from roomsense.session import checkpoint_root, new_work_dir
 from roomsense.sources.tables import Tables
 
 DEFAULT_SETTINGS = FitSettings()
@@ -56,16 +57,33 @@ def load_models(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MODEL_TABLE).json(path)
 
 
+def _fit_and_store(frame: DataFrame, measures: list[str], settings: FitSettings, path: str) -> DataFrame:
+    store_models(fit_comfort_models(frame, measures, settings), path)
+    return load_models(frame.sparkSession, path)
+
+
+def _content(frame: DataFrame) -> tuple:
+    """Row count and order-free checksum of a training frame."""
+    hashes = F.xxhash64("dt", "room", "features", F.sort_array(F.map_entries("labels")), "is_test")
+    return tuple(frame.agg(F.count(F.lit(1)), F.sum(hashes.cast("decimal(38,0)"))).first())
+
+
 def trained_models(spark: SparkSession, base_dir: str, settings: FitSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The stored model table for a data folder and settings, fitting it if needed."""
-    key = (spark.sparkContext.applicationId, base_dir, settings)
-    if key not in _stored:
-        frame = comfort_training_frame(spark, base_dir)
-        models = fit_comfort_models(frame, _measures(spark, base_dir), settings)
-        path = new_work_dir(spark, "comfort_models")
-        store_models(models, path)
-        _stored[key] = path
-    return load_models(spark, _stored[key])
+    """Fit the models on the folder's data, store them and read them back."""
+    frame = comfort_training_frame(spark, base_dir)
+    checkpoint_root(spark)
+    frame, path = frame.checkpoint(), new_work_dir(spark, "comfort_models")
+    models = _fit_and_store(frame, _measures(spark, base_dir), settings, path)
+    _stored[spark.sparkContext.applicationId, settings, _content(frame)] = path
+    return models
+
+
+def models_of(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """The models stored at ``path``; without one, those fitted on exactly this data, fitting them if there are none."""
+    if path is None:
+        content = _content(comfort_training_frame(spark, base_dir))
+        path = _stored.get((spark.sparkContext.applicationId, DEFAULT_SETTINGS, content))
+    return load_models(spark, path) if path else trained_models(spark, base_dir)
 
 
 def comfort_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,19 +96,19 @@ def comfort_model_training_regularised(spark: SparkSession, base_dir: str) -> Da
     return trained_models(spark, base_dir, REGULARISED_SETTINGS).select(*MODEL_COLUMNS)
 
 
-def comfort_model_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+def comfort_model_evaluation(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Test accuracy and squared score error recomputed from the stored models."""
     frame = comfort_training_frame(spark, base_dir)
-    return evaluate_models(frame, trained_models(spark, base_dir))
+    return evaluate_models(frame, models_of(spark, base_dir, model_path))
 
 
-def room_score_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+def room_score_prediction(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Predicted comfort score per day, room and measure from the stored models."""
     frame = comfort_training_frame(spark, base_dir)
-    return scored_rows(frame, trained_models(spark, base_dir)).select("dt", "room", "measure", "score")
+    return scored_rows(frame, models_of(spark, base_dir, model_path)).select("dt", "room", "measure", "score")
 
 
-def _building_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+def _building_scores(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     names = _measures(spark, base_dir)
     pivot = pivot_across_rooms(daily_comfort_timeline(spark, base_dir), names)
     rows = pivot.select(
@@ -100,7 +118,7 @@ def _building_scores(spark: SparkSession, base_dir: str) -> DataFrame:
             "votes"
         ),
     )
-    usable = trained_models(spark, base_dir).where(F.col("error").isNull())
+    usable = models_of(spark, base_dir, model_path).where(F.col("error").isNull())
     joined = rows.crossJoin(F.broadcast(usable))
     return joined.select(
         "dt",
@@ -110,14 +128,14 @@ def _building_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def comfort_score_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+def comfort_score_prediction(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Predicted comfort score per day and measure from the building-wide mean sensor values."""
-    return _building_scores(spark, base_dir).select("dt", "measure", "score")
+    return _building_scores(spark, base_dir, model_path).select("dt", "measure", "score")
 
 
-def predicted_vs_voted(spark: SparkSession, base_dir: str) -> DataFrame:
+def predicted_vs_voted(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Per day and measure, the predicted score, the mean vote over rooms, and their difference."""
-    scores = _building_scores(spark, base_dir)
+    scores = _building_scores(spark, base_dir, model_path)
     return scores.select(
         "dt",
         "measure",
@@ -127,6 +145,36 @@ def predicted_vs_voted(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def model_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
+def model_coefficients(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Every stored weight: one row per measure, class and term (features, then intercept)."""
-    return coefficient_rows(trained_models(spark, base_dir))
+    return coefficient_rows(models_of(spark, base_dir, model_path))
+
+
+def fit_for_later(spark: SparkSession, base_dir: str, path: str, first_day: str, last_day: str) -> None:
+    """Fit the models on the given days alone and store them, with their scaler, at ``path``."""
+    t, names = Tables(spark, base_dir), _measures(spark, base_dir)
+    past = comfort_timeline(t.readings, t.surveys, t.sensor_measures, t.reason_measures, TimelineQuery(first_day, last_day))
+    store_models(fit_comfort_models(training_frame(past, names), names), path)
+
+
+def score_later_days(spark: SparkSession, base_dir: str, path: str, first_day: str, last_day: str) -> DataFrame:
+    """Score every room and day of a period from the models stored at ``path``, next to the mean vote.
+
+    Only the period's readings make the features; votes are shown and never used.
+    """
+    t, q = Tables(spark, base_dir), TimelineQuery(first_day, last_day)
+    models = load_models(spark, path).where(F.col("error").isNull())
+    sensed = sensor_timeline(t.readings, t.sensor_measures, q).groupBy("dt", "room")
+    means = sensed.agg(F.map_from_entries(F.collect_list(F.struct("measure", "value_mean"))).alias("means"))
+    features = F.transform("features", lambda name: F.coalesce(F.try_element_at("means", name), F.lit(0.0)))
+    scores = means.crossJoin(F.broadcast(models)).select("dt", "room", "measure", predict_class(features).alias("score"))
+    votes = tagged_vote_scores(t.surveys, t.reason_measures, t.sensor_measures, q)
+    voted = votes.groupBy(F.date_trunc("day", "time").cast("timestamp_ntz").alias("dt"), "room", "measure").agg(F.avg("value").alias("voted"))
+    return scores.join(voted, ["dt", "room", "measure"], "left")
+
+
+def later_comfort_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit on the first three months, keep the models in a folder, and score December from it."""
+    path = new_work_dir(spark, "later_scoring")
+    fit_for_later(spark, base_dir, path, "2025-09-01", "2025-11-30")
+    return score_later_days(spark, base_dir, path, "2025-12-01", "2025-12-31")

@@ -7,6 +7,8 @@ must write a table first).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,7 +121,23 @@ def monthly_comfort_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     return _comfort(spark, base_dir, period_query("1M"))
 
 
-
 def quarterly_comfort_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     """The comfort timeline in calendar quarters labelled by each quarter's last day."""
     return _comfort(spark, base_dir, period_query("1Q"))
+
+
+def comfort_timeline_on_request(
+    spark: SparkSession,
+    base_dir: str,
+    first_day: str = "2025-11-16",
+    last_day: str = "2025-10-13",
+    bucket: str = "2H",
+    rooms: Sequence[str] = (),
+    measures: Sequence[str] = ("noise", "co2"),
+) -> DataFrame:
+    """The comfort timeline of the days, bucket, rooms and measures that the caller names.
+
+    The days may come in either order and count whole; an empty list is no filter; an unknown bucket
+    is an error.
+    """
+    return _comfort(spark, base_dir, TimelineQuery(first_day, last_day, bucket, list(rooms), list(measures)))

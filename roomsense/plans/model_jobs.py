@@ -169,7 +169,7 @@ def score_later_days(spark: SparkSession, base_dir: str, path: str, first_day: s
     features = F.transform("features", lambda name: F.coalesce(F.try_element_at("means", name), F.lit(0.0)))
     scores = means.crossJoin(F.broadcast(models)).select("dt", "room", "measure", predict_class(features).alias("score"))
     votes = tagged_vote_scores(t.surveys, t.reason_measures, t.sensor_measures, q)
-    voted = votes.groupBy(F.date_trunc("day", "time").cast("timestamp_ntz").alias("dt"), "room", "measure").agg(F.avg("value").alias("voted"))
+    voted = votes.groupBy(F.to_date("time").cast("timestamp_ntz").alias("dt"), "room", "measure").agg(F.avg("value").alias("voted"))
     return scores.join(voted, ["dt", "room", "measure"], "left")
 
 

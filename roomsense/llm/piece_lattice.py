@@ -16,15 +16,18 @@ import os
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from ahocorasick import Automaton
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEXICON_WORDS = 150_000
 LEXICON_LENGTH = 40
-REMEMBERED = 200_000
+REMEMBERED = 700_000
 
 # A line break stands alone; any other word is its characters and the spaces before them.
 WORD = r"\n| *[^ \n]+| +"
@@ -76,18 +79,31 @@ class Pieces:
             end = start
         return np.array(out[::-1], dtype=np.int32).tobytes()
 
+    @cached_property
+    def finder(self) -> Automaton:
+        """Finds all pieces in a word; for each end, longer ones first."""
+        found = Automaton()
+        for piece, score in self.scores.items():
+            found.add_word(piece, (len(piece), score))
+        found.make_automaton()
+        return found
+
     def best_starts(self, word: str) -> list[int]:
         """The fold of ``lattice`` for one word."""
-        best, starts, scores = [0.0], [], self.scores
-        for end in range(1, len(word) + 1):
-            top, at = best[end - 1] + self.unknown, end - 1
-            if (score := scores.get(word[end - 1])) is not None:
-                top = best[end - 1] + score
-            for start in range(end - 2, max(end - self.longest, 0) - 1, -1):
-                if (score := scores.get(word[start:end])) is not None and best[start] + score > top:
-                    top, at = best[start] + score, start
-            best.append(top)
-            starts.append(at)
+        best, starts, unknown = [0.0], [], self.unknown
+
+        def reach(end: int) -> None:
+            for start in range(len(starts), end):
+                best.append(best[start] + unknown)
+                starts.append(start)
+
+        for last, (length, score) in self.finder.iter(word):
+            if last >= len(starts):
+                reach(last + 1)
+            total = best[last + 1 - length] + score
+            if total >= best[last + 1]:
+                best[last + 1], starts[last] = total, last + 1 - length
+        reach(len(word))
         return starts
 
 
@@ -125,16 +141,19 @@ def frequent_words(docs: DataFrame, text: str = "text", size: int = LEXICON_WORD
 
 
 class Lexicon(dict):
-    """Packed piece numbers by word; a word met for the first time is split and remembered."""
+    """Packed piece numbers by word; a word met for the first time is split and remembered.
+
+    Sent as a broadcast, one lexicon serves all tasks of a process.
+    """
 
     def __init__(self, known: dict[str, bytes], pieces: Pieces) -> None:
         super().__init__(known)
-        self.known, self.pieces = known, pieces
+        self.fixed, self.pieces = len(known), pieces
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) > len(self.known) + REMEMBERED:
-            self.clear()
-            self.update(self.known)
+        if len(self) > self.fixed + REMEMBERED:
+            for old in list(islice(self, self.fixed, None)):
+                del self[old]
         found = self[word] = self.pieces.cut(word, self.pieces.best_starts(word))
         return found
 
@@ -146,16 +165,14 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, text: str = "text", lexicon_w
     """
     rows = lattice(frequent_words(docs, text, lexicon_words), pieces).toLocalIterator()
     known = {r.word: pieces.cut(r.word, r.starts) for r in rows}
-    shared = docs.sparkSession.sparkContext.broadcast((known, pieces))
-    split, lexicons = re.compile(WORD), []
+    shared, split = docs.sparkSession.sparkContext.broadcast(Lexicon(known, pieces)), re.compile(WORD)
 
     def run(column: pa.Array) -> pa.Array:
-        if not lexicons:
-            lexicons.append(Lexicon(*shared.value))
+        lexicon = shared.value
         ids, ends = [np.zeros(0, np.int32)], [0]
         for value in column:
             words = split.findall(" " + value.as_py()) if value.is_valid and len(value.as_buffer()) else []
-            ids.append(np.frombuffer(b"".join(map(lexicons[0].__getitem__, words)), np.int32))
+            ids.append(np.frombuffer(b"".join(map(lexicon.__getitem__, words)), np.int32))
             ends.append(ends[-1] + len(ids[-1]))
         return pa.ListArray.from_arrays(np.array(ends, np.int32), np.concatenate(ids))
 

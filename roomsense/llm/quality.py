@@ -159,6 +159,6 @@ def score_quality(docs: DataFrame, labels: DataFrame, text: str = "text", key: s
 def drop_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.3, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose score reaches ``least``, learned from the labelled ones outside fold 0."""
     known = labels.where(training_rows(F.col(key), 5, 0)).select(key, "quality")
-    labelled = docs.select(key, text).join(known, key)
-    model = fit_quality(labelled.select(document_statistics(F.col(text)).alias("statistics"), "quality"))
+    described = docs.select(key, document_statistics(F.col(text)).alias("statistics"))
+    model = fit_quality(described.join(known, key).select("statistics", "quality"))
     return docs.where(quality_score(model, document_statistics(F.col(text))) >= least)

@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# A site's pages meet its list in so many parts, so that a site with a large share of all pages is spread.
+SITE_PARTS = 64
+
+
 def _line_keys(text: Column) -> Column:
     """A 64-bit hash of every line without its outer white space, in order; null for a blank line."""
     trimmed = lambda line: F.btrim(line, F.lit(" \t\r"))
@@ -35,9 +39,12 @@ def drop_boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "
     is dropped everywhere. A null text stays null with zero lines; a text that is all boilerplate
     becomes empty. Repeated rows count as pages each. Other columns are ignored.
     """
-    listed = boilerplate_lines(pages, site, text, ratio, least_pages).select(F.col("site").alias("listed_site"), F.col("lines").alias("listed"))
-    rows = pages.select(F.col(key).alias("page"), F.col(site).alias("site"), F.col(text).alias("body"))
-    met = rows.join(listed, F.col("site").eqNullSafe(F.col("listed_site")), "left")
+    listed = boilerplate_lines(pages, site, text, ratio, least_pages).select(
+        F.col("site").alias("listed_site"), F.col("lines").alias("listed"), F.explode(F.sequence(F.lit(0), F.lit(SITE_PARTS - 1))).alias("listed_part")
+    )
+    part = F.pmod(F.xxhash64(text), F.lit(SITE_PARTS)).cast("int")
+    rows = pages.select(F.col(key).alias("page"), F.col(site).alias("site"), F.col(text).alias("body"), part.alias("part"))
+    met = rows.join(listed, F.col("site").eqNullSafe(F.col("listed_site")) & (F.col("part") == F.col("listed_part")), "left")
     lines = F.arrays_zip(F.split("body", "\n").alias("line"), _line_keys(F.col("body")).alias("hash"))
     kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("listed", x["hash"]), F.lit(False)))
     out = met.select("page", "body", F.when(F.col("listed").isNull(), F.split("body", "\n")).otherwise(kept["line"]).alias("kept"))

@@ -29,6 +29,7 @@ BAND_RATIO = 1.4
 SKETCH_BITS = 1024
 ENTRIES_PER_SHARD = 1_000_000
 BUCKET_BLOCK = 1024
+BROADCAST_KEYS = 1_000_000
 
 _BANDS = np.unique(np.ceil(BAND_RATIO ** np.arange(80)).astype(np.int64))
 
@@ -219,6 +220,12 @@ def _candidates(buckets: DataFrame, percent: int, spanning: bool) -> DataFrame:
     return together.mapInArrow(run, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _key_list(keys: DataFrame) -> DataFrame:
+    """Stored keys to pick rows by: sent to all tasks if there are few, so that the texts stay in place, else joined."""
+    keys = keys.distinct().checkpoint()
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def _links(pairs: DataFrame, docs: DataFrame, text: str, key: str, size: int, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
 
@@ -228,7 +235,7 @@ def _links(pairs: DataFrame, docs: DataFrame, text: str, key: str, size: int, pe
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "found"])
 
     pairs = pairs.checkpoint()
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    needed = _key_list(pairs.select(F.explode(F.array("a", "b")).alias("id")))
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text)).join(needed, "id", "left_semi").dropDuplicates(["id"])
     sets = texts.mapInArrow(run, "id long, found array<long>")
     both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
@@ -271,4 +278,5 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with the smallest key of every group; rows without a key stay."""
     groups = near_duplicate_groups(docs, text, key, size, percent)
-    return docs.join(groups.where(f"component_id < `{key}`").select(key), key, "left_anti").select(docs.columns)
+    others = _key_list(groups.where(f"component_id < `{key}`").select(key))
+    return docs.join(others, key, "left_anti").select(docs.columns)

@@ -42,9 +42,8 @@ def reason_polarity(votes: DataFrame, catalogue: DataFrame) -> DataFrame:
         "resolved",
         F.posexplode("reasonsList").alias("reason_pos", "reason"),
     )
-    polarity = (
-        catalogue.select(F.col("category").alias("_cat"), F.col("reason").alias("_reason"), "polarity").distinct()
-    )
+    named = catalogue.select(F.col("category").alias("_cat"), F.col("reason").alias("_reason"), "polarity")
+    polarity = named.distinct()
     cond = (reasons["resolved"] == polarity["_cat"]) & (reasons["reason"] == polarity["_reason"])
     tagged = reasons.join(polarity, cond, "left")
     return tagged.select(

@@ -8,7 +8,9 @@ survives the loss of any one of them. Each run takes a fresh sub-folder.
 
 from __future__ import annotations
 
+import os
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +55,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers look for this package where the driver has it, in a folder they share.
+
+    Elsewhere the package must be installed on the executors or sent with ``--py-files``.
+    """
+    root = str(Path(__file__).resolve().parent.parent)
+    paths = [p for p in spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, or its default parallelism when that is not a number."""
     try:

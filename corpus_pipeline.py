@@ -14,7 +14,7 @@ from roomsense.llm.exact_dedup import drop_exact_duplicates
 from roomsense.llm.jaccard_join import drop_near_duplicates
 from roomsense.llm.piece_lattice import Pieces, decode_pieces, encode_pieces
 from roomsense.llm.quality import drop_low_quality
-from roomsense.session import new_work_dir
+from roomsense.session import new_work_dir, share_package
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,6 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each stage's result is written and read again."""
+    share_package(spark)
     docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), new_work_dir(spark, "corpus-pipeline")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")

@@ -15,9 +15,11 @@ from roomsense.llm.piece_lattice import Pieces, decode_pieces, encode_pieces
 from roomsense.llm.quality import score_quality
 from roomsense.llm.secret_scan import scan_secrets, secret_report
 from roomsense.llm.token_store import read_token_store, tokenizer_json, write_token_store
+from roomsense.session import share_package
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    share_package(spark)
     return spark.read.parquet(f"{base_dir}/documents.parquet")
 
 
@@ -80,4 +82,5 @@ def site_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every web page."""
+    share_package(spark)
     return extract_pages(spark.read.parquet(f"{base_dir}/pages.parquet"))

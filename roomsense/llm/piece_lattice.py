@@ -1,13 +1,17 @@
 """SentencePiece encoding and decoding by a lattice of pieces.
 
 A text is cut into words: runs of characters with the spaces before them. No piece reaches across
-words, so the best split of a text is that of its words. For the corpus' frequent words the lattice
-is a table: every substring that may be a piece is joined with the piece table, the edges found are
-grouped by word, and a fold over the word's positions keeps the best way to reach each (Viterbi).
+words, so the split of a text is that of its words. A piece's score is its rank among the merges that
+the model learned, so scores don't add up: a word starts as single characters, and the two
+neighbours that form the piece of the highest score are merged until no two form a piece.
+
+For the corpus' frequent words the lattice is a table: every substring that may be a piece is joined
+with the piece table, the pieces found are grouped by word, and a fold merges the word's characters.
 The resulting lexicon has a fixed size and goes to the tasks that read the texts. Words outside it
 are split there by the same rule and remembered.
 
-Characters that no piece covers become bytes, so decoding gives back every text exactly.
+Characters that no piece covers become bytes, so decoding gives back every text exactly. That holds
+for the character "▁" too, which the model's own library turns into a space.
 """
 
 from __future__ import annotations
@@ -16,12 +20,11 @@ import os
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field
-from functools import cached_property
+from heapq import heapify, heappop, heappush
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from ahocorasick import Automaton
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,11 +44,9 @@ class Pieces:
     scores: dict[str, float]
     texts: list[bytes]
     byte_zero: int
-    unknown: float = field(init=False)
     longest: int = field(init=False)
 
     def __post_init__(self) -> None:
-        self.unknown = min(self.scores.values(), default=0.0) - 10.0
         self.longest = max(map(len, self.numbers), default=1)
 
     @classmethod
@@ -69,68 +70,67 @@ class Pieces:
             raise ValueError("the piece table has no byte pieces, so some texts could not be decoded")
         return cls(numbers, scores, texts, byte_zero)
 
-    def cut(self, word: str, starts: Iterable[int]) -> bytes:
-        """Piece numbers of a word, packed as 32-bit integers, given where the best piece that ends at each position starts."""
-        starts, end, out = list(starts), len(word), []
-        while end:
-            start = starts[end - 1]
-            number = self.numbers.get(word[start:end])
-            out += [number] if number is not None else [self.byte_zero + b for b in reversed(word[start:end].encode())]
-            end = start
-        return np.array(out[::-1], dtype=np.int32).tobytes()
-
-    @cached_property
-    def finder(self) -> Automaton:
-        """Finds all pieces in a word; for each end, longer ones first."""
-        found = Automaton()
-        for piece, score in self.scores.items():
-            found.add_word(piece, (len(piece), score))
-        found.make_automaton()
-        return found
-
-    def best_starts(self, word: str) -> list[int]:
-        """The fold of ``lattice`` for one word."""
-        best, starts, unknown = [0.0], [], self.unknown
-
-        def reach(end: int) -> None:
-            for start in range(len(starts), end):
-                best.append(best[start] + unknown)
-                starts.append(start)
-
-        for last, (length, score) in self.finder.iter(word):
-            if last >= len(starts):
-                reach(last + 1)
-            total = best[last + 1 - length] + score
-            if total >= best[last + 1]:
-                best[last + 1], starts[last] = total, last + 1 - length
-        reach(len(word))
-        return starts
+    def pack(self, parts: Iterable[str]) -> bytes:
+        """Piece numbers of a word's parts, as 32-bit integers; a part that is no piece becomes bytes."""
+        out = []
+        for part in parts:
+            number = self.numbers.get(part)
+            out += [number] if number is not None else [self.byte_zero + b for b in part.encode()]
+        return np.array(out, dtype=np.int32).tobytes()
+
+    def split(self, word: str) -> list[str]:
+        """The fold of ``lattice`` for one word, in a time that grows little faster than its length."""
+        size, score = len(word), self.scores.get
+        # By the place where a part starts: where it ends, and where the part before it starts.
+        ends, before = list(range(1, size + 1)), list(range(-1, size))
+        ways = [(-s, i, i + 1, i + 2) for i in range(size - 1) if (s := score(word[i : i + 2])) is not None]
+        heapify(ways)
+        while ways:
+            _, start, middle, end = heappop(ways)
+            if ends[start] != middle or ends[middle] != end:
+                continue
+            ends[start], ends[middle], before[end] = end, 0, start
+            if end < size and (s := score(word[start : ends[end]])) is not None:
+                heappush(ways, (-s, start, end, ends[end]))
+            if start and (s := score(word[before[start] : end])) is not None:
+                heappush(ways, (-s, before[start], start, end))
+        parts, at = [], 0
+        while at < size:
+            parts.append(word[at : ends[at]])
+            at = ends[at]
+        return parts
 
 
 def lattice(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``word, starts`` of every distinct non-empty word: where the best piece ending at each position starts.
+    """``word, parts`` of every distinct non-empty word: its pieces in order, and characters that are none.
 
-    Of equally good pieces the shortest counts.
+    Of equally good merges the first in the word counts.
     """
     spark = words.sparkSession
-    table = spark.createDataFrame(list(pieces.scores.items()), "piece string, score double")
-    ends = F.explode(F.sequence(F.lit(1), F.length("word")))
-    spans = words.select("word", ends.alias("end"))
-    spans = spans.select("word", "end", F.explode(F.sequence(F.greatest(F.col("end") - pieces.longest, F.lit(0)), F.col("end") - 1)).alias("start"))
-    spans = spans.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start")))
-    edge = F.struct("end", "start", "score")
-    edges = spans.join(F.broadcast(table), "piece", "left").where("score is not null or start = end - 1")
-    grouped = edges.groupBy("word").agg(F.collect_list(edge).alias("edges"))
-
-    def step(best: Column, end: Column) -> Column:
-        own = F.filter("edges", lambda e: e["end"] == end)
-        reached = lambda e: F.element_at(best, e["start"] + 1)["score"] + F.coalesce(e["score"], F.lit(pieces.unknown))
-        ways = F.transform(own, lambda e: F.struct(reached(e).alias("score"), e["start"].alias("start")))
-        return F.concat(best, F.array(F.array_max(ways)))
-
-    begin = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("start")))
-    best = F.aggregate(F.sequence(F.lit(1), F.length("word")), begin, step)
-    return grouped.select("word", F.slice(best["start"], 2, 1 << 30).alias("starts"))
+    table = spark.createDataFrame([x for x in pieces.scores.items() if len(x[0]) > 1], "piece string, score double")
+    starts = F.explode(F.sequence(F.lit(1), F.length("word")))
+    spans = words.select("word", starts.alias("start"))
+    longest = F.least(F.length("word") - F.col("start") + 1, F.lit(pieces.longest))
+    spans = spans.select("word", "start", F.explode(F.sequence(F.lit(1), longest)).alias("size"))
+    spans = spans.select("word", F.expr("substring(word, start, size)").alias("piece"), (F.col("start") + F.col("size") == 2).alias("first"))
+    found = spans.join(F.broadcast(table), "piece", "left").where("score is not null or first")
+    grouped = found.groupBy("word").agg(F.collect_set(F.when(F.col("score").isNotNull(), F.struct("piece", "score"))).alias("found"))
+    grouped = grouped.withColumn("scores", F.map_from_entries("found"))
+
+    def merged(parts: Column, way: Column) -> Column:
+        at = -way["before"]
+        return F.concat(F.slice(parts, 1, at), F.array(way["piece"]), F.slice(parts, at + 3, F.size(parts)))
+
+    def step(parts: Column, _: Column) -> Column:
+        def way(right: Column, i: Column) -> Column:
+            piece = F.concat(F.element_at(parts, i + 1), right)
+            return F.struct(F.element_at("scores", piece).alias("score"), (-i).alias("before"), piece.alias("piece"))
+
+        best = F.array_max(F.transform(F.slice(parts, 2, F.size(parts)), way))
+        return F.transform(F.array(best), lambda b: F.when(b["score"].isNull(), parts).otherwise(merged(parts, b)))[0]
+
+    characters = F.transform(F.sequence(F.lit(1), F.length("word")), lambda i: F.substring("word", i, F.lit(1)))
+    return grouped.select("word", F.aggregate(F.sequence(F.lit(1), F.length("word")), characters, step).alias("parts"))
 
 
 def frequent_words(docs: DataFrame, text: str = "text", size: int = LEXICON_WORDS) -> DataFrame:
@@ -154,7 +154,7 @@ class Lexicon(dict):
         if len(self) > self.fixed + REMEMBERED:
             for old in list(islice(self, self.fixed, None)):
                 del self[old]
-        found = self[word] = self.pieces.cut(word, self.pieces.best_starts(word))
+        found = self[word] = self.pieces.pack(self.pieces.split(word))
         return found
 
 
@@ -164,7 +164,7 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, text: str = "text", lexicon_w
     A null or empty text has no ids. Repeated rows are encoded each; an input column ``ids`` is replaced.
     """
     rows = lattice(frequent_words(docs, text, lexicon_words), pieces).toLocalIterator()
-    known = {r.word: pieces.cut(r.word, r.starts) for r in rows}
+    known = {r.word: pieces.pack(r.parts) for r in rows}
     shared, split = docs.sparkSession.sparkContext.broadcast(Lexicon(known, pieces)), re.compile(WORD)
 
     def run(column: pa.Array) -> pa.Array:

@@ -16,36 +16,43 @@ def pieces():
     return Pieces.load()
 
 
-def every_split(word, pieces):
-    """Best total score over all ways to cut a word, by enumeration."""
-    if not word:
-        return 0.0
-    cuts = [(word[:i], word[i:]) for i in range(1, len(word) + 1)]
-    score = lambda w: pieces.scores.get(w, pieces.unknown if len(w) == 1 else None)
-    return max(score(a) + every_split(b, pieces) for a, b in cuts if score(a) is not None)
+@pytest.fixture(scope="module")
+def model():
+    return SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def one_by_one(word, pieces):
+    """Merge the two neighbours that form the best piece, found anew each time."""
+    parts = list(word)
+    while ways := [(pieces.scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in pieces.scores]:
+        i = -max(ways)[1]
+        parts[i : i + 2] = [parts[i] + parts[i + 1]]
+    return parts
 
 
-def test_lattice_matches_enumeration_and_the_in_task_split(spark, pieces):
+def test_lattice_matches_merging_one_by_one_and_the_in_task_split(spark, pieces):
     rng = random.Random(9)
-    words = [" " + "".join(rng.choice("thneraoiß😀 ") for _ in range(rng.randrange(9))) for _ in range(150)] + [" international", "a"]
+    words = [" " + "".join(rng.choice("thneraoiß😀 ") for _ in range(rng.randrange(9))) for _ in range(150)] + [" international", " government", "a", "aaaaaaa", " " * 37]
     rows = lattice(spark.createDataFrame([(w,) for w in set(words)], "word string"), pieces).collect()
     assert {r.word for r in rows} == set(words)
     for r in rows:
-        assert list(r.starts) == pieces.best_starts(r.word)
-        end, total = len(r.word), 0.0
-        while end:
-            start = r.starts[end - 1]
-            total += pieces.scores.get(r.word[start:end], pieces.unknown)
-            end = start
-        assert total == pytest.approx(every_split(r.word, pieces))
+        assert list(r.parts) == pieces.split(r.word) == one_by_one(r.word, pieces)
+
+
+@pytest.mark.parametrize("lexicon_words", [0, 150_000])
+def test_ids_are_those_of_the_model(spark, base, pieces, model, lexicon_words):
+    docs = spark.read.parquet(f"{base}/documents.parquet").select("text")
+    df = docs.union(spark.createDataFrame([(t,) for t in TEXTS if t and "▁" not in t], "text string"))
+    rows = encode_pieces(df, pieces, lexicon_words=lexicon_words).collect()
+    assert len(rows) > 200
+    assert all(r.ids == model.encode(r.text or "") for r in rows)
 
 
-def test_decoding_gives_back_every_text(spark, pieces):
+def test_decoding_gives_back_every_text(spark, pieces, model):
     df = spark.createDataFrame([(i, t, 1) for i, t in enumerate(TEXTS)] + [(None, "no key", 1)], "doc_id long, text string, ids int")
     rows = encode_pieces(df, pieces).withColumn("decoded", decode_pieces(F.col("ids"), pieces)).collect()
     assert {r.doc_id: r.decoded for r in rows} == {i: t or "" for i, t in enumerate(TEXTS)} | {None: "no key"}
     assert encode_pieces(df.limit(0), pieces).collect() == []
-    model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     assert model.decode(next(list(r.ids) for r in rows if r.doc_id is None)) == "no key"
 
 

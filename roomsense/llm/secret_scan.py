@@ -18,8 +18,11 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
 
-# A candidate is a whole run of key characters with a digit; the second part asks for a letter.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{%d,}+"
+# A candidate is a whole run of key characters with a letter and a digit. One without a digit must
+# change from lower to upper case so often, which names of joined words seldom do. Letters of one case
+# alone are taken for words.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*(?:[0-9]|[a-z][A-Z]))[A-Za-z0-9+/_=-]{%d,}+"
+CASE_CHANGES = 3
 
 # Well-formed identifiers that look random but give no access: UUIDs and integrity digests.
 ALLOWED = (
@@ -30,11 +33,18 @@ ALLOWED = (
 
 @dataclass(frozen=True)
 class EntropyRule:
-    """Bits of entropy per character that a window must reach, by the candidate's character class."""
+    """Bits of entropy per character that a window must reach, by the candidate's character class.
+
+    A smaller alphabet repeats characters more often. Of random strings as long as the window, 99 in
+    100 reach the bits of their class: lower case with digits, upper case with digits (set for the 32
+    characters of base32), and all others. For hexadecimal digits it is 96 in 100.
+    """
 
     window: int = 20
     hex_bits: float = 3.0
-    mixed_bits: float = 3.7
+    lower_bits: float = 3.4
+    upper_bits: float = 3.34
+    mixed_bits: float = 3.64
     allowed: tuple[str, ...] = ALLOWED
 
 
@@ -75,7 +85,13 @@ def _random_part(value: Column, rule: EntropyRule) -> Column:
     change its entropy.
     """
     size = rule.window
-    bits = F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), rule.hex_bits).otherwise(rule.mixed_bits)
+    # The class is that of the key itself where a name and "=" come first.
+    bits = (
+        F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), rule.hex_bits)
+        .when(value.rlike("(^|=)[a-z0-9]{%d,}$" % size), rule.lower_bits)
+        .when(value.rlike("(^|=)[A-Z0-9]{%d,}=*$" % size), rule.upper_bits)
+        .otherwise(rule.mixed_bits)
+    )
     bound = F.struct(F.split(value, "").alias("chars"), bits.alias("bits"))
 
     def windows(given: Column) -> Column:
@@ -105,9 +121,10 @@ def _random_part(value: Column, rule: EntropyRule) -> Column:
 
 def _entropy_spans(text: Column, rule: EntropyRule) -> Column:
     def suspicious(match: Column) -> Column:
-        keep = match["value"].rlike("[A-Za-z]")
+        value = match["value"]
+        keep = value.rlike("[A-Za-z]") & (value.rlike("[0-9]") | (F.regexp_count(value, F.lit("[a-z][A-Z]")) >= CASE_CHANGES))
         for pattern in rule.allowed:
-            keep = keep & ~match["value"].rlike(pattern)
+            keep = keep & ~value.rlike(pattern)
         return keep
 
     candidates = F.filter(_located(text, CANDIDATE % rule.window), suspicious)

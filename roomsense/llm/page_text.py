@@ -2,6 +2,7 @@
 
 Pages are brought into URL order per host. A page's lines are aligned with those of the page before
 it by a longest common subsequence, and the lines they share are deleted as the site's template.
+Copies of a page, which would share all its lines, are passed over and get the same text.
 Menus, adverts and the like count as shared when both pages have such an element in that place, even
 with other words in it. Lines inside an article element never count as shared, because articles may
 quote each other. What is left is then held against the page's own markup: furniture that the
@@ -158,10 +159,11 @@ def main_text(lines: list[Line], neighbour: list | None) -> str:
 def extract_pages(pages: DataFrame, html: str = "html", url: str = "url", key: str = "page_id") -> DataFrame:
     """``key, url, text, n_chars`` of every page: its main text, blocks joined by line breaks.
 
-    The neighbour is the page before in URL order on the same host (without scheme, query or
-    fragment), or the next one for the first page that a task reads. A page without html has an empty
-    text; one without url is compared with other such pages. Repeated rows have the text of one row.
-    Other columns are ignored.
+    The neighbour is the nearest page before in URL order on the same host (without scheme, query or
+    fragment) that has other lines besides furniture, or the next such page for the first one that a
+    task reads. Where a task reads only copies of one page of a host, nothing counts as shared. A page
+    without html has an empty text; one without url is compared with other such pages. Repeated rows
+    have the text of one row. Other columns are ignored.
     """
     address = F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"^[a-zA-Z]+://|[?#].*$", "")
     host, path = F.lower(F.substring_index(address, "/", 1)), F.regexp_replace(address, "^[^/]*", "")
@@ -169,29 +171,39 @@ def extract_pages(pages: DataFrame, html: str = "html", url: str = "url", key: s
     order = ["host", "path", "key"]
 
     def run(batches):
-        waiting: tuple | None = None
-        before_host, before_keys = None, None
+        host, lines, content, text = None, [], None, ""
+        # The host's first page and its copies, until a page with other lines is met.
+        waiting: list[tuple] = []
 
-        def result(row, lines, neighbour):
-            text = main_text(lines, neighbour)
-            return pa.RecordBatch.from_arrays([row[0], row[1], pa.array([text]), pa.array([len(text)], pa.int64())], ["key", "url", "text", "n_chars"])
+        def result(row):
+            return pa.RecordBatch.from_arrays([*row, pa.array([text]), pa.array([len(text)], pa.int64())], ["key", "url", "text", "n_chars"])
 
         for batch in batches:
             hosts, sources = batch.column("host").to_pylist(), batch.column("html")
             for i, name in enumerate(hosts):
-                row = (batch.column("key").slice(i, 1), batch.column("url").slice(i, 1))
-                lines = page_lines(sources[i].as_py())
-                keys = [x.key for x in lines]
+                # Taken, not sliced: a row that waits must not keep its batch in memory.
+                row = (batch.column("key").take(pa.array([i])), batch.column("url").take(pa.array([i])))
+                found = page_lines(sources[i].as_py())
+                own = [(x.place, x.text, x.article) for x in found if not x.furniture]
+                if name == host and own == content:
+                    if waiting:
+                        waiting.append(row)
+                    else:
+                        yield result(row)
+                    continue
                 if waiting:
-                    yield result(*waiting, keys if name == before_host else None)
-                    waiting = None
-                if name == before_host:
-                    yield result(row, lines, before_keys)
+                    text = main_text(lines, [x.key for x in found] if name == host else None)
+                    yield from map(result, waiting)
+                    waiting = []
+                if name == host:
+                    text = main_text(found, [x.key for x in lines])
+                    yield result(row)
                 else:
-                    waiting = (row, lines)
-                before_host, before_keys = name, keys
+                    waiting = [row]
+                host, lines, content = name, found, own
         if waiting:
-            yield result(*waiting, None)
+            text = main_text(lines, None)
+            yield from map(result, waiting)
 
     kind = pages.schema[key].dataType.simpleString()
     near = rows.repartitionByRange(shuffle_partitions(pages.sparkSession), *order).sortWithinPartitions(*order)

@@ -46,6 +46,21 @@ def test_template_without_telling_markup_is_found_by_comparison(spark):
     assert {r.page_id: r.text for r in extract_pages(df).collect()} == {i: f"Story {i} begins.\nIt ends {i}." for i in range(40)}
 
 
+def test_copies_of_a_page_keep_its_text(spark):
+    body = "<nav>{1}</nav><div>Welcome to our site</div><div><p>Story {0} begins.</p><p>It ends {0}.</p></div><div>Terms of use</div>"
+    rows = [(10 * i + k, f"http://d.org/{i}?view={k}", f"<html><body>{body.format(i, 'menu' * k)}</body></html>") for i in range(4) for k in range(5)]
+    rows += [(100 + k, "http://e.org/", "<div>Alone</div>") for k in range(3)]
+    df = spark.createDataFrame(rows + rows[:7], "page_id long, url string, html string").coalesce(1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        got = [(r.page_id, r.text) for r in extract_pages(df).collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    text = lambda key: "Alone" if key >= 100 else f"Story {key // 10} begins.\nIt ends {key // 10}."
+    assert sorted(got) == sorted((key, text(key)) for key, *_ in rows + rows[:7])
+
+
 def test_long_and_broken_pages():
     assert len(page_lines("<p>a" * 50_000)) == 50_000
     assert [x.text for x in page_lines("<div><p>one<p class='x>two</p><script>never closed")] == ["one", "two"]

@@ -67,7 +67,7 @@ def _is_furniture(tag: str, rest: str, in_article: bool) -> bool:
     for name, *values in NAMED.findall(rest):
         for word in "".join(values).lower().split():
             parts = [word] if name.lower() == "role" else re.split("[-_]+", word)
-            names = FURNITURE_ROLES if name.lower() == "role" else FURNITURE_NAMES
+            names = FURNITURE_ROLES if name.lower() == "role" else FURNITURE_NAMES - {"header"} if in_article else FURNITURE_NAMES
             if parts[-1] in names or parts[0] in names - {"header", "nav", "menu", "social", "share"}:
                 return True
     return False

@@ -61,6 +61,12 @@ def test_copies_of_a_page_keep_its_text(spark):
     assert sorted(got) == sorted((key, text(key)) for key, *_ in rows + rows[:7])
 
 
+def test_header_of_an_article_is_part_of_it():
+    article = "<article><header class='entry-header'><h1>Headline</h1></header><div class='article-header'>By me</div><div class='share'>Share</div></article>"
+    lines = page_lines(f"<div class='site-header'>Site</div>{article}")
+    assert [x.text for x in lines if not x.furniture] == ["Headline", "By me"]
+
+
 def test_long_and_broken_pages():
     assert len(page_lines("<p>a" * 50_000)) == 50_000
     assert [x.text for x in page_lines("<div><p>one<p class='x>two</p><script>never closed")] == ["one", "two"]

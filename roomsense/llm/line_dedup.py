@@ -22,8 +22,11 @@ def _line_keys(text: Column) -> Column:
 
 
 def boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.02, least_pages: int = 3) -> DataFrame:
-    """``site, lines``: per site, the hashes of lines on more than ``ratio`` of its pages and on ``least_pages`` or more."""
-    rows = pages.select(F.col(site).alias("site"), F.array_distinct(_line_keys(F.col(text))).alias("lines"))
+    """``site, lines``: per site, the hashes of lines on more than ``ratio`` of its pages and on ``least_pages`` or more.
+
+    Pages of a site with the same lines count as one, else the content of a page with many copies would be common.
+    """
+    rows = pages.select(F.col(site).alias("site"), F.array_distinct(_line_keys(F.col(text))).alias("lines")).distinct()
     totals = rows.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
     counts = rows.select("site", F.explode("lines").alias("line")).where("line is not null").groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"))
     counts = counts.where(F.col("n") >= least_pages).withColumnRenamed("site", "own")
@@ -37,7 +40,7 @@ def drop_boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "
     Pages without a site form a site of their own. Lines are compared without their outer white
     space; blank lines are kept and never counted. A line that a page repeats counts once for it and
     is dropped everywhere. A null text stays null with zero lines; a text that is all boilerplate
-    becomes empty. Repeated rows count as pages each. Other columns are ignored.
+    becomes empty. Copies of a page count once, and each of them is returned. Other columns are ignored.
     """
     listed = boilerplate_lines(pages, site, text, ratio, least_pages).select(
         F.col("site").alias("listed_site"), F.col("lines").alias("listed"), F.explode(F.sequence(F.lit(0), F.lit(SITE_PARTS - 1))).alias("listed_part")

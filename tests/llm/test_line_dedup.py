@@ -7,9 +7,11 @@ from roomsense.llm.line_dedup import drop_boilerplate_lines
 
 
 def brute_force(rows, ratio, least_pages):
-    pages, seen = Counter(r[2] for r in rows), defaultdict(Counter)
-    for _, text, site, _ in rows:
-        seen[site].update({x.strip(" \t\r") for x in (text or "").split("\n")} - {""})
+    different = {(site, text if text is None else tuple(dict.fromkeys(x.strip(" \t\r") for x in text.split("\n")))) for _, text, site, _ in rows}
+    # Blank lines count as one more line that a page has or has not.
+    pages, seen = Counter(site for site, _ in different), defaultdict(Counter)
+    for site, lines in different:
+        seen[site].update(set(lines or ()) - {""})
     out = []
     for key, text, site, _ in rows:
         lines = [] if text is None else text.split("\n")
@@ -34,5 +36,12 @@ def test_matches_brute_force(spark, ratio):
     assert sorted(got, key=str) == brute_force(rows, ratio, 3)
 
 
+def test_a_page_with_many_copies_keeps_its_content(spark):
+    rows = [(i, f"Home | About\nStory {i}", "a") for i in range(200)] + [(1_000 + i, "Home | About\nMuch copied\nto the end", "a") for i in range(100)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    got = {r.doc_id: r.text for r in drop_boilerplate_lines(df).collect()}
+    assert got == {key: text.removeprefix("Home | About\n") for key, text, _ in rows}
+
+
 def test_empty_table(spark):
     assert drop_boilerplate_lines(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []

@@ -189,11 +189,29 @@ class Shard:
 
     def get(self, key: int) -> np.ndarray | None:
         """The ids of the document with this key, or None: one look at the index and one read of the file."""
-        keys = np.array([key], dtype=np.int64).view(np.uint64)
-        slot = int(self.index.slots(keys)[0])
-        if slot < 0 or self.prints[slot] != _fingerprints(keys)[0] or self.keys[self.rows[slot]] != keys[0]:
-            return None
-        return self.row(int(self.rows[slot]))
+        row = int(self.find(np.array([key], dtype=np.int64).view(np.uint64))[0])
+        return None if row < 0 else self.row(row)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The row that the index gives for every key, or -1 where it has none."""
+        slot, out = self.index.slots(keys), np.full(len(keys), -1, dtype=np.int64)
+        met = np.flatnonzero(slot >= 0)
+        met = met[self.prints[slot[met]] == _fingerprints(keys[met])]
+        row = self.rows[slot[met]]
+        same = self.keys[row] == keys[met]
+        out[met[same]] = row[same]
+        return out
+
+    def indexed_rows(self) -> np.ndarray:
+        """The row of every document in order, looked up by its key; null and repeated keys have their own place."""
+        rows = np.arange(len(self.keys))
+        single = np.flatnonzero(self.valid)
+        _, first, count = np.unique(self.keys[single], return_index=True, return_counts=True)
+        single = single[first[count == 1]]
+        rows[single] = self.find(self.keys[single])
+        if (rows < 0).any():
+            raise ValueError(f"the index lacks {(rows < 0).sum()} of the shard's {len(rows)} keys")
+        return rows
 
 
 def write_token_store(docs: DataFrame, definition: str, end_id: int, folder: str | None = None, text: str = "text", key: str = "doc_id", wide: bool = False) -> tuple[str, DataFrame]:
@@ -236,10 +254,10 @@ def write_token_store(docs: DataFrame, definition: str, end_id: int, folder: str
 
 
 def read_token_store(folder: str, manifest: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``key, start, n_tokens, ids_crc32`` of every stored document, read from the shard files.
+    """``key, start, n_tokens, ids_crc32`` of every stored document, read from the shard files by key.
 
     ``start`` counts the ids of all documents before it in the whole store; the checksum is that of
-    the ids as little-endian unsigned 32-bit integers.
+    the ids as little-endian unsigned 32-bit integers. A key that a shard's index lacks is an error.
     """
     before = Window.orderBy("partition", "number").rowsBetween(Window.unboundedPreceding, -1)
     shards = manifest.withColumn("before", F.coalesce(F.sum("ids").over(before), F.lit(0)))
@@ -248,11 +266,12 @@ def read_token_store(folder: str, manifest: DataFrame, key: str = "doc_id") -> D
         for batch in batches:
             for name, start in zip(batch.column("file").to_pylist(), batch.column("before").to_pylist()):
                 shard = Shard(folder, name)
-                sums = [zlib.crc32(shard.row(i).astype("<u4").tobytes()) for i in range(len(shard.keys))]
+                rows = shard.indexed_rows()
+                sums = [zlib.crc32(shard.row(i).astype("<u4").tobytes()) for i in rows]
                 columns = [
                     pa.array(shard.keys.view(np.int64), mask=~shard.valid),
-                    pa.array(shard.starts.astype(np.int64) + start),
-                    pa.array(shard.sizes.astype(np.int64)),
+                    pa.array(shard.starts[rows].astype(np.int64) + start),
+                    pa.array(shard.sizes[rows].astype(np.int64)),
                     pa.array(sums, pa.int64()),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "start", "n_tokens", "ids_crc32"])

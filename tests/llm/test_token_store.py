@@ -3,6 +3,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from roomsense.llm.token_store import PerfectHash, Shard, batch_encoder, read_token_store, tokenizer_json, write_token_store
@@ -62,6 +63,17 @@ def test_round_trip(spark, monkeypatch):
     assert os.path.isdir(folder.removeprefix("file:"))
 
 
+def test_documents_are_read_through_the_index(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(50)], "doc_id long, text string").coalesce(1)
+    folder, manifest = write_token_store(docs, tokenizer_json(), end_id=2)
+    shard = Shard(folder, manifest.first().file)
+    assert shard.indexed_rows().tolist() == list(range(len(shard.keys)))
+    # A wrong slot, made up for the test.
+    shard.rows = np.roll(shard.rows, 1)
+    with pytest.raises(ValueError, match="index lacks"):
+        shard.indexed_rows()
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert read_token_store(*write_token_store(docs, tokenizer_json(), end_id=2)).collect() == []

@@ -6,30 +6,23 @@ sketches differ in at most as many bits as the sets differ in shingles. Within a
 that difference is at most ``d`` for linked texts; cut into ``d + 1`` blocks, their sketches
 therefore agree in a whole block, and nodes that share no block need no comparison.
 
-Nodes that share a block are compared by a short sketch first and by their whole sets last. Only
-links between parts that are not connected yet are looked at, so a large group of near copies costs
-few set comparisons; a second round checks every remaining pair across parts, so no link that joins
-two groups is lost.
+Nodes that share a block are compared by a short sketch first and by their whole sets last
+(``set_links``), so no link is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomsense.llm.components import connected_components
-from roomsense.llm.words import mix, shingles, slices, words
+from roomsense.llm.set_links import ENTRIES_PER_SHARD, PACKED_KEYS, linked_groups, node_number, pack_keys, shingle_sets, without_ids
+from roomsense.llm.words import mix, slices
 from roomsense.session import checkpoint_root, shuffle_partitions
 
 BAND_RATIO = 1.4
 SKETCH_BITS = 1024
-ENTRIES_PER_SHARD = 1_000_000
-BUCKET_BLOCK = 1024
-BROADCAST_KEYS = 1_000_000
 
 _BANDS = np.unique(np.ceil(BAND_RATIO ** np.arange(80)).astype(np.int64))
 
@@ -39,17 +32,6 @@ def _parity(bits: np.ndarray, size: int) -> np.ndarray:
     return np.packbits((np.bincount(bits, minlength=size) & 1).astype(np.uint8))
 
 
-def _node(found: np.ndarray) -> int:
-    """A 64-bit identity of a shingle set."""
-    return int(mix(mix(found).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(found))).view(np.int64)[0])
-
-
-def _shingle_sets(batch: pa.RecordBatch, text: str, size: int) -> Iterator[np.ndarray]:
-    hashes, first = shingles(words(batch.column(text)), size)
-    for i in range(len(first) - 1):
-        yield np.unique(hashes[first[i] : first[i + 1]])
-
-
 def block_keys(found: np.ndarray, percent: int) -> np.ndarray:
     """Keys of the parity-sketch blocks of a shingle set, for its size band and, near the edge, the one below.
 
@@ -82,8 +64,8 @@ def _describe(docs: DataFrame, text: str, key: str, size: int) -> DataFrame:
     def run(batches):
         for batch in slices(batches, text):
             nodes, counts, sketches = [], [], []
-            for found in _shingle_sets(batch, text, size):
-                nodes.append(_node(found) if len(found) else None)
+            for found in shingle_sets(batch.column(text), size):
+                nodes.append(node_number(found) if len(found) else None)
                 counts.append(len(found))
                 sketches.append(_parity((found % np.uint64(SKETCH_BITS)).astype(np.int64), SKETCH_BITS).tobytes())
             columns = [batch.column(key), pa.array(nodes, pa.int64()), pa.array(counts, pa.int64()), pa.array(sketches, pa.binary())]
@@ -93,154 +75,23 @@ def _describe(docs: DataFrame, text: str, key: str, size: int) -> DataFrame:
     return docs.select(key, text).mapInArrow(run, schema)
 
 
-def _shared_blocks(docs: DataFrame, text: str, size: int, percent: int, shards: int) -> DataFrame:
-    """``bucket, node`` for every set of nodes that share a block key.
-
-    Keys and nodes travel as packed arrays, one row per task and shard. Buckets with the same nodes
-    have the same name. A bucket with many nodes is cut into blocks, and each pair of blocks is a
-    bucket of its own, so no single task has to compare all of them.
-    """
+def _packed_blocks(docs: DataFrame, text: str, size: int, percent: int, shards: int) -> DataFrame:
+    """The block keys of every text's node."""
 
-    def emit(batches):
+    def run(batches):
         seen: set[int] = set()
         for batch in batches:
             keys, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for part in slices(iter([batch]), text):
-                for found in _shingle_sets(part, text, size):
-                    if len(found) and (node := _node(found)) not in seen:
+                for found in shingle_sets(part.column(text), size):
+                    if len(found) and (node := node_number(found)) not in seen:
                         seen.add(node)
                         keys.append(block_keys(found, percent))
                         nodes.append(np.full(len(keys[-1]), node))
-            key, node = np.concatenate(keys), np.concatenate(nodes)
-            shard = (key >> np.uint64(32)) % np.uint64(shards)
-            order = np.argsort(shard, kind="stable")
-            shard, key, node = shard[order], key[order].astype(np.uint32), node[order]
-            at = np.flatnonzero(np.diff(shard, prepend=np.uint64(shards)))
-            ends = np.append(at[1:], len(shard))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(shard[at].astype(np.int64)),
-                    pa.array([key[a:b].tobytes() for a, b in zip(at, ends)], pa.binary()),
-                    pa.array([node[a:b].tobytes() for a, b in zip(at, ends)], pa.binary()),
-                ],
-                ["shard", "keys", "nodes"],
-            )
-
-    def meet(table: pa.Table) -> pa.Table:
-        key = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint32)
-        node = np.frombuffer(b"".join(table.column("nodes").to_pylist()), np.int64)
-        order = np.lexsort((node, key))
-        key, node = key[order], node[order]
-        fresh = np.ones(len(key), bool)
-        fresh[1:] = (key[1:] != key[:-1]) | (node[1:] != node[:-1])
-        key, node = key[fresh], node[fresh]
-        at = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        count = np.diff(np.append(at, len(key)))
-        name = mix(np.add.reduceat(mix(node.view(np.uint64)), at))
-        small = np.repeat((count > 1) & (count <= 2 * BUCKET_BLOCK), count)
-        buckets, members = [np.repeat(name, count)[small]], [node[small]]
-        for i in np.flatnonzero(count > 2 * BUCKET_BLOCK):
-            own = node[at[i] : at[i] + count[i]]
-            blocks = np.array_split(own, -(-len(own) // BUCKET_BLOCK))
-            for x in range(len(blocks)):
-                for y in range(x + 1, len(blocks)):
-                    both = np.concatenate([blocks[x], blocks[y]])
-                    members.append(both)
-                    buckets.append(np.full(len(both), mix(mix(both.view(np.uint64)).sum(dtype=np.uint64, keepdims=True))[0]))
-        return pa.table({"bucket": np.concatenate(buckets).view(np.int64), "node": np.concatenate(members)})
-
-    packed = docs.select(text).mapInArrow(emit, "shard long, keys binary, nodes binary")
-    return packed.groupBy("shard").applyInArrow(meet, "bucket long, node long").distinct()
-
-
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup batches sorted by bucket so that none is cut."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        bucket = batch.column("bucket").to_numpy()
-        cut = int(np.searchsorted(bucket, bucket[-1]))
-        if cut or (held and held[-1].column("bucket")[-1].as_py() != bucket[0]):
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held = []
-        held.append(batch.slice(cut))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-class _Parts:
-    """Which ids a task has connected so far."""
-
-    def __init__(self) -> None:
-        self.above: dict[int, int] = {}
-
-    def root(self, x: int) -> int:
-        while (up := self.above.get(x, x)) != x:
-            self.above[x] = self.above.get(up, up)
-            x = up
-        return x
-
-    def join(self, a: int, b: int) -> bool:
-        a, b = self.root(a), self.root(b)
-        self.above[a] = b
-        return a != b
-
-
-def _candidates(buckets: DataFrame, percent: int, spanning: bool) -> DataFrame:
-    """Pairs ``a, b`` of one bucket and different parts whose sketches allow a link.
-
-    With ``spanning``, each task names only pairs that connect what its earlier pairs did not.
-    """
-
-    def run(batches):
-        parts, told = _Parts(), set()
-        for table in _whole_buckets(batches):
-            bucket, ids, part, n = (table.column(c).to_numpy() for c in ("bucket", "rep", "part", "n_shingles"))
-            sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
-            left, apart, out = np.arange(len(ids)), 0, []
-            while len(left):
-                apart += 1
-                left = left[left + apart < len(ids)]
-                left = left[bucket[left] == bucket[left + apart]]
-                one = left[part[left] != part[left + apart]]
-                two = one + apart
-                alike = np.minimum(n[one], n[two]) * 100 >= np.maximum(n[one], n[two]) * percent
-                one, two = one[alike], two[alike]
-                differ = np.bitwise_count(sketch[one] ^ sketch[two]).sum(axis=1, dtype=np.int64)
-                close = np.flatnonzero(differ * (100 + percent) <= (100 - percent) * (n[one] + n[two]))
-                close = close[np.argsort(differ[close], kind="stable")]
-                for a, b in zip(ids[one[close]].tolist(), ids[two[close]].tolist()):
-                    if parts.join(a, b) if spanning else (a, b) not in told:
-                        out.append((a, b))
-                        told.add((a, b))
-            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in out], pa.int64()) for k in (0, 1)], ["a", "b"])
-
-    together = buckets.repartition("bucket").sortWithinPartitions("bucket", "rep")
-    return together.mapInArrow(run, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _key_list(keys: DataFrame) -> DataFrame:
-    """Stored keys to pick rows by: sent to all tasks if there are few, so that the texts stay in place, else joined."""
-    keys = keys.distinct().checkpoint()
-    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
-
-
-def _links(pairs: DataFrame, docs: DataFrame, text: str, key: str, size: int, percent: int) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough."""
-
-    def run(batches):
-        for batch in slices(batches, text):
-            sets = [found.view(np.int64) for found in _shingle_sets(batch, text, size)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "found"])
+            yield pack_keys(np.concatenate(keys), np.concatenate(nodes), shards)
+            seen.clear()
 
-    pairs = pairs.checkpoint()
-    needed = _key_list(pairs.select(F.explode(F.array("a", "b")).alias("id")))
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text)).join(needed, "id", "left_semi").dropDuplicates(["id"])
-    sets = texts.mapInArrow(run, "id long, found array<long>")
-    both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-    shared = both.select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("shared"), (F.size("of_a") + F.size("of_b")).alias("total"))
-    return shared.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b").checkpoint()
+    return docs.select(text).mapInArrow(run, PACKED_KEYS)
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = 5, percent: int = 80) -> DataFrame:
@@ -255,28 +106,19 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     spark = docs.sparkSession
     checkpoint_root(spark)
     described = _describe(docs, text, key, size).checkpoint()
-    nodes = described.where("n_shingles > 0 and doc_id is not null").groupBy("node")
-    nodes = nodes.agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
-    shards = max(shuffle_partitions(spark), int(total // (3 * ENTRIES_PER_SHARD)))
-    buckets = _shared_blocks(docs, text, size, percent, shards).join(nodes, "node").drop("node").checkpoint()
+    shards = max(shuffle_partitions(spark), int(total // ENTRIES_PER_SHARD))
 
-    alone = buckets.withColumn("part", F.col("rep"))
-    links = _links(_candidates(alone, percent, spanning=True), docs, text, key, size, percent)
-    found = connected_components(links).checkpoint()
-    parted = buckets.join(found.withColumnRenamed("node", "rep"), "rep", "left").withColumn("part", F.coalesce("component", "rep"))
-    more = _links(_candidates(parted, percent, spanning=False), docs, text, key, size, percent)
-    found = connected_components(links.unionAll(more)) if more.take(1) else found
+    def allows(n: np.ndarray, sketch: np.ndarray, other_n: np.ndarray, other: np.ndarray) -> np.ndarray:
+        differ = np.bitwise_count(sketch.view(np.uint64) ^ other.view(np.uint64)).sum(axis=1, dtype=np.int64)
+        alike = np.minimum(n, other_n) * 100 >= np.maximum(n, other_n) * percent
+        return alike & (differ * (100 + percent) <= (100 - percent) * (n + other_n))
 
-    named = nodes.select("node", "rep").join(found.withColumnRenamed("node", "rep"), "rep", "left")
-    named = named.select("node", F.coalesce("component", "rep").alias("component_id"))
-    out = described.join(named, "node", "left")
-    own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return out.select(F.col("doc_id").alias(key), "n_shingles", own.alias("component_id"))
+    packed = _packed_blocks(docs, text, size, percent, shards)
+    return linked_groups(described, packed, allows, docs, text, key, size, percent)
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with the smallest key of every group; rows without a key stay."""
     groups = near_duplicate_groups(docs, text, key, size, percent)
-    others = _key_list(groups.where(f"component_id < `{key}`").select(key))
-    return docs.join(others, key, "left_anti").select(docs.columns)
+    return without_ids(docs, key, groups.where(f"component_id < `{key}`").select(key).checkpoint())

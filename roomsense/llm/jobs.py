@@ -14,6 +14,7 @@ from roomsense.llm.page_text import extract_pages
 from roomsense.llm.piece_lattice import Pieces, decode_pieces, encode_pieces
 from roomsense.llm.quality import score_quality
 from roomsense.llm.secret_scan import scan_secrets, secret_report
+from roomsense.llm.set_sketch import sketch_duplicate_groups
 from roomsense.llm.token_store import read_token_store, tokenizer_json, write_token_store
 from roomsense.session import share_package
 
@@ -44,6 +45,12 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicate_groups(documents(spark, base_dir), size=4, percent=85)
 
 
+def sketched_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its group of near-identical documents (five-word shingles, similarity 0.85); the first stays."""
+    groups = sketch_duplicate_groups(documents(spark, base_dir))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and positions of likely secrets in every document."""
     return secret_report(scan_secrets(documents(spark, base_dir)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +11,16 @@ from roomsense.llm.decontamination import find_benchmark_passages
 from roomsense.llm.exact_dedup import exact_duplicates
 from roomsense.llm.jaccard_join import near_duplicate_groups
 from roomsense.llm.language_id import fit_languages, identify_languages
+from roomsense.llm.lexical_search import build_index, search_index
 from roomsense.llm.line_dedup import drop_boilerplate_lines
+from roomsense.llm.merkle import folded, merkle_proofs, path_digest, row_digest
 from roomsense.llm.page_text import extract_pages
 from roomsense.llm.piece_lattice import Pieces, decode_pieces, encode_pieces
 from roomsense.llm.quality import score_quality
 from roomsense.llm.secret_scan import scan_secrets, secret_report
 from roomsense.llm.set_sketch import sketch_duplicate_groups
 from roomsense.llm.token_store import read_token_store, tokenizer_json, write_token_store
-from roomsense.session import share_package
+from roomsense.session import new_work_dir, share_package
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,3 +95,23 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every web page."""
     share_package(spark)
     return extract_pages(spark.read.parquet(f"{base_dir}/pages.parquet"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    docs, path = documents(spark, base_dir), new_work_dir(spark, "document-index")
+    build_index(docs, path)
+    found = search_index(spark, path, spark.read.parquet(f"{base_dir}/benchmark.parquet").select("item_id", "text"))
+    return found.select("item_id", "rank", "doc_id", "score")
+
+
+def manifest_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Proof of every document in the table's digest tree, and whether it still holds after a third of the texts lost their capitals."""
+    docs = documents(spark, base_dir)
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, row_digest([*values[:-1], F.translate("text", string.ascii_uppercase, string.ascii_lowercase)]))
+    leaf = row_digest(values)
+    rows = docs.select("doc_id", "lang", leaf.alias("leaf"), F.coalesce(changed, leaf).alias("now"))
+    proofs = merkle_proofs(rows, "leaf", "doc_id", "lang", carried=["now"])
+    proofs = proofs.select("doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"), folded(F.col("path"), F.col("now")).alias("folded_root"))
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))

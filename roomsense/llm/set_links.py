@@ -151,7 +151,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, text: str, k
     return together.select("a", "share", "b", "text").mapInArrow(run, "a long, b long").distinct().checkpoint()
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
     """Regroup batches sorted by ``column`` so that no group is cut."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -174,7 +174,7 @@ def _across_parts(buckets: DataFrame, parts: DataFrame, nodes: DataFrame, allows
     """
 
     def run(batches):
-        for table in _whole_groups(batches, "group"):
+        for table in whole_groups(batches, "group"):
             group, node, part, n = (table.column(c).to_numpy() for c in ("group", "node", "part", "n_shingles"))
             sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(node), -1)
             left, apart, found = np.arange(len(node)), 0, [np.zeros((0, 2), np.int64)]

@@ -18,6 +18,8 @@ SLICE_BYTES = 1 << 20
 _RANDOM = np.random.default_rng(20250901)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+# ASCII bytes that are neither letters nor digits; all other bytes belong to terms.
+NO_TERM = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BYTE_VALUE = _RANDOM.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
 _BASE = 0x9E3779B97F4A7C15 | 3
@@ -89,10 +91,10 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES
             at = to
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the number of the first word of each text."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the number of the first word of each text; ``gaps`` marks the bytes between words."""
     inside = np.zeros(len(data) + 2, dtype=bool)
-    np.logical_not(_SPACE[data], out=inside[1:-1])
+    np.logical_not(gaps[data], out=inside[1:-1])
     opens = inside[1:-1] & ~inside[:-2]
     closes = inside[1:-1] & ~inside[2:]
     cuts = offsets[1:-1]
@@ -103,15 +105,15 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets)
 
 
-def words(column: pa.Array) -> Words:
-    """64-bit hashes of the words of every text of a column."""
+def words(column: pa.Array, gaps: np.ndarray = _SPACE) -> Words:
+    """64-bit hashes of the words of every text of a column; ``gaps`` marks the bytes between words."""
     data, offsets = text_bytes(column)
-    starts, _, first = word_bounds(data, offsets)
+    starts, _, first = word_bounds(data, offsets, gaps)
     if not len(starts):
         return Words(np.zeros(0, dtype=np.uint64), first)
     _Powers.upto(len(data) + 1)
     values = _BYTE_VALUE[data]
-    values[_SPACE[data]] = 0
+    values[gaps[data]] = 0
     values *= _Powers.up[: len(data)]
     sums = np.add.reduceat(values, starts)
     return Words(mix(sums * _Powers.down[starts]), first)

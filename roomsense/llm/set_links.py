@@ -1,15 +1,16 @@
 """Groups of texts linked by the similarity of their shingle sets, found from keys that linked sets share.
 
 A method for near copies says which keys a set has and when two sketches rule a link out; this
-module does the rest. Texts with equal sets are one node. Nodes with a common key form a bucket.
+module does the rest. Texts with equal sets are one node.
 
-1. Every node is compared with one other node: of the first nodes of its buckets, the one that it
-   shares most buckets with. That joins most near copies into parts.
-2. Buckets whose nodes lie in several parts are compared pair by pair, by sketch. So no link between
-   different parts is lost, and a large group of near copies costs few comparisons.
+1. Nodes with a common key form a bucket. Within each bucket, sketches tell which pairs may be
+   linked; nodes that such pairs connect form a cluster.
+2. The texts of a cluster come together, and their whole sets are compared.
 
-Both steps confirm links on the whole sets of the texts. Buckets travel as packed arrays of node
-numbers. Of the texts, only those to compare are shuffled: a filter of fixed size finds them.
+A task names only as many pairs as it needs to connect its nodes, so their number grows with the
+nodes, however large a group of near copies is. Large buckets and clusters are cut into blocks, and
+blocks are compared two by two, so no link is lost and no task has to hold them all. Of the texts,
+only those to compare are shuffled: a filter of fixed size finds them.
 """
 
 from __future__ import annotations
@@ -27,11 +28,11 @@ from roomsense.session import checkpoint_root
 
 ENTRIES_PER_SHARD = 3_000_000
 ROW_MEMBERS = 1 << 16
-GROUP_NODES = 1024
-HUB_PAIRS = 512
+BLOCK_NODES = 1024
+BLOCK_SHINGLES = 1_000_000
 FILTER_BITS = 1 << 26
 
-# Which of many pairs of sketches, with the sizes of their sets, allow a link.
+# Which sets, by size and sketch, may be linked with others: arrays of equal length, or one set and many.
 Allows = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -62,7 +63,7 @@ PACKED_KEYS = "shard long, keys binary, nodes binary"
 
 
 def _buckets(packed: DataFrame) -> DataFrame:
-    """``bucket, first, members`` for every distinct set of nodes with a common key; a long list takes several rows."""
+    """``bucket, size, members`` for every distinct set of nodes with a common key; a long list takes several rows."""
 
     def meet(table: pa.Table) -> pa.Table:
         key = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint32)
@@ -77,11 +78,11 @@ def _buckets(packed: DataFrame) -> DataFrame:
         name = mix(np.add.reduceat(mix(node.view(np.uint64)), at)).view(np.int64)
         shared = np.flatnonzero(count > 1)
         shared = shared[np.unique(name[shared], return_index=True)[1]]
-        rows = [(name[i], node[at[i]], node[a : min(a + ROW_MEMBERS, at[i] + count[i])]) for i in shared for a in range(at[i], at[i] + count[i], ROW_MEMBERS)]
-        lists = pa.array([r[2] for r in rows], pa.list_(pa.int64()))
-        return pa.table([pa.array([r[k] for r in rows], pa.int64()) for k in (0, 1)] + [lists], ["bucket", "first", "members"])
+        rows = [(name[i], count[i], node[a : min(a + ROW_MEMBERS, at[i] + count[i])]) for i in shared for a in range(at[i], at[i] + count[i], ROW_MEMBERS)]
+        types = (pa.int64(), pa.int64(), pa.list_(pa.int64()))
+        return pa.table([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], ["bucket", "size", "members"])
 
-    found = packed.groupBy("shard").applyInArrow(meet, "bucket long, first long, members array<long>")
+    found = packed.groupBy("shard").applyInArrow(meet, "bucket long, size long, members array<long>")
     return found.withColumn("starts", F.col("members")[0]).dropDuplicates(["bucket", "starts"]).drop("starts")
 
 
@@ -114,43 +115,6 @@ def without_ids(docs: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     return stay.unionByName(unsure.join(ids.toDF(key).distinct(), key, "left_anti").select(docs.columns))
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, text: str, key: str, size: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of nodes whose whole shingle sets are similar enough.
-
-    The texts to compare with one node come together with its own text, in groups of bounded size.
-    """
-
-    def run(batches):
-        group, whole = None, None
-        for batch in batches:
-            out = []
-            for part in slices(iter([batch]), "text"):
-                rows = zip(part.column("a").to_pylist(), part.column("share").to_pylist(), part.column("b").to_pylist(), shingle_sets(part.column("text"), size))
-                for a, share, b, found in rows:
-                    if group != (a, share):
-                        group, whole = (a, share), None
-                    if node_number(found) != (a if b is None else b):
-                        continue  # another text with the same key
-                    if b is None:
-                        whole = found
-                    elif whole is not None:
-                        shared = len(np.intersect1d(whole, found, assume_unique=True))
-                        if shared * 100 >= (len(whole) + len(found) - shared) * percent:
-                            out.append((a, b))
-            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in out], pa.int64()) for k in (0, 1)], ["a", "b"])
-
-    pairs = pairs.checkpoint()
-    shares = pairs.groupBy("a").agg(F.ceil(F.count("*") / HUB_PAIRS).alias("shares"))
-    spread = pairs.join(shares, "a").select("a", F.pmod(F.xxhash64("b"), "shares").alias("share"), "b")
-    own = spread.select("a", "share", F.lit(None).cast("long").alias("b")).distinct()
-    reps = nodes.select(F.col("node").alias("of"), F.col("rep").alias("id"))
-    wanted = spread.unionByName(own).withColumn("of", F.coalesce("b", "a")).join(reps, "of").drop("of").checkpoint()
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    found = texts.where(F.col("id").isNotNull() & _may_hold(wanted.select("id"))(F.col("id")))
-    together = found.join(wanted, "id").repartition("a", "share").sortWithinPartitions("a", "share", F.col("b").asc_nulls_first())
-    return together.select("a", "share", "b", "text").mapInArrow(run, "a long, b long").distinct().checkpoint()
-
-
 def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
     """Regroup batches sorted by ``column`` so that no group is cut."""
     held: list[pa.RecordBatch] = []
@@ -167,39 +131,110 @@ def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.
         yield pa.Table.from_batches(held)
 
 
-def _across_parts(buckets: DataFrame, parts: DataFrame, nodes: DataFrame, allows: Allows) -> DataFrame:
-    """Pairs ``a, b`` of one bucket and different parts whose sketches allow a link.
+def _spanning(size: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Pairs that connect ``size`` things like all pairs do; ``near(x, others)`` tells which others are paired with x."""
+    pairs, alone = [], np.arange(size)
+    while len(alone) > 1:
+        todo, alone = [alone[0]], alone[1:]
+        while todo and len(alone):
+            x = todo.pop()
+            paired = near(x, alone)
+            pairs += [(x, y) for y in alone[paired]]
+            todo += list(alone[paired])
+            alone = alone[~paired]
+    return pairs
 
-    A bucket of many nodes is cut into blocks, and each two blocks are compared in a group of their own.
-    """
+
+def _pair_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    ends = np.sort(np.array(pairs, np.int64).reshape(-1, 2), axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+
+
+def _bounds(group: np.ndarray) -> list[tuple[int, int]]:
+    at = np.flatnonzero(np.diff(group, prepend=group[0] - 1))
+    return list(zip(at, np.append(at[1:], len(group))))
+
+
+def _possible_links(buckets: DataFrame, nodes: DataFrame, allows: Allows) -> DataFrame:
+    """Pairs ``a, b`` that connect the nodes of every bucket as far as their sketches allow links."""
 
     def run(batches):
         for table in whole_groups(batches, "group"):
-            group, node, part, n = (table.column(c).to_numpy() for c in ("group", "node", "part", "n_shingles"))
+            group, node, n = (table.column(c).to_numpy() for c in ("group", "node", "n_shingles"))
             sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(node), -1)
-            left, apart, found = np.arange(len(node)), 0, [np.zeros((0, 2), np.int64)]
-            while len(left):
-                apart += 1
-                left = left[left + apart < len(node)]
-                left = left[group[left] == group[left + apart]]
-                one = left[part[left] != part[left + apart]]
-                one = one[allows(n[one], sketch[one], n[one + apart], sketch[one + apart])]
-                found.append(np.sort(np.stack([node[one], node[one + apart]], axis=1), axis=1))
-            pairs = np.unique(np.concatenate(found), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-    entries = buckets.select("bucket", F.explode("members").alias("node")).join(parts, "node", "left")
-    entries = entries.withColumn("part", F.coalesce("component", "node")).drop("component")
-    bucket = Window.partitionBy("bucket")
-    entries = entries.withColumns({"low": F.min("part").over(bucket), "high": F.max("part").over(bucket), "count": F.count("*").over(bucket)})
-    blocks = F.when(F.col("count") > 2 * GROUP_NODES, F.ceil(F.col("count") / GROUP_NODES)).otherwise(1)
-    split = entries.where("low < high").withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
-    split = split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    split = split.select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "node", "part")
-    known = split.join(nodes.select("node", "n_shingles", "sketch"), "node")
+            bounds = np.array(_bounds(group))
+            two = bounds[bounds[:, 1] - bounds[:, 0] == 2, 0]
+            two = two[allows(n[two], sketch[two], n[two + 1], sketch[two + 1])]
+            pairs = list(zip(node[two], node[two + 1]))
+            for a, b in bounds[bounds[:, 1] - bounds[:, 0] > 2]:
+                size, sketches, own = n[a:b], sketch[a:b], node[a:b]
+                found = _spanning(b - a, lambda x, others: allows(size[x : x + 1], sketches[x : x + 1], size[others], sketches[others]))
+                pairs += [(own[x], own[y]) for x, y in found]
+            yield _pair_batch(pairs)
+
+    entries = buckets.select("bucket", _blocks(F.col("size") / BLOCK_NODES).alias("blocks"), F.explode("members").alias("node"))
+    split = _block_pairs(entries.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")), "bucket")
+    known = split.select("group", "node").join(nodes.select("node", "n_shingles", "sketch"), "node")
     return known.repartition("group").sortWithinPartitions("group", "node").mapInArrow(run, "a long, b long").distinct()
 
 
+def _blocks(full: Column) -> Column:
+    """Into how many blocks to cut what would fill ``full`` of them; two blocks are compared at once."""
+    return F.when(full <= 2, F.lit(1)).otherwise(F.ceil(full))
+
+
+def _block_pairs(entries: DataFrame, key: str) -> DataFrame:
+    """Every row once for each two blocks of its key that hold it; ``group`` names the two."""
+    others = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    others = others.where("blocks = 1 or block <> other")
+    return others.withColumn("group", F.xxhash64(key, F.least("block", "other"), F.greatest("block", "other")))
+
+
+def _links(groups: DataFrame, docs: DataFrame, text: str, key: str, size: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` that connect the nodes of every group as all their links do.
+
+    ``groups`` has ``group, node, id``; the text of a node is that of the row with the key ``id``.
+    """
+
+    def compare(node: np.ndarray, column: pa.Array) -> list[tuple[int, int]]:
+        sets = {}
+        at = 0
+        for part in slices(iter([pa.RecordBatch.from_arrays([column], ["text"])]), "text"):
+            for found in shingle_sets(part.column("text"), size):
+                if node_number(found) == node[at]:  # else another text with the same key
+                    sets[node[at]] = found
+                at += 1
+        names, n = list(sets), np.array([len(s) for s in sets.values()])
+        if len(names) < 2:
+            return []
+        _, shingle, count = np.unique(np.concatenate(list(sets.values())), return_inverse=True, return_counts=True)
+        holder = np.repeat(np.arange(len(names)), n)[np.argsort(shingle, kind="stable")]
+        start, first = np.cumsum(count) - count, np.cumsum(n) - n
+
+        def near(x: int, others: np.ndarray) -> np.ndarray:
+            own = shingle[first[x] : first[x] + n[x]]
+            many = count[own]
+            places = np.repeat(start[own] - np.cumsum(many) + many, many) + np.arange(many.sum())
+            shared = np.bincount(holder[places], minlength=len(names))[others]
+            return shared * 100 >= (n[x] + n[others] - shared) * percent
+
+        return [(names[x], names[y]) for x, y in _spanning(len(names), near)]
+
+    def run(batches):
+        for table in whole_groups(batches, "group"):
+            node, texts = table.column("node").to_numpy(), table.column("text").combine_chunks()
+            pairs = []
+            for a, b in _bounds(table.column("group").to_numpy()):
+                pairs += compare(node[a:b], texts.slice(a, b - a))
+            yield _pair_batch(pairs)
+
+    groups = groups.select("group", "node", "id").checkpoint()
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    found = texts.where(F.col("id").isNotNull() & _may_hold(groups.select("id"))(F.col("id"))).join(groups, "id")
+    together = found.repartition("group").sortWithinPartitions("group", "node")
+    return together.select("group", "node", "text").mapInArrow(run, "a long, b long").distinct().checkpoint()
+
+
 def linked_groups(
     described: DataFrame, packed: DataFrame, allows: Allows, docs: DataFrame, text: str, key: str, size: int, percent: int
 ) -> DataFrame:
@@ -211,16 +246,25 @@ def linked_groups(
     checkpoint_root(docs.sparkSession)
     nodes = described.where("n_shingles > 0 and doc_id is not null").groupBy("node")
     nodes = nodes.agg(F.min(F.col("doc_id").cast("long")).alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
-    buckets = _buckets(packed).checkpoint()
-
-    near = buckets.select(F.explode("members").alias("b"), F.col("first").alias("a")).where("a <> b")
-    near = near.groupBy("a", "b").agg(F.count("*").alias("n")).groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a"))
-    links = _confirmed(near.select("a", "b"), nodes, docs, text, key, size, percent)
+    clusters = connected_components(_possible_links(_buckets(packed), nodes, allows))
+    members = clusters.join(nodes.select("node", F.col("rep").alias("id"), "n_shingles"), "node")
+    cluster = Window.partitionBy("component")
+    full = F.greatest(F.count("*").over(cluster) / BLOCK_NODES, F.sum("n_shingles").over(cluster) / BLOCK_SHINGLES)
+    members = members.withColumn("blocks", _blocks(full)).checkpoint()
+
+    # All blocks of a cluster are first compared with one of them, which connects most near copies.
+    hub = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    links = _links(_block_pairs(hub, "component").where("blocks = 1 or least(block, other) = 0"), docs, text, key, size, percent)
     found = connected_components(links).checkpoint()
-    parts = found.select("node", "component")
-    more = _confirmed(_across_parts(buckets, parts, nodes, allows), nodes, docs, text, key, size, percent)
-    if more.take(1):
-        found = connected_components(links.unionAll(more)).checkpoint()
+    large = members.where("blocks > 1")
+    if large.take(1):
+        # Then blocks of nodes that are not connected yet are compared with all others.
+        parts = large.join(found.withColumnRenamed("component", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
+        place = F.row_number().over(cluster.orderBy("part", "node")) - 1
+        rest = parts.withColumn("block", F.floor(place * F.col("blocks") / F.count("*").over(cluster)))
+        group = Window.partitionBy("group")
+        rest = _block_pairs(rest, "component").withColumns({"low": F.min("part").over(group), "high": F.max("part").over(group)})
+        found = connected_components(links.unionAll(_links(rest.where("low < high"), docs, text, key, size, percent))).checkpoint()
 
     named = nodes.select("node", "rep").join(found, "node", "left").withColumn("part", F.coalesce("component", "node"))
     least = named.groupBy("part").agg(F.min("rep").alias("component_id"))

@@ -126,7 +126,8 @@ def sketch_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc
     def allows(n: np.ndarray, sketch: np.ndarray, other_n: np.ndarray, other: np.ndarray) -> np.ndarray:
         alike = np.minimum(n, other_n) * 100 >= np.maximum(n, other_n) * percent
         at = np.flatnonzero(alike)
-        likelihood = similarity_likelihood(n[at], sketch[at].view(np.int16), other_n[at], other[at].view(np.int16), grid)
+        one, two = ((x[at] if len(x) == len(alike) else x for x in pair) for pair in ((n, sketch.view(np.int16)), (other_n, other.view(np.int16))))
+        likelihood = similarity_likelihood(*one, *two, grid)
         linked = likelihood[:, grid >= percent / 100].max(axis=1, initial=-np.inf)
         alike[at] = linked >= likelihood.max(axis=1, initial=-np.inf) - LEAST_LIKELIHOOD
         return alike

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from roomsense.llm import set_links
 from roomsense.llm.set_sketch import drop_sketch_duplicates, merge_registers, set_registers, similarity_likelihood, sketch_duplicate_groups
 from tests.llm.test_jaccard_join import brute_force, corpus
 
@@ -36,3 +37,12 @@ def test_registers_merge_and_tell_the_similarity(size):
         n = np.full(60, size)
         guess = grid[similarity_likelihood(n, a, n, b, grid).argmax(axis=1)]
         assert abs(guess.mean() - similarity) < 0.03
+
+
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(set_links, "BLOCK_NODES", 5)
+    monkeypatch.setattr(set_links, "ROW_MEMBERS", 7)
+    rows = corpus(6)
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r[0]: (r[1], r[2]) for r in sketch_duplicate_groups(df).collect()}
+    assert got == brute_force(rows, 5, 85)

@@ -41,11 +41,16 @@ def room_complaint_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     return rooms.rank_complaints(rated.select(month, "room", "score", "reasonsList"), negative.select("reason"))
 
 
+def comparable_entries(readings: DataFrame, sensor_map: DataFrame) -> DataFrame:
+    """Numeric sensor entries of known rooms and mapped sensors, as the device checks compare them."""
+    entries = flatten.flatten_readings(readings).where(F.col("value").isNotNull() & (rooms.trimmed(F.col("room")) != ""))
+    return entries.join(sensor_map.select("sensor").distinct(), "sensor", "left_semi")
+
+
 def device_bias_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Devices that read steadily higher or lower than the others in their room."""
     t = Tables(spark, base_dir)
-    entries = flatten.flatten_readings(t.readings).where(F.col("value").isNotNull() & (rooms.trimmed(F.col("room")) != ""))
-    return devices.device_bias(entries.join(t.sensor_measures.select("sensor").distinct(), "sensor", "left_semi"))
+    return devices.device_bias(comparable_entries(t.readings, t.sensor_measures))
 
 
 def resent_reading_removal(spark: SparkSession, base_dir: str) -> DataFrame:

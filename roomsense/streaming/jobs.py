@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from roomsense.schemas import FLAT_READINGS, FLAT_VOTES, READINGS, SURVEYS
-from roomsense.session import new_work_dir
+from roomsense.session import checkpoint_root, new_work_dir
 from roomsense.sources.tables import Tables
 from roomsense.streaming import pipelines as p
+from roomsense.streaming import presence
 
 RESTARTS = 2
 
@@ -64,3 +65,25 @@ def streaming_session_sensor_stats(spark: SparkSession, base_dir: str) -> DataFr
             p.session_partials_stream(readings, surveys, root, f"{root}/checkpoint")
         )
     return p.combined_session_stats(spark, f"{root}/partials")
+
+
+def streaming_room_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each room's occupied periods, kept current by the movements of the readings stream."""
+    root = new_work_dir(spark, "stream_occupancy")
+    for _ in range(RESTARTS):
+        stream = p.read_stream(spark, _path(base_dir, "readings"), READINGS)
+        p.run_until_caught_up(presence.movement_slots(stream, f"{root}/slots", f"{root}/checkpoint"))
+    return presence.occupied_periods(spark, f"{root}/slots")
+
+
+def streaming_silence_alerts(
+    spark: SparkSession, base_dir: str, since: str = "2025-09-01 00:00:00", now: str = "2026-01-01 00:00:00"
+) -> DataFrame:
+    """Every span of more than six hours in which a device did not report, ended or not; alerts are raised once."""
+    root = new_work_dir(spark, "stream_silence")
+    checkpoint_root(spark)
+    for _ in range(RESTARTS):
+        stream = p.read_stream(spark, _path(base_dir, "readings"), READINGS)
+        p.run_until_caught_up(presence.report_slots(stream, f"{root}/slots", f"{root}/checkpoint", since, now))
+        presence.raise_alerts(spark, f"{root}/slots", f"{root}/alerts", now)
+    return presence.silences(spark, f"{root}/slots", now)

@@ -121,10 +121,11 @@ def hour_stats_partials(stream: DataFrame, sensor_map: DataFrame, table: str, ch
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(partial_stats(batch, HOUR_KEYS), table, batch_id)
 
-    return _each_batch(cells, checkpoint, write)
+    return each_batch(cells, checkpoint, write)
 
 
-def _each_batch(stream: DataFrame, checkpoint: str, write) -> StreamingQuery:
+def each_batch(stream: DataFrame, checkpoint: str, write) -> StreamingQuery:
+    """Hand every new micro-batch and its id to ``write``, then stop."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return writer.trigger(availableNow=True).start()
 
@@ -177,7 +178,7 @@ def session_partials_stream(readings: DataFrame, surveys: DataFrame, root: str,
         parts = [session_partials(*_near_days(s, r)) for s, r in pairs]
         write_batch(parts[0].unionAll(parts[1]), f"{root}/partials", batch_id)
 
-    return _each_batch(rows, checkpoint, write)
+    return each_batch(rows, checkpoint, write)
 
 
 def _near_days(surveys: DataFrame, readings: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -21,16 +21,19 @@ from collections.abc import Callable
 from roomsense.session import build_session
 
 
-def job_arguments(job: Callable, texts: list[str]) -> dict[str, str | list[str]]:
-    """``NAME=VALUE`` texts as arguments of a job; parameters that hold sequences take comma-separated values."""
+def job_arguments(job: Callable, texts: list[str]) -> dict[str, object]:
+    """``NAME=VALUE`` texts as arguments of a job; sequences take comma-separated values, numbers are parsed."""
     known = inspect.signature(job).parameters
-    out: dict[str, str | list[str]] = {}
+    out: dict[str, object] = {}
     for text in texts:
         name, _, value = text.partition("=")
         if name not in known:
             raise SystemExit(f"{job.__name__} has no argument {name!r}")
-        is_list = "Sequence" in str(known[name].annotation)
-        out[name] = [v for v in value.split(",") if v] if is_list else value
+        kind = str(known[name].annotation)
+        if "Sequence" in kind:
+            out[name] = [v for v in value.split(",") if v]
+        else:
+            out[name] = float(value) if "float" in kind else int(value) if "int" in kind else value
     return out
 
 

@@ -51,6 +51,15 @@ class FitSettings:
     max_iter: int = 1000
     tol: float = 1e-6
 
+    def check(self) -> None:
+        """Raise an error for settings that no fit can honour."""
+        if self.penalty not in ("l2", "l1", "elasticnet", "none"):
+            raise ValueError(f"unknown penalty {self.penalty!r}")
+        if self.penalty == "elasticnet" and not (self.l1_ratio is not None and 0 <= self.l1_ratio <= 1):
+            raise ValueError("elasticnet needs an l1_ratio from 0 to 1")
+        if self.C <= 0 or self.max_iter < 1:
+            raise ValueError("C and max_iter must be positive")
+
     def mllib_params(self, n_train: int) -> dict:
         if self.penalty == "none" or n_train == 0:
             return {"regParam": 0.0, "elasticNetParam": 0.0}

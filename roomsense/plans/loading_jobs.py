@@ -6,13 +6,18 @@ and returns what it wrote, read back with an explicit schema.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomsense.functions.buckets import parse_freq
 from roomsense.functions.values import time_from_text
+from roomsense.operators.devices import drop_resent_readings
 from roomsense.operators.filters import filter_category, filter_date_range
-from roomsense.operators.flatten import flatten_readings, flatten_votes
-from roomsense.operators.tagging import tag_vote_measures
+from roomsense.operators.flatten import flatten_readings, flatten_votes, sensor_entries
+from roomsense.operators.tagging import tag_sensor_measures, tag_vote_measures
 from roomsense.operators.timeline import bucket_stats, fill_gaps
 from roomsense.plans.timeline_jobs import period_query
 from roomsense.plans.timelines import VOTE_FILL
@@ -22,6 +27,7 @@ from roomsense.sources import dump, refresh, vote_csv
 from roomsense.sources.tables import Tables, read_table
 
 FLAT_VOTE_COLUMNS = FLAT_VOTES.fieldNames()
+DAILY_STATISTICS = "day date, measure string, room string, value_min double, value_mean double, value_max double, value_std double, value_count long"
 
 # The refresh window of the daily store and the day still receiving data.
 REFRESH_FIRST = "2025-09-01"
@@ -100,3 +106,39 @@ def daily_partition_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     for _ in range(2):
         refresh.refresh_days(spark, t.readings, flatten_readings, store, days, today)
     return refresh.read_refreshed(spark, store, FLAT_READINGS)
+
+
+def update_daily_statistics(store: str, statistics: str, sensor_map: DataFrame, days: Sequence[dt.date] | None = None) -> None:
+    """Compute the statistics per day, measure and room from a readings store, for all days or only some.
+
+    Copies that devices sent again count once; they have the same time, so a day's copies are all in
+    its own partition. Only the partitions of the given days are read and replaced.
+    """
+    rows = sensor_map.sparkSession.read.schema(dump.STORE_SCHEMA).parquet(store).where("day is not null")
+    if days is not None:
+        rows = rows.where(F.col("day").isin(list(days)))
+    tagged = tag_sensor_measures(sensor_entries(drop_resent_readings(rows.drop("day"))), sensor_map)
+    stats = bucket_stats(tagged, parse_freq("1D")).withColumn("day", F.to_date("dt")).drop("dt")
+    refresh.write_by_day(stats, statistics, "overwrite")
+
+
+def statistics_after_import(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily sensor statistics after a dump was loaded: only the days that gained readings are computed again."""
+    t, root = Tables(spark, base_dir), new_work_dir(spark, "import_statistics")
+    store, statistics = f"{root}/readings", f"{root}/statistics"
+    dump.write_store(t.readings, store, mode="errorifexists")
+    update_daily_statistics(store, statistics, t.sensor_measures)
+    for _ in range(2):  # loading the same dump again adds nothing
+        loaded = dump.import_dump(spark, t.reading_dump, store, f"{root}/quarantine")
+        if loaded["days"]:
+            update_daily_statistics(store, statistics, t.sensor_measures, loaded["days"])
+    return spark.read.schema(DAILY_STATISTICS).parquet(statistics).select(*[c.split()[0] for c in DAILY_STATISTICS.split(", ")])
+
+
+def daily_store_redo(
+    spark: SparkSession, base_dir: str, store: str, redo_first: str, redo_last: str, today: str = REFRESH_TODAY
+) -> DataFrame:
+    """Compute the days from ``redo_first`` to ``redo_last`` of the daily store at ``store`` again, after late or withdrawn readings."""
+    days = refresh.day_list(redo_first, redo_last)
+    refresh.refresh_days(spark, Tables(spark, base_dir).readings, flatten_readings, store, days, dt.date.fromisoformat(today), redo=days)
+    return refresh.read_refreshed(spark, store, FLAT_READINGS)

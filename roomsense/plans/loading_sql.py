@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from roomsense.functions.values import TIME_FORM
 from roomsense.plans.survey_sql import READINGS_FLATTEN_SQL, SURVEYS_FLATTEN_SQL
-from roomsense.plans.timeline_sql import filled_timeline_sql
+from roomsense.plans.timeline_sql import PLAIN_DECIMAL_SQL, filled_timeline_sql
 
 _TIME = f"""CASE WHEN regexp_full_match(inner_time, '{TIME_FORM}')
     THEN TRY_CAST(regexp_extract(inner_time, '{TIME_FORM}', 1) || ' ' ||
@@ -28,6 +28,18 @@ READING_DUMP_IMPORT_SQL = f"""
     UNION ALL
     SELECT _id, time, class, hub, node, id, data FROM fresh WHERE _id IN (SELECT _id FROM single)"""
 
+STATISTICS_AFTER_IMPORT_SQL = f"""
+    WITH once AS (
+        SELECT time, class, hub, node, list_sort(map_entries(data)) AS entries
+        FROM ({READING_DUMP_IMPORT_SQL}) WHERE time IS NOT NULL GROUP BY ALL),
+    entries AS (SELECT CAST(time AS DATE) AS day, class AS room, unnest(entries) AS e FROM once),
+    tagged AS (
+        SELECT day, measure, room, CASE WHEN regexp_full_match(e.value, '{PLAIN_DECIMAL_SQL}') THEN TRY_CAST(e.value AS DOUBLE) END AS value
+        FROM entries JOIN (SELECT DISTINCT sensor, measure FROM sensor_measures) m ON m.sensor = e.key)
+    SELECT day, measure, room, min(value) AS value_min, avg(value) AS value_mean, max(value) AS value_max,
+           stddev_samp(value) AS value_std, count(value) AS value_count
+    FROM tagged GROUP BY day, measure, room"""
+
 VOTE_CSV_EXPORT_SQL = SURVEYS_FLATTEN_SQL
 
 _ELEM = r"""(?:'[^']*'|"[^"]*")"""

@@ -9,6 +9,8 @@ the table fitted on exactly the same training rows, or fits one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,17 +18,23 @@ from roomsense.modeling.fit import FitSettings, evaluate_models, fit_comfort_mod
 from roomsense.modeling.frame import feature_scaling as scaling_rows
 from roomsense.modeling.frame import training_frame
 from roomsense.modeling.scoring import coefficient_rows, predict_class
+from roomsense.modeling.selection import select_models
+from roomsense.operators.correlation import sensor_vote_correlations
 from roomsense.operators.overview import measure_names
 from roomsense.operators.reshape import pivot_across_rooms
-from roomsense.plans.timeline_jobs import daily_comfort_timeline
+from roomsense.plans.timeline_jobs import comfort_timeline_on_request, daily_comfort_timeline
 from roomsense.plans.timelines import TimelineQuery, comfort_timeline, sensor_timeline, tagged_vote_scores
 from roomsense.schemas import MODEL_TABLE
-from roomsense.session import checkpoint_root, new_work_dir
+from roomsense.session import checkpoint_root, new_work_dir, share_package
 from roomsense.sources.tables import Tables
 
 DEFAULT_SETTINGS = FitSettings()
 # The caller-chosen regularisation of the regularised variant.
 REGULARISED_SETTINGS = FitSettings(penalty="elasticnet", C=1.0, l1_ratio=0.5, max_iter=1000)
+# What cross-validation chooses from, and the number of folds; days go to folds in turn.
+SELECTION_SETTINGS = [FitSettings("elasticnet", C=c, l1_ratio=ratio) for c in (0.01, 1.0) for ratio in (0.0, 1.0)]
+SELECTION_FOLDS = 3
+FIRST_DAY = "2025-09-01"
 MODEL_COLUMNS = [c for c in MODEL_TABLE.fieldNames() if c != "params"]
 
 _stored: dict[tuple, str] = {}
@@ -68,22 +76,32 @@ def _content(frame: DataFrame) -> tuple:
     return tuple(frame.agg(F.count(F.lit(1)), F.sum(hashes.cast("decimal(38,0)"))).first())
 
 
-def trained_models(spark: SparkSession, base_dir: str, settings: FitSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Fit the models on the folder's data, store them and read them back."""
-    frame = comfort_training_frame(spark, base_dir)
+def _stored_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The training frame, computed once for all that read it."""
     checkpoint_root(spark)
-    frame, path = frame.checkpoint(), new_work_dir(spark, "comfort_models")
+    return comfort_training_frame(spark, base_dir).checkpoint()
+
+
+def trained_models(
+    spark: SparkSession, base_dir: str, settings: FitSettings = DEFAULT_SETTINGS, frame: DataFrame | None = None
+) -> DataFrame:
+    """Fit the models on the folder's data (or its stored training frame), store them and read them back."""
+    frame = _stored_frame(spark, base_dir) if frame is None else frame
+    path = new_work_dir(spark, "comfort_models")
     models = _fit_and_store(frame, _measures(spark, base_dir), settings, path)
     _stored[spark.sparkContext.applicationId, settings, _content(frame)] = path
     return models
 
 
-def models_of(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
-    """The models stored at ``path``; without one, those fitted on exactly this data, fitting them if there are none."""
+def models_of(spark: SparkSession, base_dir: str, path: str | None = None, frame: DataFrame | None = None) -> DataFrame:
+    """The models stored at ``path``; without one, those fitted on exactly this data, fitting them if there are none.
+
+    ``frame`` is the stored training frame, if the caller has it already.
+    """
     if path is None:
-        content = _content(comfort_training_frame(spark, base_dir))
-        path = _stored.get((spark.sparkContext.applicationId, DEFAULT_SETTINGS, content))
-    return load_models(spark, path) if path else trained_models(spark, base_dir)
+        frame = _stored_frame(spark, base_dir) if frame is None else frame
+        path = _stored.get((spark.sparkContext.applicationId, DEFAULT_SETTINGS, _content(frame)))
+    return load_models(spark, path) if path else trained_models(spark, base_dir, frame=frame)
 
 
 def comfort_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,14 +116,14 @@ def comfort_model_training_regularised(spark: SparkSession, base_dir: str) -> Da
 
 def comfort_model_evaluation(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Test accuracy and squared score error recomputed from the stored models."""
-    frame = comfort_training_frame(spark, base_dir)
-    return evaluate_models(frame, models_of(spark, base_dir, model_path))
+    frame = _stored_frame(spark, base_dir)
+    return evaluate_models(frame, models_of(spark, base_dir, model_path, frame))
 
 
 def room_score_prediction(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Predicted comfort score per day, room and measure from the stored models."""
-    frame = comfort_training_frame(spark, base_dir)
-    return scored_rows(frame, models_of(spark, base_dir, model_path)).select("dt", "room", "measure", "score")
+    frame = _stored_frame(spark, base_dir)
+    return scored_rows(frame, models_of(spark, base_dir, model_path, frame)).select("dt", "room", "measure", "score")
 
 
 def _building_scores(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
@@ -178,3 +196,53 @@ def later_comfort_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     path = new_work_dir(spark, "later_scoring")
     fit_for_later(spark, base_dir, path, "2025-09-01", "2025-11-30")
     return score_later_days(spark, base_dir, path, "2025-12-01", "2025-12-31")
+
+
+def comfort_model_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cross-validated accuracy of every measure and setting, and which was chosen, fitted on all rows and stored."""
+    share_package(spark)
+    fold = F.pmod(F.datediff(F.to_date("dt"), F.lit(FIRST_DAY).cast("date")), F.lit(SELECTION_FOLDS))
+    frame = comfort_training_frame(spark, base_dir).withColumn("fold", fold.cast("int"))
+    results, models = select_models(frame, _measures(spark, base_dir), SELECTION_SETTINGS)
+    store_models(models, new_work_dir(spark, "selected_models"))
+    return results
+
+
+def comfort_study_on_request(
+    spark: SparkSession,
+    base_dir: str,
+    first_day: str = "2025-10-01",
+    last_day: str = "2025-11-30",
+    bucket: str = "1D",
+    rooms: Sequence[str] = (),
+    measures: Sequence[str] = ("co2", "noise", "temperature_hot"),
+    test_size: float = 0.25,
+    penalty: str = "l2",
+    C: float = 1.0,
+    l1_ratio: float | None = None,
+    max_iter: int = 1000,
+) -> DataFrame:
+    """Timeline, correlations and models of the selection and fit settings that the caller names.
+
+    One row per measure: the correlation of its sensor and vote means, the number of rows, and the
+    model's test results. The full correlation matrix and the model table are stored next to each
+    other in the working folder. An unknown bucket or an invalid setting is an error; an empty
+    selection gives no rows.
+    """
+    if not 0 < test_size < 1:
+        raise ValueError("test_size must lie between 0 and 1")
+    settings = FitSettings(penalty, C, l1_ratio, max_iter)
+    settings.check()
+    checkpoint_root(spark)
+    merged = comfort_timeline_on_request(spark, base_dir, first_day, last_day, bucket, rooms, measures).checkpoint()
+    names = sorted(r["measure"] for r in merged.select("measure").distinct().collect())
+    if not names:
+        return spark.createDataFrame([], "measure string, corr double, n_rows long, accuracy double, mse double, error string")
+    path = new_work_dir(spark, "comfort_study")
+    sensor_vote_correlations(merged, names).write.parquet(f"{path}/correlations")
+    frame = training_frame(merged, names, test_size).checkpoint()
+    models = _fit_and_store(frame, names, settings, f"{path}/models")
+    matrix = spark.read.schema("var_a string, var_b string, corr double").parquet(f"{path}/correlations")
+    own = matrix.where(F.concat(F.lit("vote_"), F.substring_index("var_a", "sensor_", -1)) == F.col("var_b"))
+    own = own.select(F.expr("substring(var_b, 6)").alias("measure"), "corr").where("var_a like 'sensor%'")
+    return own.join(models, "measure").select("measure", "corr", F.lit(frame.count()).cast("long").alias("n_rows"), "accuracy", "mse", "error")

@@ -12,7 +12,7 @@ day files and never rewrites existing ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -41,6 +41,21 @@ def read_dump(spark: SparkSession, path: str, fmt: str = "parquet", json_array:
     return reader.load(path)
 
 
+# A number that is the value of a key: the key's closing quote (not an escaped one), a colon, the number.
+NUMBER_VALUE = r'((?<!\\)(?:\\\\)*"\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}])'
+NESTED_VALUE = r'"\s*:\s*[\[{]'
+
+
+def json_texts(text: Column) -> Column:
+    """A JSON object's values as text: a string's content, and a number exactly as it is written.
+
+    The JSON reader would turn ``21.50`` into ``21.5``, so numbers are quoted first. An object with
+    nested values is read as it is.
+    """
+    quoted = F.when(text.rlike(NESTED_VALUE), text).otherwise(F.regexp_replace(text, NUMBER_VALUE, '$1"$2"'))
+    return F.from_json(quoted, "map<string,string>")
+
+
 def parse_dump(dump: DataFrame) -> DataFrame:
     """Dump rows as readings: parsed ``time`` and ``data`` map; other columns copied.
 
@@ -48,7 +63,7 @@ def parse_dump(dump: DataFrame) -> DataFrame:
     empty map, NULL or any other text NULL.
     """
     is_object = F.ltrim(F.col("data")).startswith("{")
-    data = F.when(is_object, F.from_json(F.col("data"), "map<string,string>"))
+    data = F.when(is_object, json_texts(F.col("data")))
     return dump.select(
         "_id",
         time_from_text(F.col("time")).alias("time"),
@@ -93,6 +108,8 @@ def new_documents(parsed: DataFrame, existing_ids: DataFrame) -> DataFrame:
 def import_dump(spark: SparkSession, dump: DataFrame, store: str, quarantine: str) -> dict:
     """Insert the dump's new documents into ``store``; conflicting ones go to ``quarantine``.
 
+    The result names both and lists the ``days`` that gained readings.
+
     The candidate rows are checkpointed before the two writes, so both see
     the same rows and the dump is parsed once.
     """
@@ -102,7 +119,8 @@ def import_dump(spark: SparkSession, dump: DataFrame, store: str, quarantine: st
     write_store(candidates.where(~F.col("conflict")).drop("conflict"), store, mode="append")
     bad = candidates.where(F.col("conflict")).withColumn("reason", F.lit("conflicting rows for a new _id"))
     bad.drop("conflict").write.mode("append").parquet(quarantine)
-    return {"store": store, "quarantine": quarantine}
+    days = candidates.where(~F.col("conflict") & F.col("time").isNotNull()).select(F.to_date("time").alias("day")).distinct()
+    return {"store": store, "quarantine": quarantine, "days": sorted(r["day"] for r in days.collect())}
 
 
 def import_json_dump(

@@ -64,10 +64,11 @@ def refresh_days(
     t = F.col(time_col)
     scoped = source.where((t >= ntz(lo)) & (t < ntz(hi)) & F.to_date(t).isin(todo))
     rows = flatten(scoped).withColumn("day", F.to_date(F.col(time_col)))
+    before = _day_files(spark, f"{store}/data")
     write_by_day(rows, f"{store}/data", "overwrite", time_col)
-    filled = {r["day"] for r in rows.select("day").distinct().collect()}
-    empty = [d for d in todo if d not in filled]
-    for day in _stored_days(spark, f"{store}/data", empty):
+    # A day that was written has new files only, so files that stayed belong to a day without rows now.
+    kept = before & _day_files(spark, f"{store}/data")
+    for day in sorted({day for day, _ in kept if day in todo}):
         rows.drop("day").limit(0).write.mode("overwrite").parquet(f"{store}/data/day={day}")
     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     closed = sorted(d for d in done | set(todo) if d < today)
@@ -78,13 +79,13 @@ def refresh_days(
     return todo
 
 
-def _stored_days(spark: SparkSession, data: str, days: list[dt.date]) -> list[dt.date]:
-    """Which of ``days`` have stored rows."""
+def _day_files(spark: SparkSession, data: str) -> set[tuple[dt.date, str]]:
+    """The stored files and the day that each belongs to."""
     try:
-        stored = spark.read.schema("day date").parquet(data)
-        return [r["day"] for r in stored.where(F.col("day").isin(days)).distinct().collect()] if days else []
+        files = spark.read.schema("day date").parquet(data).inputFiles()
     except AnalysisException:
-        return []
+        return set()
+    return {(dt.date.fromisoformat(f.rsplit("/day=", 1)[1][:10]), f) for f in files}
 
 
 def write_by_day(rows: DataFrame, path: str, mode: str = "append", time_col: str = "time") -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -34,6 +35,8 @@ def _norm(v):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is dt.date:  # pandas has dates as timestamps
+        return dt.datetime.combine(v, dt.time())
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return [_norm(x) for x in v.tolist()]
     if isinstance(v, dict):

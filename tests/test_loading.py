@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from roomsense.operators.flatten import flatten_readings
 from roomsense.plans import loading_jobs as lj
 from roomsense.plans import loading_sql as ls
-from roomsense.schemas import FLAT_READINGS, READINGS
+from roomsense.schemas import FLAT_READINGS, READING_DUMP, READINGS
 from roomsense.session import new_work_dir
 from roomsense.sources import refresh
+from roomsense.sources.dump import import_dump, parse_dump, write_store
 from roomsense.sources.vote_csv import decode_list, list_problem
 from tests.frames import assert_same_rows
 
@@ -21,6 +22,7 @@ CASES = [
     (lj.vote_csv_read, ls.VOTE_CSV_READ_SQL),
     (lj.feedback_timeline_from_export, ls.FEEDBACK_TIMELINE_FROM_EXPORT_SQL),
     (lj.daily_partition_refresh, ls.DAILY_PARTITION_REFRESH_SQL),
+    (lj.statistics_after_import, ls.STATISTICS_AFTER_IMPORT_SQL),
 ]
 
 
@@ -49,6 +51,41 @@ def test_list_literals_decode_without_evaluation(spark):
         assert (row.p is not None) == (problem is not None), cell
 
 
+def test_numbers_in_a_dump_keep_their_text(spark):
+    # Payloads made up for this test.
+    cells = [
+        ('{"a": 21.50, "b": 1e3 , "c":-0}', {"a": "21.50", "b": "1e3", "c": "-0"}),
+        ('{"a": "x \\": 1.50, y", "b\\\\": 2.0}', {"a": 'x ": 1.50, y', "b\\": "2.0"}),
+        ('{"a": null, "b": true, "c": ""}', {"a": None, "b": "true", "c": ""}),
+        ("{}", {}),
+        ('{"a": {"b": 1.5}}', {"a": '{"b":1.5}'}),
+        ("[1]", None),
+        (None, None),
+    ]
+    df = spark.createDataFrame([("i", None, "c", "h", "n", None, text) for text, _ in cells], READING_DUMP)
+    assert [r.data for r in parse_dump(df).collect()] == [want for _, want in cells]
+
+
+def test_only_days_that_gained_readings_are_computed_again(spark):
+    # Readings made up for this test; the second dump row is a copy of a stored reading.
+    at = lambda day, hour: dt.datetime(2025, 9, day, hour)
+    rows = [("a", at(1, 8), "R", "h", "n", None, {"co2": "400"}), ("b", at(2, 8), "R", "h", "n", None, {"co2": "500"})]
+    text = [("c", "2025-09-02 09:00:00", "R", "h", "n", None, '{"co2": 600}'), ("d", "2025-09-02 08:00:00", "R", "h", "n", None, '{"co2": 500}')]
+    root, sensors = new_work_dir(spark, "statistics_test"), spark.createDataFrame([("co2", "co2")], "sensor string, measure string")
+    store, statistics = f"{root}/readings", f"{root}/statistics"
+    write_store(spark.createDataFrame(rows, READINGS), store)
+    lj.update_daily_statistics(store, statistics, sensors)
+    files = lambda: {r.day: r.file for r in spark.read.parquet(statistics).select("day", F.input_file_name().alias("file")).collect()}
+    before, dump = files(), spark.createDataFrame(text, READING_DUMP)
+    loaded = import_dump(spark, dump, store, f"{root}/quarantine")
+    assert loaded["days"] == [dt.date(2025, 9, 2)]
+    lj.update_daily_statistics(store, statistics, sensors, loaded["days"])
+    after = files()
+    assert after[dt.date(2025, 9, 1)] == before[dt.date(2025, 9, 1)] and after[dt.date(2025, 9, 2)] != before[dt.date(2025, 9, 2)]
+    assert {(r.day.day, r.value_mean, r.value_count) for r in spark.read.parquet(statistics).collect()} == {(1, 400.0, 1), (2, 550.0, 2)}
+    assert import_dump(spark, dump, store, f"{root}/quarantine")["days"] == []
+
+
 def test_refresh_rewrites_only_today(spark):
     # Readings made up for this test: two days, then a late reading for "today".
     rows = [

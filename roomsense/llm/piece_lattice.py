@@ -17,7 +17,6 @@ for the character "▁" too, which the model's own library turns into a space.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from heapq import heapify, heappop, heappush
@@ -25,15 +24,18 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomsense.llm.words import slices, text_bytes
+
 LEXICON_WORDS = 150_000
 LEXICON_LENGTH = 40
 REMEMBERED = 700_000
 
-# A line break stands alone; any other word is its characters and the spaces before them.
-WORD = r"\n| *[^ \n]+| +"
+# Distinct words are looked up for so much text at once.
+SLICE_BYTES = 1 << 23
 
 
 @dataclass
@@ -158,6 +160,25 @@ class Lexicon(dict):
         return found
 
 
+def word_texts(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each text with a space first, and the number of the first word of each text.
+
+    A line break stands alone; any other word is its characters and the spaces before them. Null and
+    empty texts have no words.
+    """
+    column, nothing, space = column.cast(pa.large_string()), *(pa.scalar(x, pa.large_string()) for x in ("", " "))
+    led = pc.binary_join_element_wise(nothing, column, space)
+    data, offsets = text_bytes(pc.if_else(pc.equal(pc.binary_length(column), 0), nothing, led))
+    space, line = data == 32, data == 10
+    before_space, before_line = (np.concatenate([[False], x[:-1]]) for x in (space, line))
+    opens = line | (space & ~before_space) | (~space & before_line)
+    opens[offsets[:-1][np.diff(offsets) > 0]] = True
+    starts = np.flatnonzero(opens)
+    bounds = np.append(starts, len(data)).astype(np.int64)
+    words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))])
+    return words, np.searchsorted(starts, offsets)
+
+
 def encode_pieces(docs: DataFrame, pieces: Pieces, text: str = "text", lexicon_words: int = LEXICON_WORDS) -> DataFrame:
     """``docs`` with a column ``ids``: the piece numbers of the whole text, to which a first space is added.
 
@@ -165,16 +186,22 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, text: str = "text", lexicon_w
     """
     rows = lattice(frequent_words(docs, text, lexicon_words), pieces).toLocalIterator()
     known = {r.word: pieces.pack(r.parts) for r in rows}
-    shared, split = docs.sparkSession.sparkContext.broadcast(Lexicon(known, pieces)), re.compile(WORD)
+    shared = docs.sparkSession.sparkContext.broadcast(Lexicon(known, pieces))
 
     def run(column: pa.Array) -> pa.Array:
-        lexicon = shared.value
-        ids, ends = [np.zeros(0, np.int32)], [0]
-        for value in column:
-            words = split.findall(" " + value.as_py()) if value.is_valid and len(value.as_buffer()) else []
-            ids.append(np.frombuffer(b"".join(map(lexicon.__getitem__, words)), np.int32))
-            ends.append(ends[-1] + len(ids[-1]))
-        return pa.ListArray.from_arrays(np.array(ends, np.int32), np.concatenate(ids))
+        ids, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        for part in slices(iter([pa.RecordBatch.from_arrays([column], ["text"])]), "text", SLICE_BYTES):
+            found, first = word_texts(part.column("text"))
+            # Every distinct word is looked up once; its pieces are copied to all its places.
+            found = found.dictionary_encode()
+            packed = [shared.value[word] for word in found.dictionary.to_pylist()]
+            flat, size = np.frombuffer(b"".join(packed), np.int32), np.array([len(p) // 4 for p in packed], np.int64)
+            word = found.indices.to_numpy()
+            many, start = size[word], (np.cumsum(size) - size)[word]
+            ends = np.concatenate([[0], np.cumsum(many)])
+            ids.append(flat[np.arange(ends[-1]) + np.repeat(start - ends[:-1], many)])
+            counts.append(np.diff(ends[first]))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)).astype(np.int32)), pa.array(np.concatenate(ids)))
 
     return docs.withColumn("ids", F.arrow_udf(run, "array<int>")(text))
 

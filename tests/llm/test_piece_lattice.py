@@ -2,11 +2,12 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from roomsense.llm.piece_lattice import WORD, Pieces, decode_pieces, encode_pieces, lattice
+from roomsense.llm.piece_lattice import Pieces, decode_pieces, encode_pieces, lattice, word_texts
 
 TEXTS = [None, "", " ", "\n", "Hello world, hello  world\n\n  and ▁ more▁", "naïve Übergröße 😀 \x00\x01 \ttab", "x" * 5_000, " lead and trail ", "word " * 20_000, "<s> </s> <0x0A> <unk>"]
 
@@ -56,6 +57,9 @@ def test_decoding_gives_back_every_text(spark, pieces, model):
     assert model.decode(next(list(r.ids) for r in rows if r.doc_id is None)) == "no key"
 
 
-def test_words_cover_a_text():
-    for text in filter(None, TEXTS):
-        assert "".join(re.findall(WORD, text)) == text
+def test_words_of_a_text():
+    rng = random.Random(1)
+    texts = [None, "", " ", "\n", " \n x  y \n\n z  ", *TEXTS, *("".join(rng.choice(" \nabé") for _ in range(rng.randrange(12))) for _ in range(500))]
+    words, first = word_texts(pa.array(texts))
+    for i, text in enumerate(texts):
+        assert words.to_pylist()[first[i] : first[i + 1]] == (re.findall(r"\n| *[^ \n]+| +", " " + text) if text else [])

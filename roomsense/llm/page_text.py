@@ -80,6 +80,8 @@ class _Page:
     lines: list[Line] = field(default_factory=list)
     open: list[tuple[str, bool, bool]] = field(default_factory=list)
     words: list[str] = field(default_factory=list)
+    # By tag, where its open elements are in ``open``.
+    places: dict[str, list[int]] = field(default_factory=lambda: defaultdict(list))
 
     def end_line(self) -> None:
         text = " ".join(unescape("".join(self.words)).split())
@@ -96,13 +98,15 @@ class _Page:
             furniture, article = furniture and article, True
         if tag == "p" and self.open and self.open[-1][0] in ("p", *INLINE):
             self.end("p")
+        self.places[tag].append(len(self.open))
         self.open.append((tag, furniture or named, article))
 
     def end(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, max(len(self.open) - 200, -1), -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                return
+        if self.places[tag]:
+            i = self.places[tag][-1]
+            for inner, *_ in self.open[i:]:
+                self.places[inner].pop()
+            del self.open[i:]
 
 
 def page_lines(html: str | None) -> list[Line]:

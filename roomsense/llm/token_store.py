@@ -131,8 +131,11 @@ def _open(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def write_shard(folder: str, name: str, keys: pa.Array, ids: list[np.ndarray], wide: bool) -> None:
-    """Write one shard; it appears under its name only when complete. Null keys are stored but not indexed."""
-    sizes = np.array([len(x) for x in ids], dtype=np.int64)
+    """Write one shard; it appears under its name only when complete. Null keys are stored but not indexed.
+
+    Ids take two bytes, or four if ``wide`` is set or an id needs them.
+    """
+    sizes, flat = np.array([len(x) for x in ids], dtype=np.int64), np.concatenate(ids)
     values = keys.fill_null(0).to_numpy().view(np.uint64)
     distinct, row = np.unique(values[keys.is_valid().to_numpy(False)], return_index=True)
     row = np.flatnonzero(keys.is_valid().to_numpy(False))[row].astype(np.uint32)
@@ -141,7 +144,7 @@ def write_shard(folder: str, name: str, keys: pa.Array, ids: list[np.ndarray], w
     rows, prints = np.zeros(len(slot), np.uint32), np.zeros(len(slot), np.uint32)
     rows[slot], prints[slot] = row, _fingerprints(distinct)
     parts = {
-        "ids": np.concatenate(ids).astype("<u4" if wide else "<u2"),
+        "ids": flat.astype("<u4" if wide or flat.max(initial=0) > 0xFFFF else "<u2"),
         "keys": values.astype("<u8"),
         "valid": keys.is_valid().to_numpy(False),
         "starts": (np.cumsum(sizes) - sizes).astype("<u8"),

@@ -34,8 +34,7 @@ def test_article_of_every_page(spark):
     got = {r.page_id: (r.text, r.n_chars) for r in extract_pages(df).collect()}
     whole = "Title & more\nFirst part goes on.\nLicence line."
     expected = {i: whole for i in (0, 1, 2, 3, 4, 10)} | {11: "", 12: "plain <text> &am", None: "Cut he"}
-    expected[None] = got[None][0]
-    assert got == {k: (v, len(v)) for k, v in expected.items()} and got[None][0].startswith("Cut he")
+    assert got == {k: (v, len(v)) for k, v in expected.items()}
     assert extract_pages(df.limit(0)).collect() == []
 
 
@@ -71,3 +70,8 @@ def test_long_and_broken_pages():
     assert len(page_lines("<p>a" * 50_000)) == 50_000
     assert [x.text for x in page_lines("<div><p>one<p class='x>two</p><script>never closed")] == ["one", "two"]
     assert page_lines("<" * 50_000)[0].text == "<" * 50_000
+
+
+def test_many_open_elements():
+    lines = page_lines("<body><article><ul>" + "<li>item" * 3000 + "</article><p>after</p></body>")
+    assert [line.article for line in lines] == [True] * 3000 + [False]

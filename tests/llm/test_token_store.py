@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from roomsense.llm.token_store import PerfectHash, Shard, batch_encoder, read_token_store, tokenizer_json, write_token_store
+from roomsense.llm.token_store import PerfectHash, Shard, batch_encoder, read_token_store, tokenizer_json, write_shard, write_token_store
 
 ODD = [
     "",
@@ -77,3 +77,9 @@ def test_documents_are_read_through_the_index(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert read_token_store(*write_token_store(docs, tokenizer_json(), end_id=2)).collect() == []
+
+
+def test_large_ids_are_stored_whole(tmp_path):
+    for ids in ([1, 65_535], [1, 70_000]):
+        write_shard(str(tmp_path), "shard", pa.array([5]), [np.array(ids)], wide=False)
+        assert list(Shard(str(tmp_path), "shard").get(5)) == ids

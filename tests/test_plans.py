@@ -5,14 +5,14 @@ import inspect
 
 import pytest
 
-from roomsense.plans import analysis_jobs, loading_jobs, quality_jobs, survey_jobs, timeline_jobs
+from roomsense.plans import analysis_jobs, feedback_jobs, loading_jobs, quality_jobs, survey_jobs, timeline_jobs
 from roomsense.operators.timeline import bucket_stats
 from roomsense.plans.timelines import tagged_sensor_values
 from roomsense.plans.timeline_jobs import period_query
 from roomsense.sources.tables import Tables
 from tests.conftest import data_dir
 
-MODULES = [timeline_jobs, analysis_jobs, survey_jobs, loading_jobs, quality_jobs]
+MODULES = [timeline_jobs, analysis_jobs, survey_jobs, loading_jobs, quality_jobs, feedback_jobs]
 JOBS = [
     (m.__name__.rsplit(".", 1)[1], name, fn)
     for m in MODULES

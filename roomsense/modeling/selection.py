@@ -30,8 +30,8 @@ from roomsense.session import checkpoint_root, shuffle_partitions
 
 TOLERANCE = 1e-6
 SWEEPS = 50
-# A model is done when a step lowers its objective by less.
-LEAST_GAIN = 1e-9
+# A model is done when a step changes its objective by less.
+LEAST_GAIN = 1e-8
 
 
 @dataclass
@@ -160,8 +160,8 @@ def fit_together(frame: DataFrame, models: list[Candidate]) -> None:
             value = flat[0] + l1 * np.abs(w[:, :-1]).sum() + l2 / 2 * (w[:, :-1] ** 2).sum()
             m.n_iter += 1
             gain = best[id(m)][0] - value
-            if 0 <= gain < LEAST_GAIN:
-                best[id(m)] = (value, w, np.zeros_like(w))
+            if abs(gain) < LEAST_GAIN:
+                best[id(m)] = (min(value, best[id(m)][0]), w if gain > 0 else best[id(m)][1], np.zeros_like(w))
             elif gain > 0:
                 best[id(m)] = (value, w, None)
                 lower.setdefault(w.shape, []).append((m, w, flat[1 : 1 + size], flat[1 + size :].reshape(size, size), l1, l2))

@@ -31,7 +31,7 @@ from roomsense.session import checkpoint_root, shuffle_partitions
 TOLERANCE = 1e-6
 SWEEPS = 50
 # A model is done when a step changes its objective by less.
-LEAST_GAIN = 1e-8
+LEAST_GAIN = 1e-7
 
 
 @dataclass

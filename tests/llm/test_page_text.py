@@ -1,7 +1,11 @@
 import random
+import re
 from itertools import combinations
 
-from roomsense.llm.page_text import extract_pages, page_lines, shared_lines
+import pytest
+
+from roomsense.llm import page_text
+from roomsense.llm.page_text import extract_pages, main_text, read_page, shared_lines
 
 # Pages below are made up for the test.
 NAV = '<nav><ul><li><a href="/a">{0}</a></li><li><a href="/b">About</a></li></ul></nav><div class="ad">{0} offer</div>'
@@ -12,7 +16,9 @@ def page(word, body):
     return f"<!DOCTYPE html><html><head><title>T</title><script>var t='</p>';</script></head><body>{NAV.format(word)}{body}{FOOT.format(word)}"
 
 
-def test_longest_common_subsequence_matches_enumeration():
+@pytest.mark.parametrize("kept_bits", [page_text.KEPT_BITS, 4])
+def test_longest_common_subsequence_matches_enumeration(monkeypatch, kept_bits):
+    monkeypatch.setattr(page_text, "KEPT_BITS", kept_bits)
     rng = random.Random(6)
     for _ in range(200):
         a, b = ([rng.choice(["x", "y", "z", None]) for _ in range(rng.randrange(8))] for _ in range(2))
@@ -62,16 +68,36 @@ def test_copies_of_a_page_keep_its_text(spark):
 
 def test_header_of_an_article_is_part_of_it():
     article = "<article><header class='entry-header'><h1>Headline</h1></header><div class='article-header'>By me</div><div class='share'>Share</div></article>"
-    lines = page_lines(f"<div class='site-header'>Site</div>{article}")
+    lines = read_page(f"<div class='site-header'>Site</div>{article}").lines
     assert [x.text for x in lines if not x.furniture] == ["Headline", "By me"]
 
 
+def test_article_is_found_without_any_telling_markup():
+    """Adverts have other words on each page, and both articles quote the same licence line."""
+
+    def bare(word):
+        article = f"<article><h1>{word} title</h1><p>{word} begins with a few words.</p><p>Free to copy.</p><p>{word} ends.</p></article>"
+        html = page(word, f"<div><p>Welcome</p></div>{article}")
+        return read_page(re.sub(" class='?\"?[a-z]+'?\"?", "", html.replace("article>", "div>")))
+
+    one, other = bare("One"), bare("Other")
+    text = main_text(one, [x.text for x in other.lines if not x.furniture])
+    assert text == "One title\nOne begins with a few words.\nFree to copy.\nOne ends."
+
+
 def test_long_and_broken_pages():
-    assert len(page_lines("<p>a" * 50_000)) == 50_000
-    assert [x.text for x in page_lines("<div><p>one<p class='x>two</p><script>never closed")] == ["one", "two"]
-    assert page_lines("<" * 50_000)[0].text == "<" * 50_000
+    assert len(read_page("<p>a" * 50_000).lines) == 50_000
+    assert len(read_page("<div>a" * 50_000).lines) == 50_000
+    assert [x.text for x in read_page("<div><p>one<p class='x>two</p><script>never closed").lines] == ["one", "two"]
+    assert read_page("<" * 50_000).lines[0].text == "<" * 50_000
+
+
+def test_many_equal_lines_are_compared():
+    menu = ["Menu", "Home"] * 10_000
+    found = shared_lines([*menu, "mine", *menu], ["theirs", *menu, *menu])
+    assert found == set(range(40_001)) - {20_000}
 
 
 def test_many_open_elements():
-    lines = page_lines("<body><article><ul>" + "<li>item" * 3000 + "</article><p>after</p></body>")
+    lines = read_page("<body><article><ul>" + "<li>item" * 3000 + "</article><p>after</p></body>").lines
     assert [line.article for line in lines] == [True] * 3000 + [False]

@@ -7,11 +7,15 @@ that difference is at most ``d`` for linked texts; cut into ``d + 1`` blocks, th
 therefore agree in a whole block, and nodes that share no block need no comparison.
 
 Nodes that share a block are compared by a short sketch first and by their whole sets last
-(``set_links``), so no link is lost.
+(``set_links``). Where both sets have fewer than ``SKETCH_BITS`` shingles, the short sketch never
+rules a link out. A larger set would fill it, so there it covers a sample of the shingles, and the
+limit leaves so much room that a link is lost with a probability below 1e-12.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,14 +26,40 @@ from roomsense.llm.words import mix, slices
 from roomsense.session import checkpoint_root, shuffle_partitions
 
 BAND_RATIO = 1.4
-SKETCH_BITS = 1024
+SKETCH_BITS = 512
+SAMPLE_ROOM = 8
 
 _BANDS = np.unique(np.ceil(BAND_RATIO ** np.arange(80)).astype(np.int64))
 
 
-def _parity(bits: np.ndarray, size: int) -> np.ndarray:
-    """Pack whether each of ``size`` bits was hit an odd number of times."""
-    return np.packbits((np.bincount(bits, minlength=size) & 1).astype(np.uint8))
+def _level(n: np.ndarray) -> np.ndarray:
+    """How many times a set of ``n`` shingles is halved for its sketch."""
+    return np.maximum(np.frexp(n / SKETCH_BITS)[1], 0)
+
+
+def parity_sketch(found: np.ndarray) -> bytes:
+    """Which of ``SKETCH_BITS`` bits a sample of a set hits an odd number of times, and the same for half of that sample."""
+    level, out = int(_level(len(found))), []
+    for halvings in (level, level + 1):
+        chosen = found[(found >> np.uint64(10)) & np.uint64((1 << halvings) - 1) == 0]
+        hits = np.bincount((chosen % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+        out.append(np.packbits((hits & 1).astype(np.uint8)).tobytes())
+    return b"".join(out)
+
+
+def may_link(n: np.ndarray, sketch: np.ndarray, other_n: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of these sizes and sketches (rows of bytes) may have a similarity of ``percent``; one set may meet many."""
+    alike = np.minimum(n, other_n) * 100 >= np.maximum(n, other_n) * percent
+    level, other_level = _level(n), _level(other_n)
+    halves, others = (x.view(np.uint64).reshape(-1, 2, SKETCH_BITS // 64) for x in (sketch, other))
+    # Sets on neighbouring levels have one sample in common.
+    own = np.where((level < other_level)[:, None], halves[:, 1], halves[:, 0])
+    theirs = np.where((other_level < level)[:, None], others[:, 1], others[:, 0])
+    differ = np.bitwise_count(own ^ theirs).sum(axis=1, dtype=np.int64)
+    common = np.maximum(level, other_level)
+    most = (100 - percent) * (n + other_n) / (100 + percent) / 2.0**common
+    room = np.where(common > 0, SAMPLE_ROOM * (np.sqrt(most) + 1), 1e-6)
+    return alike & ((differ <= most + room) | (np.abs(level - other_level) > 1))
 
 
 def block_keys(found: np.ndarray, percent: int) -> np.ndarray:
@@ -67,7 +97,7 @@ def _describe(docs: DataFrame, text: str, key: str, size: int) -> DataFrame:
             for found in shingle_sets(batch.column(text), size):
                 nodes.append(node_number(found) if len(found) else None)
                 counts.append(len(found))
-                sketches.append(_parity((found % np.uint64(SKETCH_BITS)).astype(np.int64), SKETCH_BITS).tobytes())
+                sketches.append(parity_sketch(found))
             columns = [batch.column(key), pa.array(nodes, pa.int64()), pa.array(counts, pa.int64()), pa.array(sketches, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "n_shingles", "sketch"])
 
@@ -109,13 +139,8 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
     shards = max(shuffle_partitions(spark), int(total // ENTRIES_PER_SHARD))
 
-    def allows(n: np.ndarray, sketch: np.ndarray, other_n: np.ndarray, other: np.ndarray) -> np.ndarray:
-        differ = np.bitwise_count(sketch.view(np.uint64) ^ other.view(np.uint64)).sum(axis=1, dtype=np.int64)
-        alike = np.minimum(n, other_n) * 100 >= np.maximum(n, other_n) * percent
-        return alike & (differ * (100 + percent) <= (100 - percent) * (n + other_n))
-
     packed = _packed_blocks(docs, text, size, percent, shards)
-    return linked_groups(described, packed, allows, docs, text, key, size, percent)
+    return linked_groups(described, packed, partial(may_link, percent=percent), docs, text, key, size, percent)
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = 5, percent: int = 80) -> DataFrame:

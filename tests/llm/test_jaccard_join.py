@@ -1,10 +1,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from roomsense.llm.components import connected_components
-from roomsense.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from roomsense.llm.jaccard_join import drop_near_duplicates, may_link, near_duplicate_groups, parity_sketch
+from roomsense.llm.words import mix
 
 
 def shingle_set(text, size):
@@ -69,3 +71,17 @@ def test_components_of_a_long_path_and_a_hub(spark):
     expected = {i: 100 for i in range(100, 161)} | {7: 7} | {i: 7 for i in range(1000, 1100)}
     rows = found.collect()
     assert len(rows) == len(expected) and {r.node: r.component for r in rows} == expected
+
+
+@pytest.mark.parametrize("n", [40, 500, 520, 1030, 30_000])
+def test_sketches_tell_linked_sets_from_others(n):
+    rng = np.random.default_rng(n)
+    for _ in range(50):
+        # Two sets of n shingles at a similarity of just 0.8, and one that shares a third with the first.
+        shared = n * 8 // 9 + 1
+        pool = mix(rng.integers(0, 1 << 62, 3 * n, dtype=np.uint64))
+        sets = [pool[:n], pool[n - shared : 2 * n - shared], pool[n - n // 3 : 2 * n - n // 3]]
+        sketches = [np.frombuffer(parity_sketch(np.sort(x)), np.uint8)[None] for x in sets]
+        size = np.array([n])
+        assert may_link(size, sketches[0], size, sketches[1], 80)[0]
+        assert not may_link(size, sketches[0], size, sketches[2], 80)[0]

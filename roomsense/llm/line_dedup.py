@@ -1,8 +1,9 @@
 """Drop boilerplate lines: those found on too large a share of their site's pages.
 
 A page holds few lines, so few lines can be on many of a site's pages: at most the mean number of
-lines per page divided by the ratio. That short list per site is all that the pages are joined
-with; lines are removed by column expressions where the pages are read.
+lines per page divided by the ratio. That short list per site is stored first, so that Spark knows
+its size before it plans the join with the pages: a small list goes to where the pages are read, and
+the pages are not shuffled. Lines are removed by column expressions.
 """
 
 from __future__ import annotations
@@ -10,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-# A site's pages meet its list in so many parts, so that a site with a large share of all pages is spread.
-SITE_PARTS = 64
+from roomsense.session import new_work_dir
 
 
 def _line_keys(text: Column) -> Column:
@@ -42,12 +41,11 @@ def drop_boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "
     is dropped everywhere. A null text stays null with zero lines; a text that is all boilerplate
     becomes empty. Copies of a page count once, and each of them is returned. Other columns are ignored.
     """
-    listed = boilerplate_lines(pages, site, text, ratio, least_pages).select(
-        F.col("site").alias("listed_site"), F.col("lines").alias("listed"), F.explode(F.sequence(F.lit(0), F.lit(SITE_PARTS - 1))).alias("listed_part")
-    )
-    part = F.pmod(F.xxhash64(text), F.lit(SITE_PARTS)).cast("int")
-    rows = pages.select(F.col(key).alias("page"), F.col(site).alias("site"), F.col(text).alias("body"), part.alias("part"))
-    met = rows.join(listed, F.col("site").eqNullSafe(F.col("listed_site")) & (F.col("part") == F.col("listed_part")), "left")
+    spark, path = pages.sparkSession, new_work_dir(pages.sparkSession, "boilerplate")
+    boilerplate_lines(pages, site, text, ratio, least_pages).toDF("listed_site", "listed").write.parquet(path)
+    listed = spark.read.parquet(path)
+    rows = pages.select(F.col(key).alias("page"), F.col(site).alias("site"), F.col(text).alias("body"))
+    met = rows.join(listed, F.col("site").eqNullSafe(F.col("listed_site")), "left")
     lines = F.arrays_zip(F.split("body", "\n").alias("line"), _line_keys(F.col("body")).alias("hash"))
     kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("listed", x["hash"]), F.lit(False)))
     out = met.select("page", "body", F.when(F.col("listed").isNull(), F.split("body", "\n")).otherwise(kept["line"]).alias("kept"))

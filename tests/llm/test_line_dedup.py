@@ -45,3 +45,14 @@ def test_a_page_with_many_copies_keeps_its_content(spark):
 
 def test_empty_table(spark):
     assert drop_boilerplate_lines(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
+
+
+def test_pages_are_not_shuffled(spark, capsys, tmp_path):
+    rows = [(i, "s", f"Menu\nstory {i}") for i in range(20)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(str(tmp_path / "pages"))
+    found = drop_boilerplate_lines(spark.read.parquet(str(tmp_path / "pages")))
+    assert {r.text for r in found.collect()} == {f"story {i}" for i in range(20)}
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

@@ -35,7 +35,7 @@ LEXICON_LENGTH = 40
 REMEMBERED = 700_000
 
 # Distinct words are looked up for so much text at once.
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 21
 
 
 @dataclass

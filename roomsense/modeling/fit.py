@@ -39,6 +39,7 @@ from roomsense.session import checkpoint_root
 
 EMPTY = "all: empty dataset"
 ONE_CLASS = "one class"
+NO_LOSS = "no finite loss"
 
 
 @dataclass(frozen=True)

@@ -1,182 +1,23 @@
 """Choose each measure's regularisation by cross-validation.
 
-All candidate models (every measure, setting and fold) are fitted together: one Spark job reads the
-training rows once and returns the loss, gradient and curvature of every model, and the next
-parameters of all models follow from these few numbers. The method is Newton's, with the penalty
-handled by coordinate descent, so a handful of jobs is enough whatever the number of models.
-
-The objective is that of ``roomsense.modeling.fit``: the mean log-loss plus
-``1 / (C * n_train) * (l1_ratio * |w|_1 + (1 - l1_ratio) / 2 * |w|_2^2)``, intercepts unpenalised,
-over features standardised with the fitting rows' mean and population std. With two classes one row
-of coefficients is fitted, with more one per class.
+All candidate models (every measure, setting and fold) are fitted together, see ``roomsense.modeling.newton``.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomsense.modeling.fit import EMPTY, ONE_CLASS, FitSettings
+from roomsense.modeling.fit import EMPTY, NO_LOSS, ONE_CLASS, FitSettings
 from roomsense.modeling.frame import feature_moments
+from roomsense.modeling.newton import Candidate, fit_together, spread_rows
 from roomsense.modeling.scoring import predict_class
 from roomsense.schemas import MODEL_TABLE
-from roomsense.session import checkpoint_root, shuffle_partitions
-
-TOLERANCE = 1e-6
-SWEEPS = 50
-# A model is done when a step changes its objective by less.
-LEAST_GAIN = 1e-7
-
-
-@dataclass
-class Candidate:
-    """One model to fit: a measure with its classes, settings and the fold left out (None: all rows)."""
-
-    measure: str
-    settings: FitSettings
-    fold: int | None
-    classes: list[int]
-    mean: list[float]
-    scale: list[float]
-    n_train: int
-    weights: np.ndarray = field(default=None, repr=False)
-    n_iter: int = 0
-
-    @property
-    def usable(self) -> bool:
-        return len(self.classes) > 1
-
-    def penalties(self) -> tuple[float, float]:
-        """Factors of the absolute and of half the squared coefficients."""
-        params = self.settings.mllib_params(self.n_train)
-        return params["regParam"] * params["elasticNetParam"], params["regParam"] * (1 - params["elasticNetParam"])
-
-    def row(self) -> dict:
-        """The fitted parameters as in the model table."""
-        w = self.weights[1:] if len(self.classes) == 2 else self.weights
-        return {"classes": self.classes, "coef": w[:, :-1].tolist(), "intercept": w[:, -1].tolist(), "mean": self.mean, "scale": self.scale}
-
-
-def _sums(frame: DataFrame, models: list[Candidate], weights: list[np.ndarray]) -> dict[int, np.ndarray]:
-    """Per model, over its fitting rows: loss, gradient and curvature at ``weights``, flat and in this order."""
-
-    def run(batches):
-        total = [0.0] * len(models)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            x = np.array(batch.column("features").to_pylist(), float)
-            fold = batch.column("fold").to_numpy()
-            labels, all_labels = {}, [dict(pairs) for pairs in batch.column("labels").to_pylist()]
-            for i, (m, w) in enumerate(zip(models, weights)):
-                if m.measure not in labels:
-                    labels[m.measure] = np.array([given[m.measure] for given in all_labels])
-                rows = np.full(len(x), True) if m.fold is None else fold != m.fold
-                z = np.column_stack([(x[rows] - m.mean) / m.scale, np.ones(rows.sum())])
-                margin = z @ w.T
-                margin -= margin.max(axis=1, keepdims=True, initial=-np.inf)
-                chance = np.exp(margin)
-                chance /= chance.sum(axis=1, keepdims=True)
-                own = np.searchsorted(m.classes, labels[m.measure][rows])
-                loss = -(margin[np.arange(len(own)), own] - np.log(np.exp(margin).sum(axis=1))).sum()
-                k, d = w.shape
-                miss = chance - np.eye(k)[own]
-                curve = np.einsum("na,ni,nj->aij", chance, z, z, optimize=True)
-                share = (chance[:, :, None] * z[:, None, :]).reshape(len(z), k * d)
-                hessian = -(share.T @ share).reshape(k, d, k, d)
-                hessian[np.arange(k), :, np.arange(k), :] += curve
-                total[i] = total[i] + np.concatenate([[loss], (miss.T @ z).ravel(), hessian.ravel()])
-        found = [(i, t) for i, t in enumerate(total) if not np.isscalar(t)]
-        yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in found], pa.int32()), pa.array([t for _, t in found], pa.list_(pa.float64()))], ["model", "sums"])
-
-    def add(table: pa.Table) -> pa.Table:
-        sums = np.sum(table.column("sums").to_pylist(), axis=0)
-        return pa.table([table.column("model").slice(0, 1), pa.array([sums], pa.list_(pa.float64()))], ["model", "sums"])
-
-    schema = "model int, sums array<double>"
-    parts = frame.select("features", "labels", "fold").mapInArrow(run, schema)
-    return {r.model: np.array(r.sums) for r in parts.groupBy("model").applyInArrow(add, schema).collect()}
-
-
-def _next_steps(w: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
-    """The changes of ``w`` that minimise each model's quadratic approximation plus its penalty.
-
-    All arguments hold several models with equally many classes, one per row.
-    """
-    models, k, d = w.shape
-    flat = w.reshape(models, k * d)
-    target, slope = flat.copy(), gradient.copy()
-    # With two classes the first one's coefficients stay 0.
-    for _ in range(SWEEPS):
-        largest = 0.0
-        for j in range(d if k == 2 else 0, k * d):
-            own, now = hessian[:, j, j], target[:, j].copy()
-            aim = own * now - slope[:, j]
-            if j % d < d - 1:
-                new = np.sign(aim) * np.maximum(np.abs(aim) - l1, 0) / np.maximum(own + l2, 1e-12)
-            else:
-                new = aim / np.maximum(own, 1e-12)
-            slope += hessian[:, :, j] * (new - now)[:, None]
-            target[:, j] = new
-            largest = max(largest, np.abs(new - now).max())
-        if largest < TOLERANCE / 10:
-            break
-    inner = np.arange(k * d) % d < d - 1
-    for i in range(models):
-        # Correlated features make the descent slow, so finish with the exact solution for the signs it found.
-        sign = np.where(inner, np.sign(target[i]), 0)
-        on = np.flatnonzero(((target[i] != 0) | ~inner | (l1[i] == 0)) & (np.arange(k * d) >= (d if k == 2 else 0)))
-        matrix = hessian[i][np.ix_(on, on)] + np.diag(l2[i] * inner[on])
-        exact = np.linalg.lstsq(matrix, hessian[i][on] @ flat[i] - gradient[i, on] - l1[i] * sign[on], rcond=1e-12)[0]
-        if l1[i] == 0 or (np.sign(exact)[inner[on]] == sign[on][inner[on]]).all():
-            target[i] = 0
-            target[i, on] = exact
-    return (target - flat).reshape(w.shape)
-
-
-def fit_together(frame: DataFrame, models: list[Candidate]) -> None:
-    """Fit all models at once; each iteration is one job over ``features, labels, fold``.
-
-    A step that does not lower a model's objective is halved for that model.
-    """
-    models = [m for m in models if m.usable]
-    for m in models:
-        m.weights = np.zeros((len(m.classes), len(m.mean) + 1))
-    best = {id(m): (np.inf, m.weights, np.zeros_like(m.weights)) for m in models}
-    open_models, tried = models, [m.weights for m in models]
-    limit = max((m.settings.max_iter for m in models), default=0)
-    for _ in range(limit):
-        if not open_models:
-            break
-        sums, lower = _sums(frame, open_models, tried), {}
-        for i, (m, w) in enumerate(zip(open_models, tried)):
-            flat, (l1, l2), size = sums[i] / m.n_train, m.penalties(), w.size
-            value = flat[0] + l1 * np.abs(w[:, :-1]).sum() + l2 / 2 * (w[:, :-1] ** 2).sum()
-            m.n_iter += 1
-            gain = best[id(m)][0] - value
-            if abs(gain) < LEAST_GAIN:
-                best[id(m)] = (min(value, best[id(m)][0]), w if gain > 0 else best[id(m)][1], np.zeros_like(w))
-            elif gain > 0:
-                best[id(m)] = (value, w, None)
-                lower.setdefault(w.shape, []).append((m, w, flat[1 : 1 + size], flat[1 + size :].reshape(size, size), l1, l2))
-            else:
-                lowest, at, step = best[id(m)]
-                best[id(m)] = (lowest, at, step / 2)
-        for group in lower.values():
-            steps = _next_steps(*(np.array(x) for x in list(zip(*group))[1:]))
-            for (m, w, *_), step in zip(group, steps):
-                best[id(m)] = (best[id(m)][0], w, step)
-        open_models = [m for m in open_models if np.abs(best[id(m)][2]).max() > TOLERANCE and m.n_iter < m.settings.max_iter]
-        tried = [best[id(m)][1] + best[id(m)][2] for m in open_models]
-    for m in models:
-        m.weights = best[id(m)][1]
-
+from roomsense.session import checkpoint_root
 
 def _candidates(frame: DataFrame, names: Sequence[str], settings: dict[str, Sequence[FitSettings]], folds: Sequence[int | None]) -> list[Candidate]:
     """A model for every measure, setting and fold, with the classes and scaling of its fitting rows."""
@@ -232,7 +73,7 @@ def fit_chosen(frame: DataFrame, names: Sequence[str], chosen: dict[str, FitSett
     empty = dict.fromkeys(MODEL_TABLE.fieldNames())
     rows = []
     for m in models:
-        fitted = {**m.row(), "features": list(names), "n_iter": m.n_iter} if m.usable else {"error": ONE_CLASS if m.classes else EMPTY}
+        fitted = {**m.row(), "features": list(names), "n_iter": m.n_iter} if m.weights is not None else {"error": EMPTY if not m.classes else NO_LOSS if m.usable else ONE_CLASS}
         rows.append({**empty, "measure": m.measure, "params": {k: json.dumps(v) for k, v in asdict(m.settings).items()}, **fitted})
     return frame.sparkSession.createDataFrame(rows, MODEL_TABLE)
 
@@ -240,8 +81,7 @@ def fit_chosen(frame: DataFrame, names: Sequence[str], chosen: dict[str, FitSett
 def select_models(frame: DataFrame, names: Sequence[str], settings: Sequence[FitSettings]) -> tuple[DataFrame, DataFrame]:
     """The results of ``cross_validate``, and the model table of the chosen settings."""
     checkpoint_root(frame.sparkSession)
-    spread = frame.select("features", "labels", "fold").repartition(shuffle_partitions(frame.sparkSession))
-    frame = spread.checkpoint()
+    frame = spread_rows(frame.select("features", "labels", "fold"))
     results = cross_validate(frame, names, settings)
     by_value = {(s.C, s.l1_ratio): s for s in settings}
     chosen = {r.measure: by_value[r.c, r.l1_ratio] for r in results.where("chosen").collect()}

@@ -65,3 +65,14 @@ def test_study_of_a_selection(spark, base):
     rows = comfort_study_on_request(spark, base, rooms=["A-001"], measures=["co2", "noise"], max_iter=50).collect()
     assert [r.measure for r in sorted(rows)] == ["co2", "noise"] and all(-1 <= r.corr <= 1 and r.n_rows == 61 for r in rows)
     assert comfort_study_on_request(spark, base, rooms=["no such room"]).collect() == []
+
+
+def test_correlated_features_need_few_jobs(spark):
+    # Made-up rows: six nearly equal features, of which two differ by what decides the label.
+    rng = np.random.default_rng(5)
+    common = rng.normal(size=(600, 1))
+    x = common + 0.05 * rng.normal(size=(600, 6))
+    y = np.clip(np.round(3 + common[:, 0] + 10 * (x[:, 1] - x[:, 2]) + 0.5 * rng.normal(size=600)), 1, 6).astype(int)
+    rows = [(v.tolist(), {"m": int(label)}, 0) for v, label in zip(x, y)]
+    frame = spark.createDataFrame(rows, "features array<double>, labels map<string,int>, fold int").checkpoint()
+    assert fit_chosen(frame, list("abcdef"), {"m": FitSettings("elasticnet", C=100.0, l1_ratio=1.0)}).first().n_iter < 30

@@ -1,21 +1,18 @@
-"""Fit one comfort classifier per measure with MLlib logistic regression.
+"""Fit one comfort classifier per measure by logistic regression.
 
 Every measure's model predicts that measure's rounded vote from all sensor
 means. Features are standardised with the training rows' mean and
-population std (a constant feature gets scale 1) before fitting, and MLlib
-is told not to standardise again. Classes are the sorted distinct training
-labels, indexed 0..k-1 for MLlib: multinomial for k >= 3, binomial for
-k = 2; fewer classes or no rows record an error instead of a model, and
-the other measures still fit.
+population std (a constant feature gets scale 1) before fitting. Classes are the sorted distinct training
+labels: multinomial for k >= 3, binomial for k = 2; fewer classes or no rows record an error instead of
+a model, and the other measures still fit.
 
 The regularised objective is mean log-loss plus
 ``1 / (C * n_train) * (l1_ratio * |w|_1 + (1 - l1_ratio) / 2 * |w|_2^2)``,
 which is MLlib's ``regParam`` / ``elasticNetParam`` form. The default
 (``l2`` with ``C = 1e30``) is practically unregularised.
 
-The training rows are checkpointed to the shared checkpoint folder and
-cached, so the iterations read a short lineage; the fits run concurrently
-from a small driver thread pool, each a distributed MLlib job.
+All measures are fitted together (``roomsense.modeling.newton``): a few dozen Spark jobs at most, each
+reading the training rows once. A fit by gradients alone needs up to a thousand jobs per measure.
 Only model parameters (a few numbers per measure) reach the driver.
 """
 
@@ -23,17 +20,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomsense.modeling.frame import feature_moments
-from roomsense.modeling.scoring import predict_class, standardise
+from roomsense.modeling.newton import Candidate, fit_together, spread_rows
+from roomsense.modeling.scoring import predict_class
 from roomsense.schemas import MODEL_TABLE
 from roomsense.session import checkpoint_root
 
@@ -73,57 +67,10 @@ class FitSettings:
         return {"regParam": reg, "elasticNetParam": alpha}
 
 
-def _long_training_rows(frame: DataFrame, mean, scale) -> DataFrame:
-    """One row per (frame row, measure): standardised features, label, test flag, row key."""
-    z = standardise(F.col("features"), F.lit(mean), F.lit(scale))
-    return frame.select(
-        F.xxhash64("dt", "room").alias("row_key"),
-        array_to_vector(z).alias("z"),
-        F.explode("labels").alias("measure", "label"),
-        "is_test",
-    )
-
-
-def _fit_one(rows: DataFrame, measure: str, classes: list[int], n_train: int, settings: FitSettings) -> dict:
-    k = len(classes)
-    if n_train == 0:
-        return {"error": EMPTY}
-    if k < 2:
-        return {"error": ONE_CLASS}
-    position = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("label"))
-    train = rows.where((F.col("measure") == measure) & ~F.col("is_test")).select(
-        "z", (position - 1).cast("double").alias("idx")
-    )
-    lr = LogisticRegression(
-        featuresCol="z",
-        labelCol="idx",
-        family="multinomial" if k >= 3 else "binomial",
-        maxIter=settings.max_iter,
-        tol=settings.tol,
-        standardization=False,
-        fitIntercept=True,
-        **settings.mllib_params(n_train),
-    )
-    model = lr.fit(train)
-    if k >= 3:
-        coef = model.coefficientMatrix.toArray().tolist()
-        intercept = model.interceptVector.toArray().tolist()
-    else:
-        coef = [model.coefficients.toArray().tolist()]
-        intercept = [float(model.intercept)]
-    return {
-        "coef": coef,
-        "intercept": intercept,
-        "n_iter": int(model.summary.totalIterations),
-        "error": None,
-    }
-
-
 def fit_comfort_models(
     frame: DataFrame,
     measures: Sequence[str],
     settings: FitSettings = FitSettings(),
-    parallelism: int = 8,
     feature_names: Sequence[str] | None = None,
 ) -> DataFrame:
     """The model table: one row per measure (see ``roomsense.schemas.MODEL_TABLE``).
@@ -139,65 +86,24 @@ def fit_comfort_models(
     mean, scale = list(moments["mean"] or []), list(moments["scale"] or [])
     if not mean or any(m is None for m in mean):
         mean, scale = [0.0] * len(names), [1.0] * len(names)
-    rows = _long_training_rows(frame, mean, scale).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # Per measure: its classes, training-row count and a fingerprint of its
-        # training labels. Measures with equal fingerprints have the same
-        # training data (the features are shared), so one fit serves them all.
-        label_key = F.xxhash64(F.col("row_key"), F.col("label"))
-        summary = {
-            r["measure"]: (sorted(r["classes"]), r["n"], r["fingerprint"])
-            for r in rows.where(~F.col("is_test"))
-            .groupBy("measure")
-            .agg(
-                F.collect_set("label").alias("classes"),
-                F.count("*").alias("n"),
-                F.sum(label_key.cast("decimal(38,0)")).cast("string").alias("fingerprint"),
-            )
-            .collect()
-        }
-        shared: dict[tuple, str] = {}
-        for measure in measures:
-            classes, n_train, fingerprint = summary.get(measure, ([], 0, None))
-            shared.setdefault((tuple(classes), n_train, fingerprint), measure)
-
-        def task(measure: str) -> dict:
-            classes, n_train, _ = summary.get(measure, ([], 0, None))
-            try:
-                fitted = _fit_one(rows, measure, classes, n_train, settings)
-            except Exception as exc:  # a failed fit is recorded; the other measures go on
-                fitted = {"error": f"{type(exc).__name__}: {exc}"}
-            return {"classes": classes if fitted.get("error") is None else None, **fitted}
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            by_fit = dict(zip(shared.values(), pool.map(task, list(shared.values()))))
-        fitted = []
-        for measure in measures:
-            classes, n_train, fingerprint = summary.get(measure, ([], 0, None))
-            fitted.append({"measure": measure, **by_fit[shared[(tuple(classes), n_train, fingerprint)]]})
-    finally:
-        rows.unpersist()
+    train = frame.where(~F.col("is_test"))
+    counts = train.select(F.explode("labels").alias("measure", "label")).where("label is not null").groupBy("measure", "label").count().collect()
+    models = []
+    for measure in measures:
+        seen = {r["label"]: r["count"] for r in counts if r["measure"] == measure}
+        models.append(Candidate(measure, settings, None, sorted(seen), mean, scale, sum(seen.values())))
+    if any(m.usable for m in models):
+        fit_together(spread_rows(train.select("features", "labels", F.lit(0).alias("fold"))), models)
 
     params = {k: json.dumps(v) for k, v in asdict(settings).items()}
+    empty = dict.fromkeys(MODEL_TABLE.fieldNames())
     records = []
-    for f in fitted:
-        ok = f.get("error") is None
-        records.append(
-            {
-                "measure": f["measure"],
-                "accuracy": None,
-                "mse": None,
-                "features": names if ok else None,
-                "classes": f.get("classes"),
-                "coef": f.get("coef"),
-                "intercept": f.get("intercept"),
-                "n_iter": f.get("n_iter"),
-                "mean": mean if ok else None,
-                "scale": scale if ok else None,
-                "error": f.get("error"),
-                "params": params,
-            }
-        )
+    for m in models:
+        if m.weights is not None:
+            fitted = {**m.row(), "features": names, "n_iter": m.n_iter}
+        else:
+            fitted = {"error": EMPTY if not m.classes else NO_LOSS if m.usable else ONE_CLASS}
+        records.append({**empty, "measure": m.measure, "params": params, **fitted})
     models = spark.createDataFrame(records, MODEL_TABLE)
     metrics = evaluate_models(frame, models)
     with_metrics = models.drop("accuracy", "mse").join(metrics.drop("n_test"), "measure", "left")

@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from roomsense.modeling.fit import FitSettings, evaluate_models, fit_comfort_models
@@ -76,3 +78,27 @@ def test_correlated_features_need_few_jobs(spark):
     rows = [(v.tolist(), {"m": int(label)}, 0) for v, label in zip(x, y)]
     frame = spark.createDataFrame(rows, "features array<double>, labels map<string,int>, fold int").checkpoint()
     assert fit_chosen(frame, list("abcdef"), {"m": FitSettings("elasticnet", C=100.0, l1_ratio=1.0)}).first().n_iter < 30
+
+
+@pytest.mark.parametrize("settings", [FitSettings(), FitSettings("elasticnet", C=0.2, l1_ratio=1.0), FitSettings("elasticnet", C=1.0, l1_ratio=0.5)])
+def test_few_jobs_reach_the_optimum(spark, frame, settings):
+    train = frame.withColumn("is_test", F.lit(False))
+    models = {r.measure: r for r in fit_comfort_models(train, NAMES[:2], settings, feature_names=list("abcd")).collect()}
+    x, y = (np.array(v) for v in zip(*((r.features, [r.labels[n] for n in NAMES[:2]]) for r in frame.collect())))
+    z = (x - x.mean(axis=0)) / x.std(axis=0)
+    for i, name in enumerate(NAMES[:2]):
+        m = models[name]
+        assert m.n_iter < 40
+        idx = np.searchsorted(m.classes, y[:, i])
+        rows = spark.createDataFrame([(Vectors.dense(v), float(k)) for v, k in zip(z, idx)], ["features", "label"])
+        family = "binomial" if len(m.classes) == 2 else "multinomial"
+        apart = LogisticRegression(family=family, standardization=False, maxIter=1000, tol=1e-10, **settings.mllib_params(len(z))).fit(rows)
+
+        def objective(coef, intercept):
+            margin = z @ np.array(coef).T + np.array(intercept)
+            margin = np.column_stack([np.zeros(len(z)), margin]) if len(m.classes) == 2 else margin
+            loss = np.log(np.exp(margin).sum(axis=1)) - margin[np.arange(len(z)), idx]
+            p = settings.mllib_params(len(z))
+            return loss.mean() + p["regParam"] * (p["elasticNetParam"] * np.abs(coef).sum() + (1 - p["elasticNetParam"]) / 2 * (np.array(coef) ** 2).sum())
+
+        assert objective(m.coef, m.intercept) <= objective(apart.coefficientMatrix.toArray(), apart.interceptVector.toArray()) + 1e-6

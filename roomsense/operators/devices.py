@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomsense.functions.buckets import parse_freq
+from roomsense.session import checkpoint_root
 
 DEVICE = ["room", "hub", "node", "sensor"]
+# Up to so many fingerprints of repeated reports (about 50 bytes each) are sent to every executor.
+BROADCAST_PRINTS = 5_000_000
 
 
 def drop_resent_readings(readings: DataFrame) -> DataFrame:
@@ -17,13 +20,22 @@ def drop_resent_readings(readings: DataFrame) -> DataFrame:
 
     Copies agree in time, room, device and payload, whatever the order of its keys. A missing
     payload differs from an empty one. Readings without a time have no copies.
+
+    Few reports are sent again, so only 64-bit fingerprints of all readings are shuffled. The readings
+    whose fingerprint is there more than once are then compared exactly; the others stay as they are.
     """
     entries = F.array_sort(F.map_entries("data"))
     alone = F.when(F.col("time").isNull(), F.col("_id"))
     keys = ["time", "class", "hub", "node"]
-    sets = readings.groupBy(*keys, entries.alias("entries"), alone.alias("alone"))
+    marked = readings.withColumn("print", F.xxhash64(*keys, entries, alone))
+    checkpoint_root(readings.sparkSession)
+    repeated = marked.groupBy("print").count().where("count > 1").select("print").checkpoint()
+    if repeated.count() <= BROADCAST_PRINTS:
+        repeated = F.broadcast(repeated)
+    sets = marked.join(repeated, "print", "left_semi").groupBy(*keys, entries.alias("entries"), alone.alias("alone"))
     kept = sets.agg(F.min("_id").alias("_id"), F.min_by(F.struct("id", "data"), F.col("_id")).alias("first"), F.count("*").alias("n_copies"))
-    return kept.select("_id", *keys, "first.id", "first.data", "n_copies")
+    single = marked.join(repeated, "print", "left_anti").select("_id", *keys, "id", "data", F.lit(1).cast("long").alias("n_copies"))
+    return single.unionAll(kept.select("_id", *keys, "first.id", "first.data", "n_copies"))
 
 
 def hourly_differences(entries: DataFrame) -> DataFrame:

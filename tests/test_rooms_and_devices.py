@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from roomsense.__main__ import job_arguments
+from roomsense.operators import devices
 from roomsense.operators.devices import device_bias, drop_resent_readings
 from roomsense.operators.distribution import response_bands
 from roomsense.operators.rooms import rank_complaints, repair_rooms
@@ -27,7 +29,9 @@ def test_complaint_ranking(spark):
     assert got == {(1, "A", 2, 2.0, 1, "cold", 1), (1, "B", 1, 2.0, 1, None, 0), (1, "C", 1, 5.0, 3, "hot", 1), (2, "A", 1, 4.0, 1, None, 0)}
 
 
-def test_resent_readings(spark):
+@pytest.mark.parametrize("broadcast", [5_000_000, -1])
+def test_resent_readings(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(devices, "BROADCAST_PRINTS", broadcast)
     t = dt.datetime(2025, 10, 1, 8)
     rows = [
         ("b", t, {"x": "1", "y": None}), ("a", t, {"y": None, "x": "1"}), ("c", t, {"x": "1.0", "y": None}), ("d", t, None), ("e", t, {}),
@@ -37,6 +41,8 @@ def test_resent_readings(spark):
     once = drop_resent_readings(df)
     assert {r._id: r.n_copies for r in once.collect()} == {"a": 2, "c": 1, "d": 1, "e": 1, "f": 1, "g": 1, "h": 1}
     assert drop_resent_readings(once.drop("n_copies")).where("n_copies > 1").count() == 0
+    # Readings without copies are told by their fingerprint and not grouped by their payload.
+    assert "LeftAnti" in once._jdf.queryExecution().executedPlan().toString()
 
 
 def test_device_bias(spark):

@@ -61,7 +61,7 @@ def vote_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     path = new_work_dir(spark, "vote_export")
     flat = flatten_votes(t.surveys).select(*FLAT_VOTE_COLUMNS)
     vote_csv.write_votes_csv(flat, path)
-    back = vote_csv.read_votes_csv(spark, path).select(*FLAT_VOTE_COLUMNS)
+    back = vote_csv.read_votes_csv(spark, path, "feedback").select(*FLAT_VOTE_COLUMNS)
     lost = flat.exceptAll(back).limit(1).count()
     added = back.exceptAll(flat).limit(1).count()
     if lost or added:

@@ -92,13 +92,24 @@ def write_votes_csv(flat_votes: DataFrame, path: str) -> None:
     header.unionAll(lines).coalesce(1).write.text(path)
 
 
-def read_votes_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export written by ``write_votes_csv`` back into typed flat votes."""
+def read_votes_csv(spark: SparkSession, path: str, kind: str | None = None) -> DataFrame:
+    """Read an export written by ``write_votes_csv`` back into typed flat votes.
+
+    ``kind`` is the ``type`` of all its votes, if they share one. Then many tasks read the file at once:
+    inside a text every quote is doubled, so a new line with ``"kind",`` always begins a vote. Without
+    it one task reads the whole file, as texts may hold line breaks.
+    """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
     # A NULL is an empty cell and an empty text is "".
     # Reading with a control character as the null marker keeps the two
     # apart: the parser reports an unquoted empty cell as that marker.
-    raw = spark.read.options(**CSV_OPTIONS).option("nullValue", "\u0001").schema(schema).csv(path)
+    options = {**CSV_OPTIONS, "nullValue": "\u0001"}
+    if not kind:
+        return typed_votes(spark.read.options(**options).schema(schema).csv(path), empty_is_null=False, allow_none=True)
+    begin = '"' + kind.replace('"', '""') + '",'
+    votes = spark.read.option("lineSep", f"\n{begin}").text(path).select(F.regexp_replace("value", r"\n\z", "").alias("rest"))
+    cells = F.from_csv(F.concat(F.lit(begin), "rest"), schema.simpleString()[7:-1].replace(":", " "), {**options, "header": "false"})
+    raw = votes.where(F.col("rest") != ",".join(EXPORT_COLUMNS)).select(cells.alias("cells")).select("cells.*")
     return typed_votes(raw, empty_is_null=False, allow_none=True)
 
 

@@ -89,3 +89,22 @@ def test_vote_csv_keeps_every_text(spark):
     back = {r.id: (r.room, r.reasonsList, r.date) for r in read_votes_csv(spark, path).collect()}
     assert back == {i: (room, reasons, date) for i, room, reasons, date in rows}
     assert len([f for f in os.listdir(path.removeprefix("file:")) if f.startswith("part-")]) == 1
+
+
+def test_many_tasks_read_one_vote_csv(spark):
+    # Made-up texts that look like the beginning of a vote.
+    odd = ['\n"feedback",1', '\n', 'x\n"', '"feedback",', "", None, "a\r\nb", '\n""feedback"",']
+    rows = [("feedback", i, odd[i % len(odd)], odd[(i // 8) % len(odd)]) for i in range(400)]
+    df = spark.createDataFrame(rows, "type string, id int, room string, survey_id string")
+    types = {"duration": "int", "score": "int", "timestamp": "double", "reasonsList": "array<string>", "date": "timestamp_ntz"}
+    df = df.withColumns({c: F.lit(None).cast(types.get(c, "string")) for c in EXPORT_COLUMNS if c not in df.columns})
+    path = new_work_dir(spark, "test_votes")
+    write_votes_csv(df, path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        back = read_votes_csv(spark, path, "feedback")
+        assert back.rdd.getNumPartitions() > 4
+        assert sorted(back.select("type", "id", "room", "survey_id").collect(), key=lambda r: r.id) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -20,9 +20,11 @@ from pyspark.sql.window import Window
 from roomsense.functions.values import time_from_text
 from roomsense.schemas import READING_DUMP, READINGS
 from roomsense.session import checkpoint_root
-from roomsense.sources.refresh import write_by_day
+from roomsense.sources.refresh import settled_days, write_by_day
 
 READING_COLUMNS = READINGS.fieldNames()
+# Bits that mark which ids a dump holds (32 MB).
+ID_BITS = 2**28
 STORE_SCHEMA = T.StructType(READINGS.fields + [T.StructField("day", T.DateType())])
 
 
@@ -77,9 +79,11 @@ def parse_dump(dump: DataFrame) -> DataFrame:
 
 def write_store(readings: DataFrame, store: str, mode: str = "append") -> None:
     """Write readings into the store, partitioned by the day of ``time``.
-"""
+
+    Readings mostly come in the order of time, so most days are written without a shuffle.
+    """
     rows = readings.select(*READING_COLUMNS).withColumn("day", F.to_date("time"))
-    write_by_day(rows, store, mode)
+    write_by_day(rows, store, mode, settled=settled_days(rows))
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
@@ -87,6 +91,21 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).parquet(store).drop("day")
 
 
+def likely_among(existing_ids: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The existing ``_id`` values that are in ``wanted``, and a few others.
+
+    Every wanted id sets one of ``ID_BITS`` bits by its hash. The bits are small enough to be sent to
+    all tasks, so ids that are not wanted are dropped where they are read.
+    """
+    place = F.pmod(F.xxhash64("_id"), F.lit(ID_BITS)) + 1
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bits = wanted.select(part.alias("part"), bit.alias("bit")).groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), F.col("bit") % 8)) % 2 == 1
+    placed = existing_ids.select("_id", part.alias("part"), bit.alias("bit"))
+    return placed.join(F.broadcast(bits), "part").where(is_set).select("_id")
+
+
 def new_documents(parsed: DataFrame, existing_ids: DataFrame) -> DataFrame:
     """Parsed dump rows whose ``_id`` is absent from ``existing_ids``, with a conflict flag.
 
@@ -98,7 +117,7 @@ def new_documents(parsed: DataFrame, existing_ids: DataFrame) -> DataFrame:
     # many copies of one document never reach a single task.
     keyed = parsed.withColumn("_entries", F.array_sort(F.map_entries("data")))
     distinct = keyed.dropDuplicates([c for c in keyed.columns if c != "data"])
-    fresh = distinct.join(existing_ids.select("_id").distinct(), "_id", "left_anti")
+    fresh = distinct.join(likely_among(existing_ids, parsed), "_id", "left_anti")
     # The anti-join leaves rows clustered by _id, so counting an id's
     # versions over a window adds no shuffle.
     versions = F.count("*").over(Window.partitionBy("_id"))

@@ -22,6 +22,9 @@ from pyspark.sql.utils import AnalysisException
 from roomsense.functions.values import ntz
 
 MANIFEST = "_days"
+# A day may get so many files, or more if each holds so many rows.
+DAY_FILES = 4
+FILE_ROWS = 50_000
 
 
 def day_list(first: str, last: str) -> list[dt.date]:
@@ -88,17 +91,30 @@ def _day_files(spark: SparkSession, data: str) -> set[tuple[dt.date, str]]:
     return {(dt.date.fromisoformat(f.rsplit("/day=", 1)[1][:10]), f) for f in files}
 
 
-def write_by_day(rows: DataFrame, path: str, mode: str = "append", time_col: str = "time") -> None:
+def settled_days(rows: DataFrame) -> list[dt.date]:
+    """The days whose rows lie together already: in few tasks, or in large parts."""
+    parts = rows.select("day", F.spark_partition_id().alias("task")).groupBy("day", "task").count()
+    days = parts.where("day is not null").groupBy("day").agg(F.count("*").alias("tasks"), F.avg("count").alias("rows"))
+    return [r["day"] for r in days.where((F.col("tasks") <= DAY_FILES) | (F.col("rows") >= FILE_ROWS)).collect()]
+
+
+def write_by_day(
+    rows: DataFrame, path: str, mode: str = "append", time_col: str = "time", settled: Collection[dt.date] = ()
+) -> None:
     """Write rows partitioned by their ``day``, in a few files per day.
 
     Rows of a day are brought together first (a very large day is split again), else every task
-    would write a file for every day it holds. They are sorted by room and time, so later filters
-    skip most of a file.
+    would write a file for every day it holds. Rows of ``settled`` days are written by the tasks that
+    have them, without a shuffle. All are sorted by room and time, so later filters skip most of a file.
     """
     order = [c for c in ("day", "room", "class", time_col) if c in rows.columns]
+    if settled:
+        stays = F.coalesce(F.col("day").isin(list(settled)), F.lit(False))
+        placed = rows.where(stays).unionAll(rows.where(~stays).hint("rebalance", "day"))
+    else:
+        placed = rows.hint("rebalance", "day")
     (
-        rows.hint("rebalance", "day")
-        .sortWithinPartitions(*order)
+        placed.sortWithinPartitions(*order)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

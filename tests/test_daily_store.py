@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from roomsense.session import new_work_dir
-from roomsense.sources.refresh import day_list, refresh_days, write_by_day
+from roomsense.sources.refresh import day_list, refresh_days, settled_days, write_by_day
 
 DAYS = day_list("2025-10-01", "2025-10-04")
 
@@ -54,3 +54,19 @@ def test_a_day_gets_few_files_however_many_tasks_write(spark):
     write_by_day(df.repartition(16).withColumn("day", F.to_date("time")), path)
     files = list(Path(path.removeprefix("file:")).glob("day=*/*.parquet"))
     assert spark.read.parquet(path).count() == 4_000 and len(files) <= 6
+
+
+def test_days_that_lie_together_are_written_where_they_are(spark):
+    """Two days in four tasks each, and a third whose rows are spread over all eight."""
+    path = new_work_dir(spark, "test_settled")
+    minute = F.when(F.col("id") % 100 == 0, F.lit(2 * 1440)).when(F.col("id") < 800, F.lit(0)).otherwise(F.lit(1440)) + F.col("id") % 100
+    df = spark.range(0, 1_600, 1, 16).select(
+        F.timestamp_add("MINUTE", minute, F.lit("2025-10-01").cast("timestamp_ntz")).alias("time"), F.lit("R").alias("room")
+    )
+    spread = df.coalesce(8).withColumn("day", F.to_date("time"))
+    settled = settled_days(spread)
+    assert sorted(settled) == DAYS[:2]
+    write_by_day(spread, path, settled=settled)
+    files = {day: len(list(Path(path.removeprefix("file:")).glob(f"day={day}/*.parquet"))) for day in DAYS[:3]}
+    assert files == {DAYS[0]: 4, DAYS[1]: 4, DAYS[2]: 1}
+    assert sorted(spark.read.parquet(path).drop("day").collect()) == sorted(df.collect())

@@ -158,3 +158,12 @@ def test_new_documents_collapse_repeats_and_flag_conflicts(spark):
     )
     result = {r["_id"]: (r["n"], r["all_conflict"], r["any"]) for r in got.collect()}
     assert result == {"b1": (1, False, False), "c1": (2, True, True), "d1": (2, True, True)}
+
+
+def test_stored_ids_that_a_dump_lacks_are_dropped_before_the_comparison(spark):
+    from roomsense.sources import dump
+
+    stored = spark.range(100_000).select(F.concat(F.lit("i"), "id").alias("_id"))
+    wanted = spark.range(99_000, 101_000).select(F.concat(F.lit("i"), "id").alias("_id"))
+    found = {r["_id"] for r in dump.likely_among(stored, wanted).collect()}
+    assert {f"i{n}" for n in range(99_000, 100_000)} <= found and len(found) < 1_100

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -25,6 +25,8 @@ MANIFEST = "_days"
 # A day may get so many files, or more if each holds so many rows.
 DAY_FILES = 4
 FILE_ROWS = 50_000
+# Rows that a task sorts at a time when it writes what it has read.
+SORT_ROWS = 1_500_000
 
 
 def day_list(first: str, last: str) -> list[dt.date]:
@@ -91,28 +93,33 @@ def _day_files(spark: SparkSession, data: str) -> set[tuple[dt.date, str]]:
     return {(dt.date.fromisoformat(f.rsplit("/day=", 1)[1][:10]), f) for f in files}
 
 
-def settled_days(rows: DataFrame) -> list[dt.date]:
-    """The days whose rows lie together already: in few tasks, or in large parts."""
+def settled_days(rows: DataFrame) -> list[list[dt.date]]:
+    """The days whose rows lie together already, in few tasks or in large parts.
+
+    They are dealt into groups, so small that a task can sort its rows of one group in memory.
+    """
     parts = rows.select("day", F.spark_partition_id().alias("task")).groupBy("day", "task").count()
-    days = parts.where("day is not null").groupBy("day").agg(F.count("*").alias("tasks"), F.avg("count").alias("rows"))
-    return [r["day"] for r in days.where((F.col("tasks") <= DAY_FILES) | (F.col("rows") >= FILE_ROWS)).collect()]
+    parts = parts.withColumn("held", F.sum("count").over(Window.partitionBy("task"))).where("day is not null")
+    days = parts.groupBy("day").agg(F.count("*").alias("tasks"), F.avg("count").alias("rows"), F.max("held").alias("held"))
+    found = days.where((F.col("tasks") <= DAY_FILES) | (F.col("rows") >= FILE_ROWS)).orderBy("day").collect()
+    n = max((r["held"] // SORT_ROWS + 1 for r in found), default=0)
+    return [group for i in range(n) if (group := [r["day"] for r in found[i::n]])]
 
 
 def write_by_day(
-    rows: DataFrame, path: str, mode: str = "append", time_col: str = "time", settled: Collection[dt.date] = ()
+    rows: DataFrame, path: str, mode: str = "append", time_col: str = "time", settled: Collection[list[dt.date]] = ()
 ) -> None:
     """Write rows partitioned by their ``day``, in a few files per day.
 
     Rows of a day are brought together first (a very large day is split again), else every task
-    would write a file for every day it holds. Rows of ``settled`` days are written by the tasks that
-    have them, without a shuffle. All are sorted by room and time, so later filters skip most of a file.
+    would write a file for every day it holds. Rows of the ``settled`` groups of days are written by the
+    tasks that read them, group by group and without a shuffle. All are sorted by room and time, so later filters skip most of a file.
     """
     order = [c for c in ("day", "room", "class", time_col) if c in rows.columns]
-    if settled:
-        stays = F.coalesce(F.col("day").isin(list(settled)), F.lit(False))
-        placed = rows.where(stays).unionAll(rows.where(~stays).hint("rebalance", "day"))
-    else:
-        placed = rows.hint("rebalance", "day")
+    in_days = lambda days: F.coalesce(F.col("day").isin(days), F.lit(False))
+    placed = rows.where(~in_days([day for group in settled for day in group])).hint("rebalance", "day")
+    for group in settled:
+        placed = placed.unionAll(rows.where(in_days(group)))
     (
         placed.sortWithinPartitions(*order)
         .write.mode(mode)

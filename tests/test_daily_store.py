@@ -65,8 +65,19 @@ def test_days_that_lie_together_are_written_where_they_are(spark):
     )
     spread = df.coalesce(8).withColumn("day", F.to_date("time"))
     settled = settled_days(spread)
-    assert sorted(settled) == DAYS[:2]
+    assert settled == [DAYS[:2]]
     write_by_day(spread, path, settled=settled)
     files = {day: len(list(Path(path.removeprefix("file:")).glob(f"day={day}/*.parquet"))) for day in DAYS[:3]}
     assert files == {DAYS[0]: 4, DAYS[1]: 4, DAYS[2]: 1}
     assert sorted(spark.read.parquet(path).drop("day").collect()) == sorted(df.collect())
+
+
+def test_a_task_with_many_rows_sorts_them_in_groups_of_days(spark, monkeypatch):
+    monkeypatch.setattr("roomsense.sources.refresh.SORT_ROWS", 3)
+    path = new_work_dir(spark, "test_groups")
+    df = rows(spark, *[f"2025-10-0{day} 0{hour}:00:00" for day in (1, 2, 3) for hour in (1, 2)]).coalesce(1)
+    daily = df.withColumn("day", F.to_date("time"))
+    settled = settled_days(daily)
+    assert settled == [[DAYS[0]], [DAYS[1]], [DAYS[2]]]
+    write_by_day(daily, path, settled=settled)
+    assert sorted(spark.read.parquet(path).drop("day").collect()) == sorted(df.collect())

@@ -18,7 +18,6 @@ from roomsense.functions.buckets import parse_freq
 from roomsense.operators.filters import drop_error_entries
 from roomsense.operators.flatten import flatten_readings, flatten_votes, sensor_entries
 from roomsense.operators.sessions import SESSION_KEY, session_entries, survey_sessions
-from roomsense.schemas import READINGS
 
 HOUR = parse_freq("1H")
 HOUR_KEYS = ["dt", "measure", "room"]
@@ -153,7 +152,7 @@ def session_partials_stream(readings: DataFrame, surveys: DataFrame, root: str,
     another row. Matching reads only the stored days that the new rows touch.
     """
     spark = readings.sparkSession
-    reading = F.struct(*[F.col(f.name) for f in READINGS.fields])
+    reading = F.struct("time", "class", "hub", "node", "data")
     survey = F.struct("survey_id", "room", "date", "duration")
     kinds = (reading.alias("reading"), survey.alias("survey"))
     reading_type, survey_type = (df.select(k).schema[0].dataType for df, k in zip((readings, surveys), kinds))
@@ -164,7 +163,8 @@ def session_partials_stream(readings: DataFrame, surveys: DataFrame, root: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         new_readings = batch.where("reading.time is not null").select("reading.*").withColumn("day", F.to_date("time"))
         new_surveys = batch.where("survey is not null").select("survey.*").withColumn("day", F.to_date("date"))
-        write_batch(new_readings, f"{root}/readings", batch_id, "day")
+        # Else a task sorts all that it has read by day, which takes more memory the larger the files are.
+        write_batch(new_readings.hint("rebalance", "day"), f"{root}/readings", batch_id, "day")
         write_batch(new_surveys, f"{root}/surveys", batch_id, "day")
         stored = {}
         for name, schema in (("readings", new_readings.schema), ("surveys", new_surveys.schema)):

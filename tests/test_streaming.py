@@ -130,3 +130,18 @@ def test_a_wrong_clock_makes_no_other_reading_late(spark):
         p.run_until_caught_up(p.session_partials_stream(*sources, f"{root}/out", f"{root}/ckpt"))
     got = {r.survey_id: (r.r_count, r.r_avg, r.r_min, r.r_max) for r in p.combined_session_stats(spark, f"{root}/out/partials").collect()}
     assert got == {"s1": (3, 3.0, 1.0, 6.0), "s2": (1, 5.0, 5.0, 5.0), "s3": (3, 3.0, 1.0, 6.0)}
+
+
+def test_readings_of_a_day_are_stored_together_however_many_tasks_read_them(spark):
+    root = new_work_dir(spark, "stream_day_files")
+    at = F.timestamp_add("MINUTE", F.col("id"), F.lit("2025-10-06 09:00:00").cast("timestamp_ntz"))
+    data = F.create_map(F.lit("co2"), F.col("id").cast("string"))
+    made = {"_id": F.col("id").cast("string"), "time": at, "class": F.lit("R"), "date": F.lit("2025-10-06 09:00:00").cast("timestamp_ntz"), "data": data}
+    made |= {"survey_id": F.lit("s"), "room": F.lit("R"), "duration": F.lit(1)}
+    for name, schema, n in (("readings", READINGS, 12), ("surveys", SURVEYS, 1)):
+        columns = [made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
+        spark.range(0, n, 1, n).select(*columns).write.parquet(f"{root}/in/{name}")
+    sources = [p.read_stream(spark, f"{root}/in/{n}", s) for n, s in (("readings", READINGS), ("surveys", SURVEYS))]
+    p.run_until_caught_up(p.session_partials_stream(*sources, f"{root}/out", f"{root}/ckpt"))
+    assert len(spark.read.parquet(f"{root}/out/readings").inputFiles()) == 1
+    assert [(r.r_count, r.r_avg) for r in p.combined_session_stats(spark, f"{root}/out/partials").collect()] == [(12, 5.5)]

@@ -24,7 +24,7 @@ def drop_resent_readings(readings: DataFrame) -> DataFrame:
     Few reports are sent again, so only 64-bit fingerprints of all readings are shuffled. The readings
     whose fingerprint is there more than once are then compared exactly; the others stay as they are.
     """
-    entries = F.array_sort(F.map_entries("data"))
+    entries = F.sort_array(F.map_entries("data"))
     alone = F.when(F.col("time").isNull(), F.col("_id"))
     keys = ["time", "class", "hub", "node"]
     marked = readings.withColumn("print", F.xxhash64(*keys, entries, alone))

@@ -113,7 +113,8 @@ def write_by_day(
 
     Rows of a day are brought together first (a very large day is split again), else every task
     would write a file for every day it holds. Rows of the ``settled`` groups of days are written by the
-    tasks that read them, group by group and without a shuffle. All are sorted by room and time, so later filters skip most of a file.
+    tasks that read them, group by group and without a shuffle. All are sorted by room and time, so
+    later filters skip most of a file.
     """
     order = [c for c in ("day", "room", "class", time_col) if c in rows.columns]
     in_days = lambda days: F.coalesce(F.col("day").isin(days), F.lit(False))
